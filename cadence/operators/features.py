@@ -27,6 +27,7 @@ from cadence.config import (
     shape_columns,
     time_columns,
 )
+from cadence.operators.common import with_totals
 from cadence.functions import (
     event_date,
     hour_of,
@@ -218,19 +219,19 @@ def normalized_shape(weekly: DataFrame, entity: str = "Student_ID", cols: Sequen
     return l1_normalize(weekly, cols or shape_columns(), keep=(entity, WEEK))
 
 
-def standardize(
-    df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), eps: float = 1e-8
-) -> DataFrame:
-    """Z-score each column with its population mean and deviation over all rows.
-
-    A column whose deviation is below ``eps`` becomes 0. The moments are one
-    global aggregate (a single row), attached with a broadcast cross join.
-    """
-    stats = df.agg(
+def scaling_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Population mean and deviation of each column: one global aggregate, one row."""
+    return df.agg(
         *[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(cols)],
         *[F.stddev_pop(c).alias(f"_s_{i}") for i, c in enumerate(cols)],
     )
-    joined = df.crossJoin(F.broadcast(stats))
+
+
+def apply_scaling(
+    df: DataFrame, stats: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), eps: float = 1e-8
+) -> DataFrame:
+    """Z-score ``cols`` with the one-row ``stats``; a deviation below ``eps`` gives 0."""
+    joined = with_totals(df, stats)
     out = [
         F.when(F.col(f"_s_{i}") < eps, F.lit(0.0))
         .otherwise((F.col(c) - F.col(f"_m_{i}")) / F.col(f"_s_{i}"))
@@ -240,6 +241,17 @@ def standardize(
     return joined.select(*keep, *out)
 
 
+def standardize(
+    df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), eps: float = 1e-8
+) -> DataFrame:
+    """Z-score each column with its population mean and deviation over all rows.
+
+    A column whose deviation is below ``eps`` becomes 0. The moments are one
+    global aggregate (a single row), attached to every row by broadcast.
+    """
+    return apply_scaling(df, scaling_stats(df, cols), cols, keep, eps)
+
+
 def standardized_features(weekly: DataFrame, entity: str = "Student_ID", eps: float = 1e-8) -> DataFrame:
     """Joint-sum proportions of the 19 shape columns, z-scored over all entity-weeks."""
     cols = shape_columns()
