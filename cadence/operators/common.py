@@ -64,16 +64,16 @@ def bucketed_rank(
     added as an offset.
     """
     b = F.substring(F.col(order), 1, prefix_chars)
-    with_b = df.withColumn("_bucket", b)
-    sizes = with_b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    w_off = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_bucket", F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy(*group, "_bucket").orderBy(F.col(order), *[F.col(t) for t in tie])
-    ranked = with_b.withColumn("_r", F.row_number().over(w_in))
+    with_b = df.withColumn("_bk_bucket", b)
+    sizes = with_b.groupBy(*group, "_bk_bucket").agg(F.count(F.lit(1)).alias("_bk_n"))
+    w_off = Window.partitionBy(*group).orderBy("_bk_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_bk_bucket", F.coalesce(F.sum("_bk_n").over(w_off), F.lit(0)).alias("_bk_off"))
+    w_in = Window.partitionBy(*group, "_bk_bucket").orderBy(F.col(order), *[F.col(t) for t in tie])
+    ranked = with_b.withColumn("_bk_r", F.row_number().over(w_in))
     return (
-        ranked.join(offsets, [*group, "_bucket"])
-        .withColumn(out, (F.col("_r") + F.col("_off")).cast("bigint"))
-        .drop("_bucket", "_r", "_off")
+        ranked.join(offsets, [*group, "_bk_bucket"])
+        .withColumn(out, (F.col("_bk_r") + F.col("_bk_off")).cast("bigint"))
+        .drop("_bk_bucket", "_bk_r", "_bk_off")
     )
 
 
