@@ -69,12 +69,12 @@ def filter_actions(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFr
     return events.where(F.col(roles.action).isin(list(roles.actions)))
 
 
-def _action_counts(roles: LogRoles) -> list[Column]:
+def action_count_columns(roles: LogRoles) -> list[Column]:
     a = F.col(roles.action)
     return [F.count_if(a == F.lit(x)).alias(ACT_PREFIX + x) for x in roles.actions]
 
 
-def _time_counts(hour: Column) -> list[Column]:
+def time_count_columns(hour: Column) -> list[Column]:
     out = [F.count_if(hour.between(lo, hi)).alias(TIME_PREFIX + name) for name, lo, hi in TIME_BINS]
     covered = None
     for _, lo, hi in TIME_BINS:
@@ -84,7 +84,7 @@ def _time_counts(hour: Column) -> list[Column]:
     return out
 
 
-def _volume(roles: LogRoles) -> list[Column]:
+def volume_columns(roles: LogRoles) -> list[Column]:
     return [
         F.size(F.collect_set(roles.session)).cast("bigint").alias("n_sessions"),
         F.bit_count(F.bit_or(weekday_bit(event_date(roles.time)))).cast("bigint").alias("active_days"),
@@ -106,7 +106,7 @@ def weekly_features(
     ev = clean_events(events, roles)
     hour = hour_of(roles.time)
     out = ev.groupBy(F.col(roles.entity), week_start(roles.time).alias(WEEK)).agg(
-        *_action_counts(roles), *_time_counts(hour), *_volume(roles)
+        *action_count_columns(roles), *time_count_columns(hour), *volume_columns(roles)
     )
     if min_actions > 1:
         out = out.where(F.col("total_actions") >= min_actions)
@@ -172,7 +172,7 @@ def action_totals(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFra
     with 0.
     """
     ev = clean_events(events, roles)
-    wide = ev.agg(*_action_counts(roles))
+    wide = ev.agg(*action_count_columns(roles))
     cols = action_columns(roles.actions)
     long = wide.unpivot([], cols, "feature", "total")
     from pyspark.sql import Window
@@ -184,7 +184,7 @@ def action_totals(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFra
 def time_distribution(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """Share of all events in each of the four time-of-day bins (one row per bin, empty ones too)."""
     ev = clean_events(events, roles)
-    wide = ev.agg(*_time_counts(hour_of(roles.time)), F.count(F.lit(1)).alias("_all"))
+    wide = ev.agg(*time_count_columns(hour_of(roles.time)), F.count(F.lit(1)).alias("_all"))
     long = wide.unpivot(["_all"], time_columns(), "bin", "n")
     return long.select(
         F.substring(F.col("bin"), len(TIME_PREFIX) + 1, 100).alias("bin"),

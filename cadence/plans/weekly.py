@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import features as feat
 from cadence.sources import read_event_log, read_table, write_table
+from cadence.streaming import weekly as streaming_weekly
 
 LOG_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type"]
 
@@ -101,3 +102,13 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-year profile per student: action mix, time mix, volumes, active weeks."""
     return feat.entity_profile(weekly_table(spark, data_dir))
+
+
+def stream_weekly_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The weekly table maintained by the streaming job over the log files of ``data_dir``.
+
+    Every file named ``activity_logs*.parquet`` in ``data_dir`` is a part of
+    the log; files that appear later are picked up by the next run, and
+    re-running with the same ``out_dir`` resumes from the saved progress.
+    """
+    return streaming_weekly.stream_weekly_features(spark, f"{data_dir.rstrip('/')}/activity_logs*.parquet", out_dir)

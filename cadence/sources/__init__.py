@@ -1,5 +1,6 @@
 """Typed table readers, ingestion with quarantine, and writers."""
 
+from cadence.sources.ingest import ingest_activity_logs, quarantined_activity_logs, read_outcome_tables
 from cadence.sources.storage import materialize, scratch_path, shared_dir, write_table
 from cadence.sources.tables import (
     REQUIRED,
@@ -14,6 +15,9 @@ from cadence.sources.tables import (
 
 __all__ = [
     "REQUIRED",
+    "ingest_activity_logs",
+    "quarantined_activity_logs",
+    "read_outcome_tables",
     "SCHEMAS",
     "MissingColumnsError",
     "materialize",
