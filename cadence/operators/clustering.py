@@ -11,6 +11,7 @@ distances are evaluated in vectorised NumPy inside the executors.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,20 +58,28 @@ def fit_kmeans(
     max_iter: int = 300,
     tol: float = 1e-4,
     features: str = "features",
+    parallel: int = 4,
 ) -> PatternModel:
     """Best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...) by training cost.
 
     ``vectors`` should be persisted by the caller; each restart scans it.
+    Up to ``parallel`` restarts are submitted at once as concurrent Spark
+    jobs, so small inputs do not leave most of the cluster idle; the choice
+    of the best fit does not depend on the order in which they finish.
     """
-    best: KMeansModel | None = None
-    best_cost = float("inf")
-    for i in range(n_init):
+
+    def one(i: int) -> tuple[float, int, KMeansModel]:
         km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol=features, predictionCol="_pred")
         m = km.fit(vectors)
-        cost = float(m.summary.trainingCost)
-        if cost < best_cost:
-            best, best_cost = m, cost
-    assert best is not None
+        return float(m.summary.trainingCost), i, m
+
+    workers = max(1, min(parallel, n_init))
+    if workers == 1:
+        fits = [one(i) for i in range(n_init)]
+    else:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            fits = list(pool.map(one, range(n_init)))
+    best_cost, _, best = min(fits, key=lambda t: (t[0], t[1]))
     sizes = list(best.summary.clusterSizes)
     centres = best.clusterCenters()
     # Renumber by falling size; ties by the smallest centre coordinates.

@@ -30,14 +30,18 @@ def context_distribution(
     entity: str = "Student_ID",
     label: str = "label",
     digits: int | None = 4,
+    all_labels: bool = False,
 ) -> DataFrame:
     """Label shares of entity-weeks within each context value, zero cells included.
 
-    Weeks of entities without a dimension row, or with a null context, drop out.
+    Weeks of entities without a dimension row, or with a null context, drop
+    out. The label axis holds the labels of the kept weeks, or with
+    ``all_labels`` every label observed anywhere in ``labels``.
     """
     kept = attach_context(labels, dim, [context], entity).where(F.col(context).isNotNull())
     counts = kept.groupBy(context, label).agg(F.count(F.lit(1)).alias("n"))
-    grid = dense_grid(counts, context, label, "n")
+    domain = labels.select(label) if all_labels else None
+    grid = dense_grid(counts, context, label, "n", col_values=domain)
     tot = F.sum("n").over(Window.partitionBy(context))
     pct = F.col("n") * F.lit(100.0) / tot
     return grid.select(

@@ -17,13 +17,12 @@ from cadence.functions import day_part, grade_number, hour_of, school_stage, str
 from cadence.operators.context import one_row_per_entity
 
 
-def working_days(spark_or_holidays: DataFrame, start: str, end: str) -> DataFrame:
+def working_days(holidays: DataFrame, start: str, end: str) -> DataFrame:
     """Monday-to-Friday dates from ``start`` to ``end`` (both included) that are not holidays.
 
     The date range is generated from one row (its size is the length of the
     range); holidays are removed with an anti-join.
     """
-    holidays = spark_or_holidays
     spark = holidays.sparkSession
     days = spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("day")
@@ -126,7 +125,9 @@ def course_results(outcomes: DataFrame, min_grade: int = 60, min_completion: int
     """Scores clamped to 0-100 and pass/fail from the grade and completion thresholds."""
 
     def clamp(c: str):
-        return F.least(F.greatest(F.col(c), F.lit(0)), F.lit(100)).cast("bigint")
+        # greatest/least skip nulls, so a missing score is kept missing explicitly.
+        v = F.col(c)
+        return F.when(v.isNull(), F.lit(None)).otherwise(F.least(F.greatest(v, F.lit(0)), F.lit(100))).cast("bigint")
 
     d = outcomes.distinct()
     grade = clamp("Final_Grade")

@@ -70,4 +70,4 @@ def context_stability_report(
         sig = cx.band_signatures(weekly_table(spark, data_dir), lab, dim, digits=None)
         write_table(sig, f"{out_dir}/band_signatures", fmt="csv")
         write_table(cx.signature_similarity(sig), f"{out_dir}/signature_similarity", fmt="csv")
-    return cx.context_distribution(lab, dim, "Grade_Level")
+    return cx.context_distribution(lab, dim, "Grade_Level", all_labels=True)
