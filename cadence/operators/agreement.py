@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import round_half_even
-from cadence.operators.common import dense_grid
+from cadence.operators.common import dense_grid, with_totals
 
 
 def _c2(x: Column) -> Column:
@@ -63,79 +63,80 @@ def purity(df: DataFrame, a: str, b: str, digits: int = 1) -> DataFrame:
     )
 
 
-def _ari_from_counts(counts: DataFrame, a: str, b: str, by: Sequence[str]) -> DataFrame:
-    key = list(by) or ["_g"]
-    if not by:
-        counts = counts.withColumn("_g", F.lit(0))
-    cells = counts.groupBy(*key).agg(
-        F.sum(_c2(F.col("n"))).alias("I"),
-        F.sum("n").cast("double").alias("_total"),
+def agreement_from_counts(counts: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
+    """ARI, NMI and the number of rows from a pair-count table ``(by, a, b, n)``.
+
+    The count table has one row per observed (a, b) cell, so it is small;
+    margins come from windows over it and every sum is one grouped
+    aggregate, so the labelled rows themselves are scanned only once.
+    With C(x) = x(x-1)/2 and I, A, B the sums of C over cells, ``a`` totals
+    and ``b`` totals, E = A*B / C(n): ARI = (I - E) / ((A + B)/2 - E), 1 when
+    that denominator is 0. NMI = MI / ((H_a + H_b) / 2) with natural logs,
+    1 when both entropies are 0.
+    """
+    n = F.col("n").cast("double")
+    w_a = Window.partitionBy(*by, a)
+    w_b = Window.partitionBy(*by, b)
+    w_all = Window.partitionBy(*by)
+    cells = counts.select(
+        *by,
+        a,
+        b,
+        n.alias("_n"),
+        F.sum(n).over(w_a).alias("_na"),
+        F.sum(n).over(w_b).alias("_nb"),
+        F.sum(n).over(w_all).alias("_t"),
+        (F.row_number().over(w_a.orderBy(b)) == 1).alias("_first_a"),
+        (F.row_number().over(w_b.orderBy(a)) == 1).alias("_first_b"),
+    )
+    t = F.col("_t")
+    na, nb, nc = F.col("_na"), F.col("_nb"), F.col("_n")
+    agg = cells.groupBy(*by).agg(
+        F.first(t).alias("_total"),
+        F.sum(_c2(nc)).alias("_i"),
+        F.sum(F.when(F.col("_first_a"), _c2(na)).otherwise(0.0)).alias("_a"),
+        F.sum(F.when(F.col("_first_b"), _c2(nb)).otherwise(0.0)).alias("_b"),
+        F.sum(nc / t * F.log(nc * t / (na * nb))).alias("_mi"),
+        F.sum(F.when(F.col("_first_a"), -(na / t) * F.log(na / t)).otherwise(0.0)).alias("_ha"),
+        F.sum(F.when(F.col("_first_b"), -(nb / t) * F.log(nb / t)).otherwise(0.0)).alias("_hb"),
     )
-    rows = counts.groupBy(*key, a).agg(F.sum("n").alias("m")).groupBy(*key).agg(F.sum(_c2(F.col("m"))).alias("A"))
-    cols = counts.groupBy(*key, b).agg(F.sum("n").alias("m")).groupBy(*key).agg(F.sum(_c2(F.col("m"))).alias("B"))
-    j = cells.join(rows, key).join(cols, key)
-    expected = F.col("A") * F.col("B") / _c2(F.col("_total"))
-    den = (F.col("A") + F.col("B")) / F.lit(2.0) - expected
-    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("I") - expected) / den)
-    return j.select(*key, ari.alias("ari"), F.col("_total").cast("bigint").alias("n"))
+    expected = F.col("_a") * F.col("_b") / _c2(F.col("_total"))
+    den = (F.col("_a") + F.col("_b")) / F.lit(2.0) - expected
+    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("_i") - expected) / den)
+    norm = (F.col("_ha") + F.col("_hb")) / F.lit(2.0)
+    nmi = F.when(norm <= 0, F.lit(1.0)).otherwise(F.greatest(F.col("_mi"), F.lit(0.0)) / norm)
+    return agg.select(*by, ari.alias("ari"), nmi.alias("nmi"), F.col("_total").cast("bigint").alias("n"))
 
 
 def adjusted_rand_index(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> DataFrame:
     """Adjusted Rand index of labellings ``a`` and ``b``, per ``by`` group (one row if none).
 
-    With C(x) = x(x-1)/2 and I, A, B the sums of C over cells, ``a`` totals
-    and ``b`` totals, E = A*B / C(n): ARI = (I - E) / ((A + B)/2 - E), and 1
-    when that denominator is 0.
+    Pair counts are doubles, so A*B cannot overflow.
     """
-    out = _ari_from_counts(pair_counts(df, a, b, by), a, b, by)
-    return out.select(*by, "ari", "n") if by else out.select("ari", "n")
+    return agreement_from_counts(pair_counts(df, a, b, by), a, b, by).select(*by, "ari", "n")
 
 
 def normalized_mutual_info(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Mutual information over the arithmetic mean of the two entropies (natural logs).
-
-    1 when both labellings are constant (both entropies 0).
-    """
-    counts = pair_counts(df, a, b).withColumn("_g", F.lit(0))
-    total = counts.groupBy("_g").agg(F.sum("n").cast("double").alias("_total"))
-    ra = counts.groupBy("_g", a).agg(F.sum("n").cast("double").alias("na"))
-    rb = counts.groupBy("_g", b).agg(F.sum("n").cast("double").alias("nb"))
-    mi = (
-        counts.join(ra, ["_g", a])
-        .join(rb, ["_g", b])
-        .join(total, "_g")
-        .groupBy("_g")
-        .agg(
-            F.sum(
-                F.col("n") / F.col("_total") * F.log(F.col("n") * F.col("_total") / (F.col("na") * F.col("nb")))
-            ).alias("mi")
-        )
-    )
-    ha = ra.join(total, "_g").groupBy("_g").agg(F.sum(-(F.col("na") / F.col("_total")) * F.log(F.col("na") / F.col("_total"))).alias("ha"))
-    hb = rb.join(total, "_g").groupBy("_g").agg(F.sum(-(F.col("nb") / F.col("_total")) * F.log(F.col("nb") / F.col("_total"))).alias("hb"))
-    j = mi.join(ha, "_g").join(hb, "_g")
-    norm = (F.col("ha") + F.col("hb")) / F.lit(2.0)
-    nmi = F.when(norm <= 0, F.lit(1.0)).otherwise(F.greatest(F.col("mi"), F.lit(0.0)) / norm)
-    return j.select(nmi.alias("nmi"))
+    """Mutual information over the arithmetic mean of the two entropies (natural logs)."""
+    return agreement_from_counts(pair_counts(df, a, b), a, b).select("nmi")
 
 
 def validation_summary(df: DataFrame, a: str, b: str, digits: int = 6) -> DataFrame:
-    """Rows, distinct labels and classes, ARI and NMI of ``a`` against ``b`` in one row."""
-    sizes = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    """Rows, distinct labels and classes, ARI and NMI of ``a`` against ``b`` in one row.
+
+    Everything comes from the pair-count table: one pass over the rows.
+    """
+    counts = pair_counts(df, a, b)
+    sizes = counts.agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
         F.count_distinct(a).alias("n_labels"),
         F.count_distinct(b).alias("n_classes"),
     )
-    ari = adjusted_rand_index(df, a, b).select("ari")
-    nmi = normalized_mutual_info(df, a, b)
-    return (
-        sizes.join(F.broadcast(ari), how="cross")
-        .join(F.broadcast(nmi), how="cross")
-        .select(
-            "n_rows",
-            "n_labels",
-            "n_classes",
-            round_half_even(F.col("ari"), digits).alias("ari"),
-            round_half_even(F.col("nmi"), digits).alias("nmi"),
-        )
+    scores = agreement_from_counts(counts, a, b)
+    return with_totals(sizes, scores).select(
+        "n_rows",
+        "n_labels",
+        "n_classes",
+        round_half_even(F.col("ari"), digits).alias("ari"),
+        round_half_even(F.col("nmi"), digits).alias("nmi"),
     )

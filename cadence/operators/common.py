@@ -35,15 +35,18 @@ def dense_grid(
 ) -> DataFrame:
     """Complete a long ``(by, row, col, value)`` table so every row x col cell exists.
 
-    Missing cells get 0. The column domain is gathered into one array (its
-    size is the number of distinct column values, which is the width of the
-    output grid) and exploded next to each row value, so the result has
-    exactly one row per output cell.
+    Missing cells get 0. Both axes are gathered into sorted arrays in one
+    small aggregate (their lengths are the sizes of the output grid), and the
+    cells are generated by exploding them, so the result has exactly one row
+    per output cell and no join between the axes is needed.
     """
-    rows = (row_values if row_values is not None else counts).select(*by, row).distinct()
-    cols_src = col_values if col_values is not None else counts
-    domain = cols_src.agg(F.array_sort(F.collect_set(col)).alias("_domain"))
-    cells = with_totals(rows, domain).select(*by, row, F.explode("_domain").alias(col))
+    rows = (row_values if row_values is not None else counts).select(*by, F.col(row).alias("_r"))
+    cols = (col_values if col_values is not None else counts).select(*by, F.col(col).alias("_c"))
+    axes = rows.unionByName(cols, allowMissingColumns=True).groupBy(*by).agg(
+        F.array_sort(F.collect_set("_r")).alias("_rows"),
+        F.array_sort(F.collect_set("_c")).alias("_cols"),
+    )
+    cells = axes.select(*by, F.explode("_rows").alias(row), "_cols").select(*by, row, F.explode("_cols").alias(col))
     return cells.join(counts.select(*by, row, col, value), [*by, row, col], "left").fillna(0, [value])
 
 
