@@ -27,6 +27,7 @@ from cadence.config import VOLUME_COLUMNS, shape_columns
 from cadence.functions import cluster_name, round_half_even
 from cadence.operators.common import md5_key
 from cadence.operators.features import l1_normalize
+from cadence.sources.storage import stage
 
 WEEK = "week_start"
 
@@ -104,10 +105,19 @@ def kmeans_labels(
     keep: Sequence[str] = ("Student_ID", WEEK),
     out: str = "cluster",
 ) -> tuple[DataFrame, PatternModel]:
-    """k-means labels for every row of an already standardised table."""
+    """k-means labels for every row of an already standardised table.
+
+    The vectors are cached only while the restarts iterate over them; the
+    labels are then written once to the shared folder, so the analyses that
+    read them neither refit nor hold the vectors in memory.
+    """
     vec = assemble(standardized, cols).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
-    pm = fit_kmeans(vec, k, n_init=n_init, seed=seed)
-    return assign(pm, vec, keep, out), pm
+    try:
+        pm = fit_kmeans(vec, k, n_init=n_init, seed=seed)
+        labels = stage(assign(pm, vec, keep, out), "kmeans-labels")
+    finally:
+        vec.unpersist()
+    return labels, pm
 
 
 def inertia(df: DataFrame, cols: Sequence[str], label: str = "label") -> DataFrame:
@@ -208,9 +218,16 @@ def silhouette(
 
 
 def project_2d(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Coordinates on the first two principal components of ``cols`` (over all rows)."""
+    """Coordinates on the first two principal components of ``cols`` (over all rows).
+
+    The vectors are cached for the fit's passes only; the projection is one
+    more pass over the input.
+    """
     vec = assemble(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    model = PCA(k=2, inputCol="features", outputCol="_pc").fit(vec)
+    try:
+        model = PCA(k=2, inputCol="features", outputCol="_pc").fit(vec)
+    finally:
+        vec.unpersist()
     arr = vector_to_array(F.col("_pc"))
     return model.transform(vec).select(*keep, arr[0].alias("x"), arr[1].alias("y"))
 

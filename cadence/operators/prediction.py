@@ -24,6 +24,7 @@ from cadence.operators.clustering import assemble
 from cadence.operators.common import bucketed_rank, md5_key, with_totals
 from cadence.operators.features import clean_events
 from cadence.operators.outcomes import dominant_label
+from cadence.sources.storage import stage
 
 WEEK = "week_start"
 VOLUME_FEATURES = ("n_logins", "total_actions", "n_sessions", "active_days", "total_seconds", "avg_session_len")
@@ -220,12 +221,19 @@ def fit_and_score(
     seed: int = 42,
     entity: str = "Student_ID",
 ) -> tuple[DataFrame, RandomForestClassificationModel]:
-    """Train on the split's training rows (class-balanced weights) and score its test rows."""
+    """Train on the split's training rows (class-balanced weights) and score its test rows.
+
+    The scores are written once to the shared folder, so the metrics read
+    them without refitting or rescoring.
+    """
     data = table.join(split.select(entity, "is_test"), entity).persist(StorageLevel.MEMORY_AND_DISK)
-    train = balanced_weights(data.where(~F.col("is_test")), label)
-    model = fit_forest(train, cols, label, "weight", trees, seed)
-    test = data.where(F.col("is_test"))
-    return score(model, test, cols, (entity, label)), model
+    try:
+        train = balanced_weights(data.where(~F.col("is_test")), label)
+        model = fit_forest(train, cols, label, "weight", trees, seed)
+        scored = stage(score(model, data.where(F.col("is_test")), cols, (entity, label)), "forest-scores")
+    finally:
+        data.unpersist()
+    return scored, model
 
 
 def evaluate(scored: DataFrame, label: str = "passed") -> DataFrame:

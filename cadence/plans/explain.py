@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from cadence.operators import features as feat
 from cadence.operators import prediction as pr
 from cadence.plans.outcomes import pass_label
 from cadence.plans.weekly import weekly_table
-from cadence.sources import write_table
+from cadence.sources import stage, write_table
 
 # Whole-year profile features: action mix, time mix and three volumes.
 PROFILE_FEATURES = tuple(action_columns() + time_columns() + ["total_actions", "n_sessions", "active_days"])
@@ -27,9 +26,11 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark, data_dir, cols, trees, seed):
-    table = profile_table(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # Profiles are written once to the shared folder: the split, the fit and
+    # the explanations all read them, and nothing stays cached afterwards.
+    table = stage(profile_table(spark, data_dir), "profiles")
     split = pr.stratified_split(table, "passed", 0.25, seed)
-    data = table.join(split.select("Student_ID", "is_test"), "Student_ID").persist(StorageLevel.MEMORY_AND_DISK)
+    data = stage(table.join(split.select("Student_ID", "is_test"), "Student_ID"), "profiles-split")
     train = pr.balanced_weights(data.where(~F.col("is_test")), "passed")
     model = pr.fit_forest(train, list(cols), "passed", "weight", trees, seed)
     return model, data.where(F.col("is_test")), data

@@ -63,6 +63,8 @@ def write_cluster_student_weeks(
     spark.createDataFrame([(json.dumps({str(a): b for a, b in pm.relabel.items()}),)], "relabel string").coalesce(
         1
     ).write.mode("overwrite").text(paths["relabel"])
+    stats.unpersist()
+    shares.unpersist()
     return paths
 
 

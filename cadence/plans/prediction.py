@@ -66,8 +66,11 @@ def forest_scores(
 ) -> DataFrame:
     """Held-out pass probability of each test student from a class-weighted forest on early volume."""
     t = training_table(spark, data_dir, n_weeks).persist(StorageLevel.MEMORY_AND_DISK)
-    split = pr.stratified_split(t, "passed", 0.25, seed)
-    scored, _ = pr.fit_and_score(t, list(pr.VOLUME_FEATURES), split, "passed", trees, seed)
+    try:
+        split = pr.stratified_split(t, "passed", 0.25, seed)
+        scored, _ = pr.fit_and_score(t, list(pr.VOLUME_FEATURES), split, "passed", trees, seed)
+    finally:
+        t.unpersist()
     return scored.select("Student_ID", "passed", "prediction", "score")
 
 
@@ -93,15 +96,20 @@ def early_prediction(
         vol = pr.early_volume(events, n)
         dom = pr.one_hot(pr.early_dominant_label(lab, n), "dominant_label", label_values)
         table = pr.training_table(vol.join(dom, "Student_ID"), passed).persist(StorageLevel.MEMORY_AND_DISK)
-        split = pr.stratified_split(table, "passed", 0.25, seed)
         models = {
             "volume": list(pr.VOLUME_FEATURES),
             cluster_model_name: list(pr.VOLUME_FEATURES) + [f"ind_{v}" for v in label_values],
         }
-        for name, cols in models.items():
-            scored, _ = pr.fit_and_score(table, cols, split, "passed", trees, seed)
-            m = pr.evaluate(scored)
-            parts.append(m.select(F.lit(n).cast("int").alias("weeks"), F.lit(name).alias("model"), "accuracy", "f1", "auc"))
+        try:
+            split = pr.stratified_split(table, "passed", 0.25, seed)
+            for name, cols in models.items():
+                scored, _ = pr.fit_and_score(table, cols, split, "passed", trees, seed)
+                m = pr.evaluate(scored)
+                parts.append(
+                    m.select(F.lit(n).cast("int").alias("weeks"), F.lit(name).alias("model"), "accuracy", "f1", "auc")
+                )
+        finally:
+            table.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

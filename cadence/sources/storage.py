@@ -37,6 +37,20 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` a single
+    time, keeps nothing in executor memory, and the copy is columnar, so later
+    readers scan only the columns they use. Used for results that several
+    later steps read (fitted labels, held-out scores, model inputs).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,
