@@ -59,13 +59,14 @@ def fit_kmeans(
     max_iter: int = 300,
     tol: float = 1e-4,
     features: str = "features",
-    parallel: int = 4,
+    parallel: int = 10,
 ) -> PatternModel:
     """Best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...) by training cost.
 
-    ``vectors`` should be persisted by the caller; each restart scans it.
-    Up to ``parallel`` restarts are submitted at once as concurrent Spark
-    jobs, so small inputs do not leave most of the cluster idle; the choice
+    ``vectors`` should be persisted by the caller (see ``fit_layout``); each
+    restart scans it. Up to ``parallel`` restarts are submitted at once as
+    concurrent Spark jobs: every iteration is a short job, so on small inputs
+    one fit leaves most executors idle and the restarts fill them. The choice
     of the best fit does not depend on the order in which they finish.
     """
 
@@ -89,6 +90,27 @@ def fit_kmeans(
     return PatternModel(best, relabel, best_cost, k)
 
 
+def fit_layout(vectors: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """Persist ``vectors`` with a partition count sized to their row count.
+
+    Each k-means iteration is a Spark job that visits every partition, so on
+    a small table the iterations cost task overhead, not arithmetic. The
+    cached copy gets ``ceil(rows / rows_per_partition)`` partitions (by a
+    narrow coalesce, never more than it had): a large table keeps all of its
+    parallelism, a small one stops paying for near-empty tasks. The caller
+    unpersists the result.
+    """
+    vec = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = vec.count()
+    want = max(1, -(-rows // rows_per_partition))
+    if want >= vec.rdd.getNumPartitions():
+        return vec
+    packed = vec.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    vec.unpersist()
+    return packed
+
+
 def assign(pm: PatternModel, vectors: DataFrame, keep: Sequence[str], out: str = "cluster") -> DataFrame:
     """Nearest-centre label of every row, renumbered by falling cluster size."""
     mapping = F.create_map(*[x for old, new in sorted(pm.relabel.items()) for x in (F.lit(old), F.lit(new))])
@@ -111,7 +133,7 @@ def kmeans_labels(
     labels are then written once to the shared folder, so the analyses that
     read them neither refit nor hold the vectors in memory.
     """
-    vec = assemble(standardized, cols).select(*keep, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    vec = fit_layout(assemble(standardized, cols).select(*keep, "features"))
     try:
         pm = fit_kmeans(vec, k, n_init=n_init, seed=seed)
         labels = stage(assign(pm, vec, keep, out), "kmeans-labels")

@@ -139,8 +139,16 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 30,
     max_bins: int = 256,
+    max_memory_mb: int = 1024,
 ) -> RandomForestClassificationModel:
-    """Class-weighted random forest: deep trees, sqrt(p) features tried per split."""
+    """Class-weighted random forest: deep trees, sqrt(p) features tried per split.
+
+    Deep trees take one pass over the data per level group. Node ids are
+    cached beside the rows (and checkpointed to the shared folder) instead
+    of shipping every growing tree to the executors on each pass, and a
+    larger statistics budget lets one pass split more nodes; neither changes
+    the fitted trees.
+    """
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
@@ -151,6 +159,8 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         minInstancesPerNode=1,
         seed=seed,
+        maxMemoryInMB=max_memory_mb,
+        cacheNodeIds=True,
     )
     data = assemble(train, cols).select("features", F.col(label).cast("double").alias(label), weight)
     return rf.fit(data)

@@ -85,7 +85,7 @@ def select_k(
     """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie)."""
     cols = shape_columns()
     std = standardized_weeks(spark, data_dir)
-    vec = cl.assemble(std, cols).select(*KEYS, *cols, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    vec = cl.fit_layout(cl.assemble(std, cols).select(*KEYS, *cols, "features"))
     rows = []
     for k in range(k_min, k_max + 1):
         pm = cl.fit_kmeans(vec, k, n_init=n_init, seed=seed)

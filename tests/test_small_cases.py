@@ -227,6 +227,23 @@ def test_marker_sessions_case(spark):
     assert [(r[1], r[4], r[5]) for r in got] == [(0, 1, False), (1, 3, True), (2, 2, False)]
 
 
+def test_marker_sessions_drop_exact_copies_only(spark):
+    rows = [
+        ("S1", "2025-09-01 08:00:00", "x", "Login", 0),
+        ("S1", "2025-09-01 08:00:00", "x", "Login", 0),
+        ("S1", "2025-09-01 08:10:00", None, "Video_Watch", 30),
+        ("S1", "2025-09-01 08:10:00", None, "Video_Watch", 30),
+        ("S1", "2025-09-01 08:10:00", None, "Video_Watch", 45),
+        ("S1", "2025-09-03 10:00:00", "y", "Content_Study", 0),
+        ("S1", "2025-09-04 10:00:00", "z", "Login", 0),
+        ("S2", "2025-09-01 08:00:00", "x", "Login", 0),
+    ]
+    got = sorted(map(tuple, pp.marker_sessions(events(spark, rows)).collect()))
+    # The doubled Login opens one session; the 30-second copy counts once, the
+    # 45-second row is a different event; a Login-free day keeps its session open.
+    assert [(r[0], r[1], r[4]) for r in got] == [("S1", 1, 4), ("S1", 2, 1), ("S2", 1, 1)]
+
+
 def test_split_is_exact_and_stratified(spark):
     rows = [(f"S{i:03d}", 1 if i % 4 else 0) for i in range(101)]
     df = spark.createDataFrame(rows, "Student_ID string, passed int")
