@@ -1,12 +1,14 @@
 """Weekly behaviour features and the summaries built on them.
 
-The weekly table is one ``groupBy(entity, week_start)`` with conditional
-counts, so the whole feature build is a single shuffle: a partial aggregate
-on every scan partition, one exchange on the two keys, a final aggregate.
-Distinct sessions use ``collect_set`` (bounded by the sessions of one
-student-week) and distinct days an OR of weekday bits, which keeps both
-inside that one aggregate instead of the Expand and second shuffle that two
-``countDistinct`` calls would add.
+The weekly table is two stacked aggregates with conditional counts. The
+first groups events by (entity, week_start, session), so a week with very
+many sessions (a shared classroom account) is spread over many tasks; the
+second adds those rows up per (entity, week_start), where partial
+aggregation on every map task leaves at most one row per key and task
+before the exchange. Distinct sessions are the non-null session rows of the
+first level, and distinct days an OR of weekday bits, so no group is ever
+collected into a set. Both levels merge partial results map-side; the
+second shuffle moves session-grain rows, far fewer than events.
 """
 
 from __future__ import annotations
@@ -84,12 +86,18 @@ def time_count_columns(hour: Column) -> list[Column]:
     return out
 
 
-def volume_columns(roles: LogRoles) -> list[Column]:
-    return [
-        F.size(F.collect_set(roles.session)).cast("bigint").alias("n_sessions"),
-        F.bit_count(F.bit_or(weekday_bit(event_date(roles.time)))).cast("bigint").alias("active_days"),
-        F.count(F.lit(1)).alias("total_actions"),
-    ]
+def session_grain(ev: DataFrame, roles: LogRoles, counts: Sequence[Column]) -> DataFrame:
+    """One row per (entity, week_start, session): ``counts``, the weekday bit mask ``_days`` and ``_n`` events.
+
+    A null session is one group of its own per entity-week.
+    """
+    return ev.groupBy(
+        F.col(roles.entity), week_start(roles.time).alias(WEEK), F.col(roles.session).alias("_session")
+    ).agg(
+        *counts,
+        F.bit_or(weekday_bit(event_date(roles.time))).alias("_days"),
+        F.count(F.lit(1)).alias("_n"),
+    )
 
 
 def weekly_features(
@@ -104,9 +112,14 @@ def weekly_features(
     Weeks with fewer than ``min_actions`` events are dropped.
     """
     ev = clean_events(events, roles)
-    hour = hour_of(roles.time)
-    out = ev.groupBy(F.col(roles.entity), week_start(roles.time).alias(WEEK)).agg(
-        *action_count_columns(roles), *time_count_columns(hour), *volume_columns(roles)
+    counts = [*action_count_columns(roles), *time_count_columns(hour_of(roles.time))]
+    names = [*action_columns(roles.actions), *time_columns()]
+    per_session = session_grain(ev, roles, counts)
+    out = per_session.groupBy(roles.entity, WEEK).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in names],
+        F.count(F.col("_session")).alias("n_sessions"),
+        F.bit_count(F.bit_or("_days")).cast("bigint").alias("active_days"),
+        F.sum("_n").cast("bigint").alias("total_actions"),
     )
     if min_actions > 1:
         out = out.where(F.col("total_actions") >= min_actions)

@@ -22,7 +22,7 @@ from cadence.config import LOGIN_ACTION, DEFAULT_ROLES, LogRoles
 from cadence.functions import event_date, round_half_even, week_start
 from cadence.operators.clustering import assemble
 from cadence.operators.common import bucketed_rank, md5_key, with_totals
-from cadence.operators.features import clean_events
+from cadence.operators.features import clean_events, session_grain
 from cadence.operators.outcomes import dominant_label
 from cadence.sources.storage import stage
 
@@ -40,31 +40,57 @@ def relative_week(keys: DataFrame, entity: str = "Student_ID") -> DataFrame:
 def early_volume(events: DataFrame, n_weeks: int = 4, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """Activity volume of each entity over its first ``n_weeks`` calendar weeks of activity.
 
-    Week 0 starts on the Monday of the entity's first event. The events are
-    first reduced to one row per entity-week (sessions and days as small
-    sets), the window is applied to that table, and the kept weeks are
-    merged per entity. Distinct days add up across weeks; session ids can
-    recur across weeks, so their sets are unioned.
+    Week 0 starts on the Monday of the entity's first event. Events are
+    reduced to one row per (entity, week, session) and then per entity-week,
+    both with map-side partial aggregation, so an entity holding a large
+    share of the log is never gathered in one task. The early window is
+    chosen on the entity-week table (at most one row per calendar week), and
+    distinct sessions are counted from the session-grain rows of the kept
+    weeks with a distinct aggregate (a session id can recur across weeks).
+    Distinct days add up across weeks.
     """
     ev = clean_events(events, roles)
-    per_week = ev.groupBy(F.col(roles.entity), week_start(roles.time).alias(WEEK)).agg(
-        F.count_if(F.col(roles.action) == F.lit(LOGIN_ACTION)).alias("_logins"),
-        F.count(F.lit(1)).alias("_events"),
-        F.collect_set(roles.session).alias("_sessions"),
-        F.size(F.collect_set(event_date(roles.time))).alias("_days"),
-        F.sum(F.coalesce(F.col(roles.duration), F.lit(0))).alias("_seconds"),
+    per_session = session_grain(
+        ev,
+        roles,
+        [
+            F.count_if(F.col(roles.action) == F.lit(LOGIN_ACTION)).alias("_logins"),
+            F.sum(F.coalesce(F.col(roles.duration), F.lit(0))).alias("_seconds"),
+        ],
+    )
+    per_week = per_session.groupBy(roles.entity, WEEK).agg(
+        F.sum("_logins").alias("_logins"),
+        F.sum("_n").alias("_events"),
+        F.bit_count(F.bit_or("_days")).alias("_days"),
+        F.sum("_seconds").alias("_seconds"),
     )
     first = F.min(WEEK).over(Window.partitionBy(roles.entity))
     kept = per_week.withColumn("_first", first).where(F.datediff(F.col(WEEK), F.col("_first")) < 7 * n_weeks)
     agg = kept.groupBy(roles.entity).agg(
         F.sum("_logins").cast("bigint").alias("n_logins"),
         F.sum("_events").cast("bigint").alias("total_actions"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_sessions")))).cast("bigint").alias("n_sessions"),
         F.sum("_days").cast("bigint").alias("active_days"),
         F.sum("_seconds").cast("bigint").alias("total_seconds"),
     )
+    sessions = (
+        per_session.where(F.col("_session").isNotNull())
+        .join(kept.select(roles.entity, WEEK), [roles.entity, WEEK])
+        .groupBy(roles.entity)
+        .agg(F.count_distinct("_session").alias("n_sessions"))
+    )
+    out = agg.join(sessions, roles.entity, "left").withColumn(
+        "n_sessions", F.coalesce(F.col("n_sessions"), F.lit(0)).cast("bigint")
+    )
     den = F.when(F.col("n_sessions") == 0, F.lit(1)).otherwise(F.col("n_sessions")).cast("double")
-    return agg.withColumn("avg_session_len", F.col("total_seconds").cast("double") / den)
+    return out.select(
+        roles.entity,
+        "n_logins",
+        "total_actions",
+        "n_sessions",
+        "active_days",
+        "total_seconds",
+        (F.col("total_seconds").cast("double") / den).alias("avg_session_len"),
+    )
 
 
 def early_dominant_label(labels: DataFrame, n_weeks: int = 4, entity: str = "Student_ID", label: str = "label") -> DataFrame:

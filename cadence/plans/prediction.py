@@ -13,7 +13,7 @@ from cadence.operators import prediction as pr
 from cadence.plans.outcomes import pass_label
 from cadence.plans.patterns import KEYS, week_patterns
 from cadence.plans.weekly import weekly_table
-from cadence.sources import read_event_log, write_table
+from cadence.sources import read_event_log, stage, write_table
 
 EVENT_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type", "Duration_Seconds"]
 LABEL_VALUES = (0, 1, 2, 3, 4)
@@ -50,8 +50,13 @@ def training_table(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> Data
 
 
 def stratified_split(spark: SparkSession, data_dir: str, n_weeks: int = 4, seed: int = 42) -> DataFrame:
-    """Exact 75/25 split of the training students that keeps class shares."""
-    t = training_table(spark, data_dir, n_weeks)
+    """Exact 75/25 split of the training students that keeps class shares.
+
+    The split reads the per-student table several times (class counts, hash
+    buckets, ranks), so it is written once to the shared folder instead of
+    re-aggregating the event log for every read.
+    """
+    t = stage(training_table(spark, data_dir, n_weeks), "training-table")
     return pr.stratified_split(t, "passed", 0.25, seed).select("Student_ID", "passed", "is_test")
 
 

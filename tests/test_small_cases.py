@@ -64,6 +64,19 @@ def test_weekly_features_case(spark):
     assert (c["n_sessions"], c["active_days"], c["total_actions"]) == (1, 2, 2)
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_per_entity_volumes_never_collect_a_group(spark):
+    # A shared account can hold a large share of all rows, so distinct
+    # sessions and days are counted by stacked aggregates, not gathered sets.
+    ev = events(spark, C1)
+    for df in (feat.weekly_features(ev), pr.early_volume(ev, 2)):
+        plan = physical_plan(df)
+        assert "collect_set" not in plan and "collect_list" not in plan
+
+
 def test_joint_and_action_only_shares(spark):
     wk = feat.weekly_features(events(spark, C1)).where(F.col("week_start") == D(2025, 9, 1))
     joint = feat.normalized_shape(wk).first()
