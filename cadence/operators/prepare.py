@@ -88,31 +88,33 @@ def marker_sessions(
 
     The running count of open markers is computed in two levels so that an
     entity with a huge share of the rows is spread over many tasks: rows are
-    partitioned by (entity, day), numbered inside the day, and offset by the
-    open markers of the entity's earlier days (a running sum over the small
-    per-day table). Repeated rows are dropped inside the same partitioned
+    partitioned by (entity, day, hour), numbered inside that block, and offset
+    by the open markers of the entity's earlier blocks (a running sum over the
+    small per-block table). Repeated rows are dropped inside the same partitioned
     sort, ordered by every column so that copies are neighbours, instead of
     a separate full-width ``distinct`` shuffle of the log.
     """
     ev = events.where(F.col(entity).isNotNull() & F.col("Timestamp").isNotNull())
     others = [c for c in ev.columns if c not in (entity, "Timestamp", "Action_Type")]
     ev = ev.withColumn("_open", (F.col("Action_Type") == F.lit(open_marker)).cast("int"))
-    # The day is never null here; saying so up front keeps both branches below
-    # identical, so the shuffle of the log is computed once and reused.
-    ev = ev.withColumn("_blk", F.to_date(F.col("Timestamp"))).where(F.col("_blk").isNotNull())
+    # Day and hour are never null here; saying so up front keeps both branches
+    # below identical, so the shuffle of the log is computed once and reused.
+    ev = ev.withColumn("_blk", F.to_date(F.col("Timestamp"))).withColumn("_hr", F.hour(F.col("Timestamp")))
+    ev = ev.where(F.col("_blk").isNotNull() & F.col("_hr").isNotNull())
+    block = [entity, "_blk", "_hr"]
     order = [F.col("Timestamp"), F.col("_open").desc(), F.col("Action_Type"), *[F.col(c) for c in others]]
-    w_day = Window.partitionBy(entity, "_blk").orderBy(*order)
-    # A copy equals its predecessor in every column; the first row of a day
+    w_day = Window.partitionBy(*block).orderBy(*order)
+    # A copy equals its predecessor in every column; the first row of a block
     # never does, as its predecessor's Timestamp is null.
     same = F.lit(True)
     for c in ("Timestamp", "Action_Type", *others):
         same = same & F.lag(F.col(c)).over(w_day).eqNullSafe(F.col(c))
     ev = ev.withColumn("_copy", same).where(~F.col("_copy")).drop("_copy")
-    per_block = ev.groupBy(entity, "_blk").agg(F.sum("_open").alias("_bo"))
-    w_off = Window.partitionBy(entity).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(entity, "_blk", F.coalesce(F.sum("_bo").over(w_off), F.lit(0)).alias("_off"))
+    per_block = ev.groupBy(*block).agg(F.sum("_open").alias("_bo"))
+    w_off = Window.partitionBy(entity).orderBy("_blk", "_hr").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(*block, F.coalesce(F.sum("_bo").over(w_off), F.lit(0)).alias("_off"))
     w_in = w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ev.withColumn("_run", F.sum("_open").over(w_in)).join(offsets, [entity, "_blk"])
+    numbered = ev.withColumn("_run", F.sum("_open").over(w_in)).join(offsets, block)
     numbered = numbered.withColumn("session_no", (F.col("_run") + F.col("_off")).cast("bigint"))
     return numbered.groupBy(entity, "session_no").agg(
         F.min("Timestamp").alias("start_ts"),
