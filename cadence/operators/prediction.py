@@ -188,8 +188,14 @@ def fit_forest(
         maxMemoryInMB=max_memory_mb,
         cacheNodeIds=True,
     )
+    # The fit passes over its input several times before it caches its own
+    # binned copy; the assembled rows (one per entity) are kept for those passes.
     data = assemble(train, cols).select("features", F.col(label).cast("double").alias(label), weight)
-    return rf.fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return rf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
