@@ -6,7 +6,9 @@ Design (Structured Streaming, ``foreachBatch``):
   checkpoint records which files were consumed, so a restart resumes where
   it stopped.
 * Each micro-batch is reduced to mergeable partial aggregates per
-  (entity, week): counts, the set of sessions and a bit mask of weekdays.
+  (entity, week, session): counts and a bit mask of weekdays. Keeping the
+  session as a key (rather than a set of sessions per week) means no group
+  is ever gathered into one value, however many sessions an account has.
   The partials are written under ``partials/week_start=W/batch_id=B`` with
   dynamic partition overwrite, so replaying a batch after a failure
   rewrites the same partitions instead of adding them twice.
@@ -22,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_ROLES, TIME_BIN_NAMES, TIME_PREFIX, LogRoles, action_columns
-from cadence.functions import event_date, week_start, weekday_bit
-from cadence.operators.features import action_count_columns, time_count_columns, clean_events
+from cadence.functions import hour_of
+from cadence.operators.features import action_count_columns, clean_events, session_grain, time_count_columns
 from cadence.sources.storage import scratch_path
 from cadence.sources.tables import ACTIVITY_LOGS
 
@@ -37,29 +39,29 @@ def _count_columns(roles: LogRoles) -> list[str]:
 def batch_partials(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """Mergeable weekly partial aggregates of one batch of events."""
     ev = clean_events(events, roles)
-    return ev.groupBy(F.col(roles.entity), week_start(roles.time).alias(WEEK)).agg(
-        *action_count_columns(roles),
-        *time_count_columns(F.hour(roles.time)),
-        F.count(F.lit(1)).alias("total_actions"),
-        F.collect_set(roles.session).alias("_sessions"),
-        F.bit_or(weekday_bit(event_date(roles.time))).alias("_days"),
-    )
+    counts = [*action_count_columns(roles), *time_count_columns(hour_of(roles.time))]
+    return session_grain(ev, roles, counts).withColumnRenamed("_n", "total_actions")
 
 
 def merge_partials(partials: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Combine partials of the same (entity, week) into final weekly features."""
+    """Combine partials of the same (entity, week) into final weekly features.
+
+    A session can appear in the partials of several batches, so sessions are
+    counted with a distinct aggregate (nulls excluded), which Spark runs as
+    two stacked aggregates.
+    """
     counts = _count_columns(roles)
     merged = partials.groupBy(roles.entity, WEEK).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts],
-        F.array_distinct(F.flatten(F.collect_list("_sessions"))).alias("_sessions"),
-        F.bit_or("_days").alias("_days"),
+        F.count_distinct("_session").cast("bigint").alias("n_sessions"),
+        F.bit_count(F.bit_or("_days")).cast("bigint").alias("active_days"),
     )
     return merged.select(
         roles.entity,
         WEEK,
         *[c for c in counts if c != "total_actions"],
-        F.size("_sessions").cast("bigint").alias("n_sessions"),
-        F.bit_count("_days").cast("bigint").alias("active_days"),
+        "n_sessions",
+        "active_days",
         "total_actions",
     )
 

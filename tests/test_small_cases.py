@@ -19,6 +19,7 @@ from cadence.operators import prediction as pr
 from cadence.operators import prepare as pp
 from cadence.operators import stability as st
 from cadence.sources.tables import ACTIVITY_LOGS
+from cadence.streaming import weekly as sw
 
 D = dt.date
 TS = dt.datetime.fromisoformat
@@ -72,7 +73,8 @@ def test_per_entity_volumes_never_collect_a_group(spark):
     # A shared account can hold a large share of all rows, so distinct
     # sessions and days are counted by stacked aggregates, not gathered sets.
     ev = events(spark, C1)
-    for df in (feat.weekly_features(ev), pr.early_volume(ev, 2)):
+    streamed = sw.merge_partials(sw.batch_partials(ev))
+    for df in (feat.weekly_features(ev), pr.early_volume(ev, 2), streamed):
         plan = physical_plan(df)
         assert "collect_set" not in plan and "collect_list" not in plan
 
