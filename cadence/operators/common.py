@@ -4,6 +4,8 @@
 * :func:`dense_grid` fills a long count table with zero cells.
 * :func:`bucketed_rank` gives exact row numbers within a group without
   sending the whole group to one task.
+* :func:`exact_quantiles` gives exact interpolated quantiles per key without
+  holding all of a key's values in one task.
 """
 
 from __future__ import annotations
@@ -88,3 +90,64 @@ def md5_key(seed: int | str, *parts: Column) -> Column:
             pieces.append(F.lit(":"))
         pieces.append(p.cast("string"))
     return F.md5(F.concat(*pieces))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    key: str,
+    value: str,
+    probs: Sequence[float],
+    buckets: int = 128,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``key``: ``(key, q0, q1, ...)``.
+
+    Same rule as Spark's ``percentile``: with n non-null values sorted and
+    pos = p * (n - 1), the result interpolates between the values at ranks
+    floor(pos) and ceil(pos). Nulls are ignored; a key without values gets
+    nulls.
+
+    No task holds all values of a key. Values are counted per (key, value);
+    ``buckets`` range cut points per key come from the mergeable
+    ``percentile_approx`` sketch (they only decide the bucketing, never the
+    result); bucket sizes and their running offsets locate the bucket of
+    each wanted rank, and only those buckets are ranked exactly.
+    """
+    probs = [float(p) for p in probs]
+    all_rows = df.select(key, F.col(value).cast("double").alias("_v"))
+    per = all_rows.where(F.col("_v").isNotNull()).groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    cuts = all_rows.groupBy(key).agg(
+        F.percentile_approx("_v", cut_probs, accuracy).alias("_cuts"), F.count("_v").alias("_n")
+    )
+    bucketed = per.join(cuts.select(key, "_cuts"), key).select(
+        key, "_v", "_c", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_v"))).alias("_b")
+    )
+    w_off = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bucketed.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_bc").over(w_off), F.lit(0)))
+    wanted = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(p).alias("_p")) for i, p in enumerate(probs)])
+    )
+    targets = cuts.where(F.col("_n") > 0).select(key, "_n", wanted.alias("_t")).select(
+        key, F.col("_t._qi").alias("_qi"), ((F.col("_n") - 1) * F.col("_t._p")).alias("_pos")
+    )
+    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    ranks = targets.select(key, "_qi", F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
+    located = ranks.join(sizes, key).where((F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_bc")))
+    located = located.select(key, "_qi", "_r", "_b", "_off")
+    needed = located.select(key, "_b").distinct()
+    w_in = Window.partitionBy(key, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(needed, [key, "_b"]).withColumn("_before", F.coalesce(F.sum("_c").over(w_in), F.lit(0)))
+    at = located.join(ranked, [key, "_b"]).where(
+        (F.col("_r") - F.col("_off") >= F.col("_before")) & (F.col("_r") - F.col("_off") < F.col("_before") + F.col("_c"))
+    ).select(key, "_qi", "_r", "_v")
+    lo = at.select(key, "_qi", F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at.select(key, "_qi", F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
+    q = targets.join(lo, [key, "_qi", "_lo"]).join(hi, [key, "_qi", "_hi"])
+    interp = (
+        F.when((F.col("_lo") == F.col("_hi")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo"))
+        .otherwise((F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi"))
+    )
+    wide = q.groupBy(key).agg(*[F.max(F.when(F.col("_qi") == i, interp)).alias(f"q{i}") for i in range(len(probs))])
+    return cuts.select(key).join(wide, key, "left")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import round_half_even
-from cadence.operators.common import bucketed_rank, md5_key
+from cadence.operators.common import bucketed_rank, exact_quantiles, md5_key
 from cadence.sources.storage import scratch_path
 
 
@@ -272,11 +272,13 @@ def effect_direction(
     )
     if approx_accuracy:
         q = F.percentile_approx("value", [low_q, high_q], approx_accuracy)
+        qs = long.groupBy("feature").agg(q.alias("_q")).select(
+            "feature", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")
+        )
     else:
-        q = F.percentile("value", F.array(F.lit(low_q), F.lit(high_q)))
-    qs = long.groupBy("feature").agg(q.alias("_q")).select(
-        "feature", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")
-    )
+        qs = exact_quantiles(long, "feature", "value", [low_q, high_q]).select(
+            "feature", F.col("q0").alias("_lo"), F.col("q1").alias("_hi")
+        )
     j = long.join(F.broadcast(qs), "feature")
     per = j.groupBy("feature").agg(
         (F.avg(F.when(F.col("value") <= F.col("_lo"), F.col("_y"))) * 100.0).alias("low_pct"),

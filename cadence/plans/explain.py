@@ -61,8 +61,13 @@ def shap_importance(
 
 
 def effect_direction(spark: SparkSession, data_dir: str, cols=PROFILE_FEATURES) -> DataFrame:
-    """Pass rate in the lowest versus highest third of each profile feature (exact quantiles)."""
-    return ex.effect_direction(profile_table(spark, data_dir), cols)
+    """Pass rate in the lowest versus highest third of each profile feature (exact quantiles).
+
+    The exact quantiles read the per-student table several times (value
+    counts, cut points, ranks, group rates), so it is written once to the
+    shared folder instead of re-aggregating the event log for each read.
+    """
+    return ex.effect_direction(stage(profile_table(spark, data_dir), "profile-table"), cols)
 
 
 def effect_direction_approx(

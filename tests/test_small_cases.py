@@ -12,6 +12,7 @@ from cadence.functions import grade_number, pass_flag, round_half_even, truthy_f
 from cadence.functions.stats import f_sf
 from cadence.operators import agreement as ag
 from cadence.operators import clustering as cl
+from cadence.operators import common as cm
 from cadence.operators import explain as ex
 from cadence.operators import features as feat
 from cadence.operators import outcomes as oc
@@ -182,6 +183,28 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     assert q[0] == pytest.approx(1.99) and q[1] == pytest.approx(3.07)
 
 
+@pytest.mark.parametrize("buckets", [2, 4, 128])
+def test_distributed_quantiles_equal_spark_percentile(spark, buckets):
+    import random
+
+    rnd = random.Random(7)
+    rows = [("a", float(rnd.randint(0, 30))) for _ in range(211)]  # many ties
+    rows += [("b", rnd.random()) for _ in range(97)] + [("b", None)] * 5
+    rows += [("c", 4.0)] + [("d", None)] + [("e", 1.0), ("e", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.0, 0.33, 0.5, 0.67, 1.0]
+    got = {r["k"]: [r[f"q{i}"] for i in range(len(probs))] for r in
+           cm.exact_quantiles(df, "k", "v", probs, buckets=buckets).collect()}
+    want = {r["k"]: r["q"] for r in
+            df.groupBy("k").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        if want[k] is None:
+            assert got[k] == [None] * len(probs)
+        else:
+            assert got[k] == want[k]
+
+
 def test_golden_contingency_agreement(spark):
     # Published cluster-by-archetype counts (5 archetypes, 4 clusters).
     counts = {
