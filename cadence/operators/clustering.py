@@ -10,6 +10,7 @@ distances are evaluated in vectorised NumPy inside the executors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,23 @@ class PatternModel:
         return [cs[inv[i]] for i in range(len(inv))]
 
 
+def centre_tolerance(vectors: DataFrame, k: int, tol: float, features: str = "features") -> float:
+    """Spark's per-centre stopping bound for a relative k-means tolerance ``tol``.
+
+    The intended rule stops when the summed squared movement of all k centres
+    is at most ``tol`` times the mean population variance of the features,
+    so the bound follows the data's scale. Spark stops when every centre
+    moved at most epsilon; epsilon = sqrt(tol * mean_variance / k) therefore
+    implies the summed rule. One aggregate over the vectors, d numbers back.
+    """
+    row = vectors.select(Summarizer.metrics("variance", "count").summary(F.col(features)).alias("s")).first()["s"]
+    n = int(row["count"])
+    if n < 2:
+        return 0.0
+    mean_var = float(np.mean(row["variance"].toArray())) * (n - 1) / n
+    return math.sqrt(max(tol * mean_var, 0.0) / k)
+
+
 def fit_kmeans(
     vectors: DataFrame,
     k: int,
@@ -68,10 +87,15 @@ def fit_kmeans(
     concurrent Spark jobs: every iteration is a short job, so on small inputs
     one fit leaves most executors idle and the restarts fill them. The choice
     of the best fit does not depend on the order in which they finish.
+
+    ``tol`` is relative: iterations stop once the summed squared movement of
+    the k centres is at most ``tol`` times the mean feature variance (see
+    ``centre_tolerance``).
     """
+    epsilon = centre_tolerance(vectors, k, tol, features)
 
     def one(i: int) -> tuple[float, int, KMeansModel]:
-        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol=features, predictionCol="_pred")
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=epsilon, featuresCol=features, predictionCol="_pred")
         m = km.fit(vectors)
         return float(m.summary.trainingCost), i, m
 

@@ -205,6 +205,15 @@ def test_distributed_quantiles_equal_spark_percentile(spark, buckets):
             assert got[k] == want[k]
 
 
+def test_kmeans_tolerance_follows_the_data_scale(spark):
+    # Population variances 1 and 4 (mean 2.5): the summed squared centre
+    # movement bound is 1e-4 * 2.5, split over k = 4 centres.
+    pts = [(0.0, 0.0), (2.0, 4.0), (0.0, 0.0), (2.0, 4.0)]
+    vec = cl.assemble(spark.createDataFrame(pts, "a double, b double"), ["a", "b"])
+    assert cl.centre_tolerance(vec, 4, 1e-4) == pytest.approx(math.sqrt(1e-4 * 2.5 / 4))
+    assert cl.centre_tolerance(vec.limit(1), 4, 1e-4) == 0.0
+
+
 def test_golden_contingency_agreement(spark):
     # Published cluster-by-archetype counts (5 archetypes, 4 clusters).
     counts = {
