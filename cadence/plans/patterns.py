@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -81,18 +82,29 @@ def select_k(
     n_init: int = 10,
     seed: int = 42,
     sample_size: int = 10_000,
+    k_parallel: int = 3,
 ) -> DataFrame:
-    """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie)."""
+    """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie).
+
+    Up to ``k_parallel`` values of k are fitted at once (each with its own
+    concurrent restarts), so one k's slowest restart does not hold the
+    cluster idle before the next k starts. Results do not depend on it.
+    """
     cols = shape_columns()
     std = standardized_weeks(spark, data_dir)
     vec = cl.fit_layout(cl.assemble(std, cols).select(*KEYS, *cols, "features"))
-    rows = []
-    for k in range(k_min, k_max + 1):
+
+    def one_k(k: int) -> tuple[int, float, float | None]:
         pm = cl.fit_kmeans(vec, k, n_init=n_init, seed=seed)
         labelled = cl.assign(pm, vec, (*KEYS, *cols), out="label")
         sil = cl.silhouette(labelled, cols, "label", sample_size, seed).first()["score"]
-        rows.append((k, float(pm.cost), None if sil is None else float(sil)))
-    vec.unpersist()
+        return k, float(pm.cost), None if sil is None else float(sil)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, k_parallel)) as pool:
+            rows = list(pool.map(one_k, range(k_min, k_max + 1)))
+    finally:
+        vec.unpersist()
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))
     data = [(k, inertia, sil, k == best[0]) for k, inertia, sil in rows]
     return spark.createDataFrame(data, "k int, inertia double, silhouette double, chosen boolean")
