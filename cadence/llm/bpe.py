@@ -13,6 +13,7 @@ that of encoding the stretch in one piece.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -27,7 +28,7 @@ from cadence.llm.common import quoted
 CHUNK_CHARS = 1_000_000
 SEPARATOR = "\x01"
 SPACE_MARK = "\u0120"  # how byte-level models write a space
-KNOWN_LIMIT = 400_000  # distinct stretches remembered at a time; a full table starts anew
+KNOWN_LIMIT = 300_000  # distinct stretches remembered at a time; a full table starts anew
 
 
 def load_spec(path: str) -> str:
@@ -58,6 +59,8 @@ class Encoder:
     """
 
     def __init__(self, spec: str, leading_space: bool, leaf: int = 32) -> None:
+        # Spark already runs a task on every core; more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -85,7 +88,8 @@ class Encoder:
         apart = "" if self.leading_space else f" {SEPARATOR} "
         joined = [apart.join([*texts[at : at + 5000], ""]) for at in range(0, len(texts), 5000)]
         out: list[np.ndarray] = []
-        for ids in self._whole(joined):
+        for text in joined:
+            ids = self._whole([text])[0]
             if self.leading_space:
                 cuts = np.append(np.flatnonzero(self.heads[ids]), len(ids))
                 begin, end = cuts[:-1], cuts[1:]
@@ -172,25 +176,26 @@ class Encoder:
                 level[n] = [self._join(text, a, b) for a, b in zip(level[n][::2], level[n][1::2])]
         return [pieces[0].ids for pieces in level]
 
-    def _learn(self, stretches: list[str]) -> None:
-        """Stretches as keys: a leading space marks the start of a text."""
-        plain, special, long = [], [], []
-        for key in stretches:
-            first = key[:1] == " "
-            text = key[1:] if first else (" " + key if self.leading_space else key)
-            if (first and self.leading_space) or self.apart.search(text):
-                special.append((key, text))
-            elif len(text) > self.leaf:
-                long.append((key, text))
-            else:
-                plain.append((key, text))
-        new = self._short([t for _, t in plain]) + self._whole([t for _, t in special])
-        new += self.long_stretches([t for _, t in long])
-        lengths = np.array([len(ids) for ids in new], np.int64)
-        first = len(self.flat) + np.cumsum(lengths) - lengths
-        for n, (key, _) in enumerate(plain + special + long, start=len(self.known)):
-            self.known[key] = n
-        self.starts, self.lengths = np.concatenate((self.starts, first)), np.concatenate((self.lengths, lengths))
+    def _learn(self, keys: list[str]) -> None:
+        """Encode new stretches; a key with a leading space stands for the start of a text."""
+        space = " " if self.leading_space else ""
+        first = [k for k in keys if k[:1] == " "]
+        later = [k for k in keys if k[:1] != " "]
+        rare = [k for k in later if len(k) >= self.leaf]
+        if self.apart.search(" ".join(later)):
+            rare += [k for k in later if len(k) < self.leaf and self.apart.search(k)]
+        if rare:
+            later = list(set(later).difference(rare))
+        texts = [*[k[1:] for k in first], *[space + k for k in rare]]
+        whole = [t for t in texts if len(t) <= self.leaf or self.apart.search(t)]
+        halved = [t for t in texts if not (len(t) <= self.leaf or self.apart.search(t))]
+        by_text = dict(zip([*whole, *halved], [*self._whole(whole), *self.long_stretches(halved)]))
+        new = [*[by_text[t] for t in texts], *self._short([space + k for k in later])]
+        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        begin = len(self.flat) + np.cumsum(lengths) - lengths
+        at = len(self.known)
+        self.known.update(zip([*first, *rare, *later], range(at, at + len(new))))
+        self.starts, self.lengths = np.concatenate((self.starts, begin)), np.concatenate((self.lengths, lengths))
         self.flat = np.concatenate([self.flat, *new])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
