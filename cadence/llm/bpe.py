@@ -27,6 +27,9 @@ from cadence.llm.common import quoted
 
 CHUNK_CHARS = 1_000_000
 SEPARATOR = "\x01"
+CUT = "\x1f"
+# A full stop or comma after a letter and before a space is a token of its own.
+STOPS = re.compile(f"(?<=[a-z])([.,])(?={CUT}|$)")
 SPACE_MARK = "\u0120"  # how byte-level models write a space
 KNOWN_LIMIT = 300_000  # distinct stretches remembered at a time; a full table starts anew
 
@@ -71,6 +74,10 @@ class Encoder:
         self.heads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.heads[[n for token, n in self.tokenizer.get_vocab().items() if token[0] == SPACE_MARK]] = True
         self.separator_id = self._whole([SEPARATOR])[0][0]
+        self.lowers = '"Lowercase"' in json.dumps(json.loads(spec)["normalizer"])
+        self.pieces = None
+        if json.loads(spec)["decoder"] is None:  # then decoding writes the tokens with blanks between them
+            self.pieces = [self.tokenizer.id_to_token(n) for n in range(self.tokenizer.get_vocab_size())]
         self.leading_space, self.leaf = leading_space, leaf
         self._forget()
 
@@ -204,10 +211,13 @@ class Encoder:
         bounds = [0]
         apart = {}
         for n, text in enumerate(texts):
-            if self.leading_space and ("  " in text or text[-1:] == " "):
+            if CUT in text or (self.leading_space and ("  " in text or text[-1:] == " ")):
                 apart[n] = text  # runs of spaces are tokens of their own
                 text = ""
-            parts = text.split(" ")
+            elif self.lowers:
+                lowered = text.encode().lower().decode()  # A to Z only
+                text = text if self.apart.search(lowered) else lowered
+            parts = STOPS.sub(CUT + r" \1", text.replace(" ", CUT)).split(CUT)
             parts[0] = " " + parts[0]
             keys += parts
             bounds.append(len(keys))
@@ -227,6 +237,9 @@ class Encoder:
         return out
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The texts of token ids, special tokens included."""
+        if self.pieces is not None:
+            return [" ".join(map(self.pieces.__getitem__, x.tolist())) for x in ids]
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 

@@ -107,8 +107,10 @@ def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of the ids and of the decoded text."""
 
+    numbers = [str(n) for n in range(1 << 16)]
+
     def digests(encoder: bpe.Encoder, ids: list) -> list[pa.Array]:
-        decimal = [" ".join(map(str, x.tolist())) for x in ids]
+        decimal = [" ".join(map(numbers.__getitem__, x.tolist())) for x in ids]
         return [
             pa.array([len(x) for x in ids], pa.int64()),
             pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decimal], pa.string()),

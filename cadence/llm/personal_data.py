@@ -132,16 +132,21 @@ def _proposals(spans: DataFrame) -> DataFrame:
     return rows.select("*", *[F.coalesce(v, F.lit(0)).cast("double").alias(f"f_{n}") for n, v in _features().items()])
 
 
-def added_spans(spans: DataFrame, sample: int = 20_000, precision: float = 0.95) -> DataFrame | None:
+def added_spans(
+    spans: DataFrame, sample: int = 20_000, precision: float = 0.95, least: int = 200
+) -> DataFrame | None:
     """Proposals without a base span that the classifier takes for personal data.
 
     The trees are fitted on at most about ``sample`` proposals, drawn by hash;
     a quarter of them is held out to find the lowest score above which at least
     ``precision`` of the proposals are known personal data. None if there are
-    no examples of both sorts, or no score is precise enough.
+    no examples of both sorts, fewer than ``least`` proposals to learn from and
+    to measure a precision on, or no score is precise enough.
     """
     proposals = stage(_proposals(spans), "proposals")
     total = proposals.count()
+    if total < least:
+        return None
     draw = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(1_000_000))
     names = [f"f_{n}" for n in _features()]
     vectors = VectorAssembler(inputCols=names, outputCol="features")
