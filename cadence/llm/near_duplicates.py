@@ -103,8 +103,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _confirmed(edges: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The edges whose full sets are at least ``percent`` similar."""
+    # The ends grow with the corpus, so they are never broadcast.
     ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stage(_full_sets(docs.join(ends, docs["id"] == ends["node"]).select("node", "text"), k), "shingles")
+    sets = stage(_full_sets(docs.join(ends.hint("merge"), docs["id"] == ends["node"]).select("node", "text"), k), "shingles")
     pairs = edges.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"
     )
