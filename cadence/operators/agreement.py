@@ -100,9 +100,9 @@ def agreement_from_counts(counts: DataFrame, a: str, b: str, by: Sequence[str] =
         F.sum(F.when(F.col("_first_a"), -(na / t) * F.log(na / t)).otherwise(0.0)).alias("_ha"),
         F.sum(F.when(F.col("_first_b"), -(nb / t) * F.log(nb / t)).otherwise(0.0)).alias("_hb"),
     )
-    expected = F.col("_a") * F.col("_b") / _c2(F.col("_total"))
+    expected = F.coalesce(F.try_divide(F.col("_a") * F.col("_b"), _c2(F.col("_total"))), F.lit(0.0))
     den = (F.col("_a") + F.col("_b")) / F.lit(2.0) - expected
-    ari = F.when(den == 0, F.lit(1.0)).otherwise((F.col("_i") - expected) / den)
+    ari = F.when(den == 0, F.lit(1.0)).otherwise(F.try_divide(F.col("_i") - expected, den))
     norm = (F.col("_ha") + F.col("_hb")) / F.lit(2.0)
     nmi = F.when(norm <= 0, F.lit(1.0)).otherwise(F.greatest(F.col("_mi"), F.lit(0.0)) / norm)
     return agg.select(*by, ari.alias("ari"), nmi.alias("nmi"), F.col("_total").cast("bigint").alias("n"))

@@ -90,7 +90,7 @@ def anova(df: DataFrame, group: str, value: str, alpha: float = 0.05, digits: in
     tot = g.agg(
         F.sum("n").alias("n_total"),
         F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("grand"),
+        F.try_divide(F.sum(F.col("n") * F.col("m")), F.sum("n")).alias("grand"),
     )
     s = with_totals(g, tot).groupBy("n_total", "k").agg(
         F.sum(F.col("n") * (F.col("m") - F.col("grand")) ** 2).alias("ssb"),
@@ -98,7 +98,9 @@ def anova(df: DataFrame, group: str, value: str, alpha: float = 0.05, digits: in
     )
     df1 = (F.col("k") - 1).cast("bigint")
     df2 = (F.col("n_total") - F.col("k")).cast("bigint")
-    fstat = F.try_divide(F.col("ssb") / df1.cast("double"), F.col("ssw") / df2.cast("double"))
+    fstat = F.try_divide(
+        F.try_divide(F.col("ssb"), df1.cast("double")), F.try_divide(F.col("ssw"), df2.cast("double"))
+    )
     s = s.select(
         fstat.alias("f"),
         df1.alias("df1"),
