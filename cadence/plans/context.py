@@ -8,6 +8,7 @@ from cadence.operators import context as cx
 from cadence.plans.patterns import week_patterns
 from cadence.plans.weekly import weekly_table
 from cadence.sources import read_table, write_table
+from cadence.sources.storage import scratch_path
 
 DIM_COLUMNS = ["Student_ID", "Grade_Level", "School_ID", "State"]
 
@@ -60,14 +61,14 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_stability_report(
     spark: SparkSession, data_dir: str, labels: DataFrame | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Pattern shares by grade level; with ``out_dir`` also by state, spreads and band signatures."""
+    """Pattern shares by grade level; also writes by state, spreads and band signatures."""
     lab = _labels(spark, data_dir, labels)
     dim = _dim(spark, data_dir)
-    if out_dir:
-        write_table(cx.context_distribution(lab, dim, "State"), f"{out_dir}/state_distribution", fmt="csv")
-        spread = cx.context_spread(cx.context_distribution(lab, dim, "Grade_Level", digits=None))
-        write_table(spread, f"{out_dir}/context_spread", fmt="csv")
-        sig = cx.band_signatures(weekly_table(spark, data_dir), lab, dim, digits=None)
-        write_table(sig, f"{out_dir}/band_signatures", fmt="csv")
-        write_table(cx.signature_similarity(sig), f"{out_dir}/signature_similarity", fmt="csv")
+    out_dir = out_dir or scratch_path(spark, "context-stability")
+    write_table(cx.context_distribution(lab, dim, "State"), f"{out_dir}/state_distribution", fmt="csv")
+    spread = cx.context_spread(cx.context_distribution(lab, dim, "Grade_Level", digits=None))
+    write_table(spread, f"{out_dir}/context_spread", fmt="csv")
+    sig = cx.band_signatures(weekly_table(spark, data_dir), lab, dim, digits=None)
+    write_table(sig, f"{out_dir}/band_signatures", fmt="csv")
+    write_table(cx.signature_similarity(sig), f"{out_dir}/signature_similarity", fmt="csv")
     return cx.context_distribution(lab, dim, "Grade_Level", all_labels=True)

@@ -12,6 +12,7 @@ from cadence.operators import prediction as pr
 from cadence.plans.outcomes import pass_label
 from cadence.plans.weekly import weekly_table
 from cadence.sources import stage, write_table
+from cadence.sources.storage import scratch_path
 
 # Whole-year profile features: action mix, time mix and three volumes.
 PROFILE_FEATURES = tuple(action_columns() + time_columns() + ["total_actions", "n_sessions", "active_days"])
@@ -89,15 +90,15 @@ def behaviour_importance(
 ) -> DataFrame:
     """Impurity and permutation importance of every profile feature, side by side.
 
-    With ``out_dir`` the table is written, together with the effect
-    direction of the ``top`` features by permutation importance.
+    The table is also written to ``out_dir`` (by default a fresh shared
+    folder), with the effect direction of the ``top`` features.
     """
     model, test, data = _fit(spark, data_dir, cols, trees, seed)
     gini = ex.gini_importance(model, cols)
     perm = ex.permutation_importance(model, test, cols, "passed", repeats, seed).select("feature", "permutation")
     table = gini.join(perm, "feature").select("feature", "gini", "permutation")
-    if out_dir:
-        write_table(table.orderBy(F.col("permutation").desc(), "feature"), f"{out_dir}/importance", fmt="csv")
-        top_feats = [r["feature"] for r in table.orderBy(F.col("permutation").desc(), "feature").limit(top).collect()]
-        write_table(ex.effect_direction(data, top_feats), f"{out_dir}/effect_direction", fmt="csv")
+    out_dir = out_dir or scratch_path(spark, "importance")
+    write_table(table.orderBy(F.col("permutation").desc(), "feature"), f"{out_dir}/importance", fmt="csv")
+    top_feats = [r["feature"] for r in table.orderBy(F.col("permutation").desc(), "feature").limit(top).collect()]
+    write_table(ex.effect_direction(data, top_feats), f"{out_dir}/effect_direction", fmt="csv")
     return table

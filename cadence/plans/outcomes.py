@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.operators import outcomes as oc
 from cadence.plans.patterns import week_patterns
 from cadence.sources import read_table, write_table
+from cadence.sources.storage import scratch_path
 
 OUTCOME_COLUMNS = ["Student_ID", "Final_Grade", "Quiz_Average", "Course_Completion_Percentage", "Pass_Fail"]
 
@@ -72,8 +73,8 @@ def rank_clusters(spark: SparkSession, data_dir: str, labels: DataFrame | None =
 def outcome_association_report(
     spark: SparkSession, data_dir: str, labels: DataFrame | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Outcomes per dominant pattern; with ``out_dir`` also the ANOVA and the risk strata."""
-    if out_dir:
-        write_table(grade_anova_by_cluster(spark, data_dir, labels), f"{out_dir}/grade_anova", fmt="csv")
-        write_table(risk_stratified_outcomes(spark, data_dir, labels), f"{out_dir}/risk_strata", fmt="csv")
+    """Outcomes per dominant pattern; also writes the ANOVA and the risk strata."""
+    out_dir = out_dir or scratch_path(spark, "outcome-association")
+    write_table(grade_anova_by_cluster(spark, data_dir, labels), f"{out_dir}/grade_anova", fmt="csv")
+    write_table(risk_stratified_outcomes(spark, data_dir, labels), f"{out_dir}/risk_strata", fmt="csv")
     return outcomes_by_cluster(spark, data_dir, labels)

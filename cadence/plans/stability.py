@@ -8,6 +8,7 @@ from cadence.operators import stability as st
 from cadence.operators.features import active_weeks
 from cadence.plans.patterns import week_patterns
 from cadence.sources import read_event_log, write_table
+from cadence.sources.storage import scratch_path
 
 
 def _labels(spark, data_dir, labels):
@@ -56,9 +57,9 @@ def cluster_stickiness(spark: SparkSession, data_dir: str, labels: DataFrame | N
 def temporal_stability_report(
     spark: SparkSession, data_dir: str, labels: DataFrame | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Week-pair stability table; with ``out_dir`` also writes the summary and the 7-day transition matrix."""
+    """Week-pair stability table; also writes the summary and the 7-day transition matrix."""
     lab = _labels(spark, data_dir, labels)
-    if out_dir:
-        write_table(st.stability_summary(st.weekly_stability(lab, digits=None)), f"{out_dir}/stability_summary", fmt="csv")
-        write_table(st.transition_matrix(lab), f"{out_dir}/transition_matrix", fmt="csv")
+    out_dir = out_dir or scratch_path(spark, "temporal-stability")
+    write_table(st.stability_summary(st.weekly_stability(lab, digits=None)), f"{out_dir}/stability_summary", fmt="csv")
+    write_table(st.transition_matrix(lab), f"{out_dir}/transition_matrix", fmt="csv")
     return st.weekly_stability(lab)

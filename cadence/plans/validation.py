@@ -8,6 +8,7 @@ from cadence.operators import agreement as ag
 from cadence.operators.features import clean_events
 from cadence.plans.patterns import week_patterns
 from cadence.sources import read_event_log, write_table
+from cadence.sources.storage import scratch_path
 
 TRUTH_COLUMNS = ["Student_ID", "Timestamp", "Archetype"]
 
@@ -57,11 +58,11 @@ def cluster_validation_report(
 ) -> DataFrame:
     """Agreement of patterns with archetypes in one row (rows, labels, classes, ARI, NMI).
 
-    With ``out_dir`` the contingency table (with row percents) and the
+    The contingency table (with row percents) and the
     purity table are written beside it.
     """
     lt = labelled_truth(spark, data_dir, labels)
-    if out_dir:
-        write_table(ag.contingency(lt, "label", "archetype"), f"{out_dir}/cluster_vs_archetype", fmt="csv")
-        write_table(ag.purity(lt, "label", "archetype"), f"{out_dir}/cluster_purity", fmt="csv")
+    out_dir = out_dir or scratch_path(spark, "cluster-validation")
+    write_table(ag.contingency(lt, "label", "archetype"), f"{out_dir}/cluster_vs_archetype", fmt="csv")
+    write_table(ag.purity(lt, "label", "archetype"), f"{out_dir}/cluster_purity", fmt="csv")
     return ag.validation_summary(lt, "label", "archetype")
