@@ -37,6 +37,12 @@ def context_spread(spark: SparkSession, data_dir: str, labels: DataFrame | None
     return cx.context_spread(dist)
 
 
+def state_context_spread(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Sample deviation of each pattern's share across states."""
+    dist = cx.context_distribution(_labels(spark, data_dir, labels), _dim(spark, data_dir), "State", digits=None)
+    return cx.context_spread(dist)
+
+
 def band_signatures(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
     """Mean action mix of each pattern in K-5 versus 6-12 grades."""
     return cx.band_signatures(weekly_table(spark, data_dir), _labels(spark, data_dir, labels), _dim(spark, data_dir))
@@ -68,6 +74,8 @@ def context_stability_report(
     write_table(cx.context_distribution(lab, dim, "State"), f"{out_dir}/state_distribution", fmt="csv")
     spread = cx.context_spread(cx.context_distribution(lab, dim, "Grade_Level", digits=None))
     write_table(spread, f"{out_dir}/context_spread", fmt="csv")
+    by_state = cx.context_spread(cx.context_distribution(lab, dim, "State", digits=None))
+    write_table(by_state, f"{out_dir}/state_context_spread", fmt="csv")
     sig = cx.band_signatures(weekly_table(spark, data_dir), lab, dim, digits=None)
     write_table(sig, f"{out_dir}/band_signatures", fmt="csv")
     write_table(cx.signature_similarity(sig), f"{out_dir}/signature_similarity", fmt="csv")
