@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ from cadence.llm.common import pack, quoted, unpack
 from cadence.sources.storage import stage
 
 BANDS, ROWS = 32, 5
+FILTER_BITS = 1 << 27  # 16 MB
 
 
 def _arrays(parts: list[np.ndarray]) -> pa.Array:
@@ -101,11 +102,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
 
 
+def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids`` (column node), and perhaps a few others.
+
+    Only a bitmap of the hashed ids travels, so no text is shuffled. It never
+    exceeds ``FILTER_BITS``; the more ids it holds, the more others it lets pass.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+
+    spots = ids.select(
+        F.bitmap_bucket_number(place("node")).alias("block"), F.bitmap_bit_position(place("node")).alias("spot")
+    )
+    # All of a block's rows meet before they are aggregated: partial bitmaps would be larger than the rows.
+    blocks = spots.repartition("block").groupBy("block").agg(F.bitmap_construct_agg("spot").alias("bits"))
+    spot = F.bitmap_bit_position(place("id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(spot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(blocks), F.bitmap_bucket_number(place("id")) == F.col("block"))
+    return found.where(F.getbit(byte, (spot % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _confirmed(edges: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The edges whose full sets are at least ``percent`` similar."""
-    # The ends grow with the corpus, so they are never broadcast.
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stage(_full_sets(docs.join(ends.hint("merge"), docs["id"] == ends["node"]).select("node", "text"), k), "shingles")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = stage(_full_sets(_possible(docs, ends).withColumnRenamed("id", "node"), k), "shingles")
     pairs = edges.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"
     )
