@@ -4,8 +4,8 @@ Fitting is MLlib's distributed k-means: every iteration is one pass over the
 cached vectors and only the k centres travel to the driver. Restarts are
 separate fits over the same cached input; the fit with the lowest
 within-cluster sum of squares is kept. The silhouette is computed on a
-seeded sample of bounded size whose matrix is broadcast; every point's
-distances are evaluated in vectorised NumPy inside the executors.
+seeded sample of bounded size whose matrix is broadcast; the distances to
+all rows are summed in vectorised NumPy inside the executors.
 """
 
 from __future__ import annotations
@@ -114,25 +114,21 @@ def fit_kmeans(
     return PatternModel(best, relabel, best_cost, k)
 
 
-def fit_layout(vectors: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Persist ``vectors`` with a partition count sized to their row count.
+def fit_layout(vectors: DataFrame, keys: Sequence[str], rows_per_partition: int = 250_000) -> DataFrame:
+    """Persist ``vectors`` in an order and a partitioning that depend on their ``keys`` alone.
 
-    Each k-means iteration is a Spark job that visits every partition, so on
-    a small table the iterations cost task overhead, not arithmetic. The
-    cached copy gets ``ceil(rows / rows_per_partition)`` partitions (by a
-    narrow coalesce, never more than it had): a large table keeps all of its
-    parallelism, a small one stops paying for near-empty tasks. The caller
+    MLlib draws its first centres by partition and row position, so without a
+    fixed layout the labels would change with the session's shuffle settings.
+    Each iteration is a job that visits every partition; about
+    ``rows_per_partition`` rows in each keep that overhead small. The caller
     unpersists the result.
     """
     vec = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = vec.count()
-    want = max(1, -(-rows // rows_per_partition))
-    if want >= vec.rdd.getNumPartitions():
-        return vec
-    packed = vec.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    packed.count()
+    want = max(1, -(-vec.count() // rows_per_partition))
+    placed = vec.repartition(want, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
     vec.unpersist()
-    return packed
+    return placed
 
 
 def assign(pm: PatternModel, vectors: DataFrame, keep: Sequence[str], out: str = "cluster") -> DataFrame:
@@ -157,7 +153,7 @@ def kmeans_labels(
     labels are then written once to the shared folder, so the analyses that
     read them neither refit nor hold the vectors in memory.
     """
-    vec = fit_layout(assemble(standardized, cols).select(*keep, "features"))
+    vec = fit_layout(assemble(standardized, cols).select(*keep, "features"), keep)
     try:
         pm = fit_kmeans(vec, k, n_init=n_init, seed=seed)
         labels = stage(assign(pm, vec, keep, out), "kmeans-labels")
@@ -187,40 +183,42 @@ def sample_rows(
 ) -> DataFrame:
     """Exactly ``n`` rows without replacement, reproducible from ``seed`` (all rows if fewer).
 
-    Rows are ranked by the md5 of ``'<seed>:<entity>:<yyyy-MM-dd>'``; the
-    plan is a distributed top-n (each partition keeps n candidates).
+    Rows are ranked by the md5 of ``'<seed>:<entity>:<yyyy-MM-dd>'``. The rows
+    are first counted per leading four hex digits (at most 65,536 counts), so
+    that only about ``n`` of them reach the final ranking. ``keys`` is read twice.
     """
     h = md5_key(seed, F.col(entity), F.date_format(F.col(week), "yyyy-MM-dd"))
-    return keys.withColumn("_h", h).orderBy("_h", entity, week).limit(n).drop("_h")
-
-
-def _silhouette_batches(sample: np.ndarray, labels: np.ndarray, cols: list[str], label: str):
-    uniq, inverse = np.unique(labels, return_inverse=True)
-    onehot = np.zeros((len(labels), len(uniq)))
-    onehot[np.arange(len(labels)), inverse] = 1.0
-    counts = onehot.sum(0)
+    hashed = keys.withColumn("_h", h)
+    prefix = F.substring("_h", 1, 4)
+    counts = hashed.groupBy(prefix.alias("p")).agg(F.count(F.lit(1)).alias("n")).where("p is not null").orderBy("p")
+    seen, last = 0, "ffff"
+    for row in counts.collect():
+        seen += row["n"]
+        if seen >= n:
+            last = row["p"]
+            break
+    kept = hashed.where(F.col("_h").isNull() | (prefix <= last))
+    return kept.orderBy(F.col("_h").asc_nulls_last(), entity, week).limit(n).drop("_h")
+
+
+def _label_distances(sample: np.ndarray, own: np.ndarray, cols: list[str], label: str, block: int = 500):
+    """Per partition: summed distances from every sampled row to the rows of each label."""
     sq = (sample * sample).sum(1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        counts: dict[int, int] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[cols].to_numpy(dtype="float64")
-            own = np.searchsorted(uniq, pdf[label].to_numpy())
-            # Euclidean distances of the batch to every sampled point, summed per label.
-            d = np.sqrt(np.maximum((x * x).sum(1)[:, None] + sq[None, :] - 2.0 * x @ sample.T, 0.0))
-            sums = d @ onehot
-            rows = np.arange(len(pdf))
-            n_own = counts[own]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                a = sums[rows, own] / (n_own - 1.0)
-                means = sums / counts[None, :]
-                means[rows, own] = np.inf
-                b = means.min(1) if len(uniq) > 1 else np.full(len(pdf), np.inf)
-                m = np.maximum(a, b)
-                s = np.where(m > 0, (b - a) / m, 0.0)
-            s = np.where((n_own <= 1) | (len(uniq) < 2), 0.0, s)
-            yield pd.DataFrame({"s": s})
+            for value, rows in pdf.groupby(label):
+                x = rows[cols].to_numpy(dtype="float64")
+                total = sums.setdefault(value, np.zeros(len(sample)))
+                counts[value] = counts.get(value, 0) + len(x)
+                for i in range(0, len(x), block):
+                    part = x[i : i + block]
+                    d = (part * part).sum(1)[:, None] + sq[None, :] - 2.0 * part @ sample.T
+                    total += np.sqrt(np.maximum(d, 0.0)).sum(0)
+        for value, total in sums.items():
+            yield pd.DataFrame({"point": np.arange(len(sample)), "own": own == value, "label": value, "d": total, "n": counts[value]})
 
     return run
 
@@ -232,35 +230,34 @@ def silhouette(
     sample_size: int = 10_000,
     seed: int = 42,
     entity: str = "Student_ID",
-    rows_per_task: int = 2_000,
 ) -> DataFrame:
-    """Mean Euclidean silhouette over a seeded sample of at most ``sample_size`` rows.
+    """Mean Euclidean silhouette of a seeded sample of at most ``sample_size`` rows against all rows.
 
     a = mean distance to the other rows of the same label, b = smallest mean
     distance to another label's rows, s = (b - a) / max(a, b), 0 for a
-    singleton. The sample (bounded by ``sample_size`` rows of ``len(cols)``
-    doubles) is broadcast; the per-point work runs in ``mapInPandas``.
+    singleton. Only the rows that are scored are sampled: a and b run over the
+    whole table, in one pass with the sample (``sample_size`` rows of
+    ``len(cols)`` doubles) broadcast. ``label`` is an integer column.
     """
     cols = list(cols)
-    sampled = sample_rows(df, sample_size, seed, entity).select(entity, WEEK, label, *cols)
-    local = sampled.toPandas()
+    rows = df.select(F.col(label).cast("bigint").alias(label), *cols)
+    local = sample_rows(df, sample_size, seed, entity).select(label, *cols).toPandas()
     spark = df.sparkSession
     if local.empty:
         return spark.createDataFrame([(None,)], "score double")
-    mat = local[cols].to_numpy(dtype="float64")
-    labs = local[label].to_numpy()
-    bc = spark.sparkContext.broadcast((mat, labs))
-    fn_holder = {}
-
-    def per_partition(batches):
-        m, lb = bc.value
-        if "fn" not in fn_holder:
-            fn_holder["fn"] = _silhouette_batches(m, lb, cols, label)
-        yield from fn_holder["fn"](batches)
-
-    partitions = max(1, -(-len(local) // rows_per_task))
-    scores = sampled.repartition(partitions).mapInPandas(per_partition, "s double")
-    return scores.agg(F.avg("s").alias("score"))
+    bc = spark.sparkContext.broadcast((local[cols].to_numpy(dtype="float64"), local[label].to_numpy()))
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _label_distances(*bc.value, cols, label)(batches)
+
+    sums = rows.mapInPandas(per_partition, "point int, own boolean, label bigint, d double, n bigint")
+    per = sums.groupBy("point", "own", "label").agg(F.sum("d").alias("d"), F.sum("n").alias("n"))
+    near = per.groupBy("point").agg(
+        F.max(F.when(F.col("own") & (F.col("n") > 1), F.col("d") / (F.col("n") - 1))).alias("a"),
+        F.min(F.when(~F.col("own"), F.col("d") / F.col("n"))).alias("b"),
+    )
+    s = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
+    return near.agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("score"))
 
 
 def project_2d(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -27,6 +27,8 @@ from cadence.operators.outcomes import dominant_label
 from cadence.sources.storage import stage
 
 WEEK = "week_start"
+# Trees grow with the rows they are fitted on, and the driver holds them all.
+MAX_FIT_ROWS = 200_000
 VOLUME_FEATURES = ("n_logins", "total_actions", "n_sessions", "active_days", "total_seconds", "avg_session_len")
 
 
@@ -156,6 +158,13 @@ def balanced_weights(train: DataFrame, label: str = "passed") -> DataFrame:
     return train.join(F.broadcast(w), label)
 
 
+def fit_sample(train: DataFrame, max_rows: int = MAX_FIT_ROWS, seed: int = 42, entity: str = "Student_ID") -> DataFrame:
+    """About ``max_rows`` of the training rows, drawn by a seeded hash of the entity; all if there are no more."""
+    share = min(1.0, max_rows / max(1, train.count()))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(entity)), F.lit(1_000_000))
+    return train.where(drawn < math.ceil(share * 1_000_000))
+
+
 def fit_forest(
     train: DataFrame,
     cols: Sequence[str],
@@ -262,15 +271,18 @@ def fit_and_score(
     trees: int = 300,
     seed: int = 42,
     entity: str = "Student_ID",
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> tuple[DataFrame, RandomForestClassificationModel]:
     """Train on the split's training rows (class-balanced weights) and score its test rows.
 
-    The scores are written once to the shared folder, so the metrics read
+    The forest is fitted on a seeded sample of about ``max_fit_rows`` training
+    rows (all, if there are no more), which bounds the size of its trees; every
+    test row is scored. The scores are written once to the shared folder, so the metrics read
     them without refitting or rescoring.
     """
     data = table.join(split.select(entity, "is_test"), entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = balanced_weights(data.where(~F.col("is_test")), label)
+        train = balanced_weights(fit_sample(data.where(~F.col("is_test")), max_fit_rows, seed, entity), label)
         model = fit_forest(train, cols, label, "weight", trees, seed)
         scored = stage(score(model, data.where(F.col("is_test")), cols, (entity, label)), "forest-scores")
     finally:

@@ -32,11 +32,21 @@ def _fit(spark, data_dir, cols, trees, seed):
     table = stage(profile_table(spark, data_dir), "profiles")
     split = pr.stratified_split(table, "passed", 0.25, seed)
     data = stage(table.join(split.select("Student_ID", "is_test"), "Student_ID"), "profiles-split")
-    train = pr.balanced_weights(data.where(~F.col("is_test")), "passed")
+    train = pr.balanced_weights(pr.fit_sample(data.where(~F.col("is_test")), seed=seed), "passed")
     model = pr.fit_forest(train, list(cols), "passed", "weight", trees, seed)
     return model, data.where(F.col("is_test")), data
 
 
+def whole_year_prediction(
+    spark: SparkSession, data_dir: str, trees: int = 400, seed: int = 42, cols=PROFILE_FEATURES_WITH_WEEKS
+) -> DataFrame:
+    """How well whole-year behaviour predicts passing: the held-out AUC of the model behind the importances."""
+    model, test, data = _fit(spark, data_dir, cols, trees, seed)
+    scored = pr.score(model, test, cols, ("Student_ID", "passed"))
+    size = data.agg(F.count(F.lit(1)).alias("n_students"), (100 * F.avg("passed")).alias("pass_pct"))
+    return size.join(F.broadcast(pr.roc_auc(scored, digits=None)), how="cross")
+
+
 def gini_importance(
     spark: SparkSession, data_dir: str, trees: int = 400, seed: int = 42, cols=PROFILE_FEATURES
 ) -> DataFrame:

@@ -7,7 +7,6 @@ clusters of that shape, numbered by falling size.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,60 +17,61 @@ from cadence.config import shape_columns
 from cadence.operators import clustering as cl
 from cadence.operators import features as feat
 from cadence.plans.weekly import weekly_table
-from cadence.sources import read_event_log, write_table
+from cadence.sources import read_event_log, scratch_path, stage, write_table
 
 KEYS = ("Student_ID", "week_start")
 
 
-def standardized_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_weeks(spark: SparkSession, data_dir: str, weekly: DataFrame | None = None) -> DataFrame:
     """Joint-sum proportions of every student-week, z-scored (population deviation)."""
-    return feat.standardized_features(weekly_table(spark, data_dir))
+    return feat.standardized_features(weekly_table(spark, data_dir, weekly=weekly))
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10, seed: int = 42) -> DataFrame:
+def kmeans_clusters(
+    spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10, seed: int = 42, weekly: DataFrame | None = None
+) -> DataFrame:
     """k-means pattern of every student-week (best of ``n_init`` fits, renumbered by size)."""
-    labels, _ = cl.kmeans_labels(standardized_weeks(spark, data_dir), shape_columns(), k, n_init, seed, KEYS)
+    std = standardized_weeks(spark, data_dir, weekly)
+    labels, _ = cl.kmeans_labels(std, shape_columns(), k, n_init, seed, KEYS)
     return labels
 
 
-def cluster_student_weeks(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10, seed: int = 42) -> DataFrame:
-    """Every student-week with its behaviour pattern id (0 is the largest pattern)."""
-    return kmeans_clusters(spark, data_dir, k, n_init, seed)
-
-
-def write_cluster_student_weeks(
-    spark: SparkSession, data_dir: str, out_dir: str, k: int = 4, n_init: int = 10, seed: int = 42
-) -> dict[str, str]:
-    """Fit the patterns and publish the label table, the fitted model and the scaler.
+def cluster_student_weeks(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 4,
+    n_init: int = 10,
+    seed: int = 42,
+    weekly: DataFrame | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every student-week with its behaviour pattern id (0 is the largest pattern).
 
-    Writes ``<out_dir>/student_week_clusters`` (partitioned by week),
-    ``<out_dir>/kmeans_model`` (MLlib format), ``<out_dir>/scaler`` (the
-    population mean and deviation of each shape column, one row) and
-    ``<out_dir>/relabel.json`` (model id to published id).
+    Publishes the labels with what is needed to label new weeks, in ``out_dir``
+    (default: a fresh shared folder): ``student_week_clusters``,
+    ``kmeans_model`` (MLlib format), ``scaler`` (mean and deviation of each shape
+    column, one row) and ``relabel`` (model id and published id).
     """
+    out = out_dir or scratch_path(spark, "student-week-clusters")
     cols = shape_columns()
-    shares = feat.normalized_shape(weekly_table(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = feat.scaling_stats(shares, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    scaled = feat.apply_scaling(shares, stats, cols, keep=KEYS)
-    labels, pm = cl.kmeans_labels(scaled, cols, k, n_init, seed, KEYS)
-    paths = {
-        "labels": write_table(labels, f"{out_dir}/student_week_clusters", partition_by=("week_start",)),
-        "scaler": write_table(stats.coalesce(1), f"{out_dir}/scaler"),
-        "model": f"{out_dir}/kmeans_model",
-        "relabel": f"{out_dir}/relabel.json",
-    }
-    pm.model.write().overwrite().save(paths["model"])
-    spark.createDataFrame([(json.dumps({str(a): b for a, b in pm.relabel.items()}),)], "relabel string").coalesce(
-        1
-    ).write.mode("overwrite").text(paths["relabel"])
-    stats.unpersist()
-    shares.unpersist()
-    return paths
-
-
-def week_patterns(spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10, seed: int = 42) -> DataFrame:
+    shares = feat.normalized_shape(weekly_table(spark, data_dir, weekly=weekly)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(feat.scaling_stats(shares, cols).coalesce(1), f"{out}/scaler")
+        scaled = feat.apply_scaling(shares, spark.read.parquet(f"{out}/scaler"), cols, keep=KEYS)
+        labels, pm = cl.kmeans_labels(scaled, cols, k, n_init, seed, KEYS)
+    finally:
+        shares.unpersist()
+    pm.model.save(f"{out}/kmeans_model")
+    relabel = spark.createDataFrame(sorted(pm.relabel.items()), "model_id int, cluster int")
+    write_table(relabel.coalesce(1), f"{out}/relabel")
+    return spark.read.parquet(write_table(labels, f"{out}/student_week_clusters"))
+
+
+def week_patterns(
+    spark: SparkSession, data_dir: str, k: int = 4, n_init: int = 10, seed: int = 42, weekly: DataFrame | None = None
+) -> DataFrame:
     """The pattern of each student-week as ``(Student_ID, week_start, label)``: the input of the analyses."""
-    return kmeans_clusters(spark, data_dir, k, n_init, seed).withColumnRenamed("cluster", "label")
+    return kmeans_clusters(spark, data_dir, k, n_init, seed, weekly).withColumnRenamed("cluster", "label")
 
 
 def select_k(
@@ -92,7 +92,7 @@ def select_k(
     """
     cols = shape_columns()
     std = standardized_weeks(spark, data_dir)
-    vec = cl.fit_layout(cl.assemble(std, cols).select(*KEYS, *cols, "features"))
+    vec = cl.fit_layout(cl.assemble(std, cols).select(*KEYS, *cols, "features"), KEYS)
 
     def one_k(k: int) -> tuple[int, float, float | None]:
         pm = cl.fit_kmeans(vec, k, n_init=n_init, seed=seed)
@@ -121,7 +121,7 @@ def project_2d(spark: SparkSession, data_dir: str, labels: DataFrame | None = No
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
     """Exactly ``n`` student-weeks drawn without replacement, reproducible from ``seed``."""
     keys = feat.active_weeks(read_event_log(spark, data_dir, ["Student_ID", "Timestamp"]), 1).select(*KEYS)
-    return cl.sample_rows(keys, n, seed)
+    return cl.sample_rows(stage(keys, "student-weeks"), n, seed)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
@@ -149,7 +149,7 @@ def silhouette_score(
     """Mean Euclidean silhouette of the patterns on a seeded sample of student-weeks."""
     lab = labels if labels is not None else week_patterns(spark, data_dir)
     std = standardized_weeks(spark, data_dir).join(lab.select(*KEYS, "label"), list(KEYS))
-    return cl.silhouette(std, shape_columns(), "label", sample_size, seed)
+    return cl.silhouette(stage(std, "labelled-weeks"), shape_columns(), "label", sample_size, seed)
 
 
 def cluster_names(

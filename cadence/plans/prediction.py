@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +16,14 @@ from cadence.operators import prediction as pr
 from cadence.plans.outcomes import pass_label
 from cadence.plans.patterns import KEYS, week_patterns
 from cadence.plans.weekly import weekly_table
-from cadence.sources import read_event_log, stage, write_table
+from cadence.sources import read_event_log, scratch_path, stage, write_table
 
 EVENT_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type", "Duration_Seconds"]
-LABEL_VALUES = (0, 1, 2, 3, 4)
+
+
+def _values(dominant: DataFrame) -> list[int]:
+    """The patterns that occur: one per label, so few."""
+    return sorted(r[0] for r in dominant.select("dominant_label").distinct().collect() if r[0] is not None)
 
 
 def early_volume(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> DataFrame:
@@ -37,11 +44,12 @@ def early_dominant_cluster(spark: SparkSession, data_dir: str, labels: DataFrame
 
 
 def one_hot_dominant(
-    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, n_weeks: int = 4, values=LABEL_VALUES
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, n_weeks: int = 4, values: Sequence[int] | None = None
 ) -> DataFrame:
-    """Early volume plus one indicator column per dominant early pattern."""
-    j = early_volume(spark, data_dir, n_weeks).join(early_dominant_cluster(spark, data_dir, labels, n_weeks), "Student_ID")
-    return pr.one_hot(j, "dominant_label", values)
+    """Early volume plus one indicator column per dominant early pattern (``values``: those that occur)."""
+    dominant = early_dominant_cluster(spark, data_dir, labels, n_weeks)
+    j = early_volume(spark, data_dir, n_weeks).join(dominant, "Student_ID")
+    return pr.one_hot(j, "dominant_label", _values(dominant) if values is None else values)
 
 
 def training_table(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> DataFrame:
@@ -86,12 +94,15 @@ def early_prediction(
     weeks=(4, 8),
     trees: int = 300,
     seed: int = 42,
-    label_values=LABEL_VALUES,
+    label_values: Sequence[int] | None = None,
     cluster_model_name: str = "volume+cluster",
+    out_path: str | None = None,
 ) -> DataFrame:
     """Held-out accuracy, F1 and AUC per early window, with and without the dominant pattern.
 
     Both models of a window share one stratified split of the same students.
+    The second one has an indicator per pattern (``label_values``: those that
+    occur). The results are written to ``out_path`` (default: a fresh shared folder).
     """
     lab = labels if labels is not None else week_patterns(spark, data_dir)
     events = read_event_log(spark, data_dir, EVENT_COLUMNS)
@@ -99,11 +110,13 @@ def early_prediction(
     parts = []
     for n in weeks:
         vol = pr.early_volume(events, n)
-        dom = pr.one_hot(pr.early_dominant_label(lab, n), "dominant_label", label_values)
+        dominant = pr.early_dominant_label(lab, n)
+        values = _values(dominant) if label_values is None else label_values
+        dom = pr.one_hot(dominant, "dominant_label", values)
         table = pr.training_table(vol.join(dom, "Student_ID"), passed).persist(StorageLevel.MEMORY_AND_DISK)
         models = {
             "volume": list(pr.VOLUME_FEATURES),
-            cluster_model_name: list(pr.VOLUME_FEATURES) + [f"ind_{v}" for v in label_values],
+            cluster_model_name: list(pr.VOLUME_FEATURES) + [f"ind_{v}" for v in values],
         }
         try:
             split = pr.stratified_split(table, "passed", 0.25, seed)
@@ -118,12 +131,7 @@ def early_prediction(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
-
-
-def write_early_prediction(spark: SparkSession, data_dir: str, out_path: str, **kw) -> str:
-    """Run :func:`early_prediction` and write the results table."""
-    return write_table(early_prediction(spark, data_dir, **kw).coalesce(1), out_path, fmt="csv")
+    return spark.read.parquet(write_table(out.coalesce(1), out_path or scratch_path(spark, "early-prediction")))
 
 
 def early_window_patterns(
@@ -145,8 +153,13 @@ def early_window_patterns(
 def cluster_on_early_window(
     spark: SparkSession, data_dir: str, weeks=(4, 8), trees: int = 300, seed: int = 42, k: int = 4
 ) -> DataFrame:
-    """Early prediction where the pattern labels are fitted on early-window weeks only."""
-    labels = early_window_patterns(spark, data_dir, max(weeks), k, seed=seed)
-    return early_prediction(
-        spark, data_dir, labels, weeks, trees, seed, tuple(range(k)), cluster_model_name="volume+early_cluster"
-    )
+    """Early prediction whose patterns are fitted, for each window, on the weeks of that window only."""
+    parts = []
+    for n in weeks:
+        labels = early_window_patterns(spark, data_dir, n, k, seed=seed)
+        parts.append(
+            early_prediction(
+                spark, data_dir, labels, (n,), trees, seed, tuple(range(k)), cluster_model_name="volume+early_cluster"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

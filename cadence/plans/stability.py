@@ -24,9 +24,15 @@ def adjacent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.adjacent_weeks(_keys(spark, data_dir))
 
 
-def common_students(spark: SparkSession, data_dir: str, week_a: str = "2025-10-06", week_b: str = "2025-10-13") -> DataFrame:
-    """Students active in both given weeks."""
-    return st.common_entities(_keys(spark, data_dir), week_a, week_b)
+def common_students(
+    spark: SparkSession,
+    data_dir: str,
+    week_a: str = "2025-10-06",
+    week_b: str = "2025-10-13",
+    weekly: DataFrame | None = None,
+) -> DataFrame:
+    """Students active in both given weeks; of a published ``weekly`` table only those two weeks are read."""
+    return st.common_entities(_keys(spark, data_dir) if weekly is None else weekly, week_a, week_b)
 
 
 def next_label(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:

@@ -8,31 +8,56 @@ it needs, so the Parquet scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadence.operators import features as feat
-from cadence.sources import read_event_log, read_table, write_table
+from cadence.sources import MissingColumnsError, read_event_log, read_table, scratch_path, write_table
 from cadence.streaming import weekly as streaming_weekly
 
 LOG_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type"]
 
 
-def weekly_table(spark: SparkSession, data_dir: str, min_actions: int = 1) -> DataFrame:
-    """The weekly feature table of the log in ``data_dir``."""
+def weekly_table(
+    spark: SparkSession, data_dir: str, min_actions: int = 1, weekly: DataFrame | None = None
+) -> DataFrame:
+    """The weekly feature table: ``weekly`` if one is given, else built from the log in ``data_dir``."""
+    if weekly is not None:
+        return weekly.where(F.col("total_actions") >= min_actions)
     return feat.weekly_features(read_event_log(spark, data_dir, LOG_COLUMNS), min_actions=min_actions)
 
 
-def build_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One behaviour vector per student and week (action counts, time bins, sessions, days, volume)."""
-    return weekly_table(spark, data_dir)
+def build_weekly_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One behaviour vector per student and week (action counts, time bins, sessions, days, volume).
 
-
-def write_weekly_features(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Build the weekly table and write it partitioned by ``week_start``.
-
-    Partitioning by week lets later jobs that read a window of weeks prune
-    whole folders.
+    Publishes the table at ``out_path`` (default: a fresh shared folder),
+    partitioned by ``week_start`` and sorted by student, and returns it as
+    :func:`read_weekly_features` does. Jobs that take ``weekly`` start from it
+    instead of the log.
     """
-    return write_table(weekly_table(spark, data_dir), out_path, partition_by=("week_start",))
+    table = weekly_table(spark, data_dir)
+    out = out_path or scratch_path(spark, "weekly-features")
+    # Tasks write few weeks each; the student's part keeps a busy week from landing in one task.
+    part = F.pmod(F.xxhash64("Student_ID"), F.lit(16))
+    placed = table.repartition("week_start", part).sortWithinPartitions("week_start", "Student_ID")
+    return read_weekly_features(spark, write_table(placed, out, partition_by=("week_start",)), table.schema)
+
+
+def read_weekly_features(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A published weekly table; fails when it has no feature columns. An empty one needs its ``schema``."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    table = reader.parquet(path)
+    if not any("__" in c for c in table.columns):
+        raise MissingColumnsError(f"{path} has no feature columns")
+    keys = ["Student_ID", "week_start"]
+    return table.select(*keys, *[c for c in table.columns if c not in keys])
+
+
+def published_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly table published to a fresh shared folder and read back from its files alone."""
+    path = scratch_path(spark, "weekly-features")
+    build_weekly_features(spark, data_dir, path)
+    return read_weekly_features(spark, path)
 
 
 def weekly_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

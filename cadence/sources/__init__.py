@@ -1,7 +1,7 @@
 """Typed table readers, ingestion with quarantine, and writers."""
 
 from cadence.sources.ingest import ingest_activity_logs, quarantined_activity_logs, read_outcome_tables
-from cadence.sources.storage import materialize, scratch_path, shared_dir, stage, write_table
+from cadence.sources.storage import scratch_path, shared_dir, stage, write_table
 from cadence.sources.tables import (
     REQUIRED,
     SCHEMAS,
@@ -20,7 +20,6 @@ __all__ = [
     "read_outcome_tables",
     "SCHEMAS",
     "MissingColumnsError",
-    "materialize",
     "read_event_log",
     "read_path",
     "read_table",

@@ -9,22 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.sources.storage import scratch_path, write_table
-from cadence.sources.tables import REQUIRED, SCHEMAS, require_columns, table_path
+from cadence.sources.tables import REQUIRED, SCHEMAS, load_columns, table_path
 
 QUARANTINE = "_quarantine"
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str, fmt: str) -> DataFrame:
-    path = table_path(data_dir, name, fmt)
-    if fmt == "csv":
-        df = spark.read.schema(SCHEMAS[name]).option("header", True).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    require_columns(df, REQUIRED.get(name, ()), name)
-    types = {f.name: f.dataType for f in SCHEMAS[name].fields}
-    return df.select(*[F.col(c).cast(t).alias(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])
+    schema = SCHEMAS[name]
+    df = load_columns(spark, table_path(data_dir, name, fmt), schema, REQUIRED.get(name, ()), fmt)
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def _published(spark: SparkSession, path: str, quarantined: bool) -> DataFrame:
+    schema = T.StructType([*SCHEMAS["activity_logs"], T.StructField(QUARANTINE, T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).where(F.col(QUARANTINE) == quarantined).drop(QUARANTINE)
 
 
 def ingest_activity_logs(
@@ -42,12 +43,12 @@ def ingest_activity_logs(
     df = _raw(spark, data_dir, "activity_logs", fmt)
     bad = F.col("Student_ID").isNull() | F.col("Timestamp").isNull()
     write_table(df.withColumn(QUARANTINE, bad), out, partition_by=(QUARANTINE,))
-    return spark.read.parquet(out).where(~F.col(QUARANTINE)).drop(QUARANTINE)
+    return _published(spark, out, quarantined=False)
 
 
 def quarantined_activity_logs(spark: SparkSession, published: str) -> DataFrame:
     """The rows set aside by :func:`ingest_activity_logs` at ``published``."""
-    return spark.read.parquet(published).where(F.col(QUARANTINE)).drop(QUARANTINE)
+    return _published(spark, published, quarantined=True)
 
 
 def read_outcome_tables(

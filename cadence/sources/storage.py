@@ -31,12 +31,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/cadence-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
-
-
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -56,9 +50,9 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> str:
-    """Write a result table; CSV gets a header so it opens in any spreadsheet."""
+    """Write a result table; CSV gets a header so it opens in any spreadsheet. A folder in use is never replaced."""
     w = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         w = w.option("header", True)

@@ -112,6 +112,22 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+def load_columns(
+    spark: SparkSession, path: str, schema: T.StructType, required: Iterable[str], fmt: str = "parquet"
+) -> DataFrame:
+    """The columns of ``schema`` that the file has, found by name and cast to their declared types.
+
+    Fails when one of ``required`` is missing. CSV columns are found by their
+    header; a CSV value that does not fit its type becomes null.
+    """
+    df = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    require_columns(df, required, path)
+    fields = [f for f in schema.fields if f.name in df.columns]
+    if fmt == "csv":
+        return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def read_path(
     spark: SparkSession,
     path: str,
@@ -119,20 +135,9 @@ def read_path(
     columns: Sequence[str] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Read one table with declared types; optionally only some columns.
-
-    Parquet keeps its own footer schema and is cast to the declared one, so
-    a file written with a wider integer or a zoned timestamp still yields the
-    declared types. CSV is read with the schema itself (no inference).
-    """
-    if fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    wanted = list(columns) if columns is not None else [f.name for f in schema.fields]
-    types = {f.name: f.dataType for f in schema.fields}
-    require_columns(df, wanted, path)
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in wanted])
+    """Read one table with declared types; optionally only some columns."""
+    wanted = list(columns) if columns is not None else schema.names
+    return load_columns(spark, path, schema, wanted, fmt).select(*wanted)
 
 
 def read_table(

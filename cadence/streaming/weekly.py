@@ -9,17 +9,17 @@ Design (Structured Streaming, ``foreachBatch``):
   (entity, week, session): counts and a bit mask of weekdays. Keeping the
   session as a key (rather than a set of sessions per week) means no group
   is ever gathered into one value, however many sessions an account has.
-  The partials are written under ``partials/week_start=W/batch_id=B`` with
-  dynamic partition overwrite, so replaying a batch after a failure
-  rewrites the same partitions instead of adding them twice.
-* The weeks touched by the batch (late events included, however old) are
-  then recomputed from all their partials and written over their own
-  partitions of ``features/`` (again dynamic overwrite): an upsert of the
-  changed entity-weeks, with every other week left untouched.
+  Every attempt at a batch writes a new folder and then notes it in
+  ``commits/``; readers take one noted attempt of each batch, so a batch that
+  is replayed after a failure counts once. Nothing is ever rewritten, so the
+  cost of a batch depends on its own events, not on the weeks they fall in.
+* Readers merge the partials into the weekly table, late events included.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,26 +68,10 @@ def merge_partials(partials: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> Data
 
 def _apply_batch(spark: SparkSession, out_dir: str, roles: LogRoles):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parts = batch_partials(batch, roles).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        weeks = [r[WEEK] for r in parts.select(WEEK).distinct().collect()]
-        if not weeks:
-            parts.unpersist()
-            return
-        (
-            parts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(WEEK, "batch_id")
-            .parquet(f"{out_dir}/partials")
-        )
-        parts.unpersist()
-        touched = spark.read.parquet(f"{out_dir}/partials").where(F.col(WEEK).isin(weeks))
-        (
-            merge_partials(touched.drop("batch_id"), roles)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(WEEK)
-            .parquet(f"{out_dir}/features")
-        )
+        attempt = f"try-{uuid.uuid4().hex}"
+        batch_partials(batch, roles).write.parquet(f"{out_dir}/partials/batch_id={batch_id}/attempt={attempt}")
+        noted = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        noted.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
 
     return apply
 
@@ -97,7 +81,7 @@ def start_weekly_features_stream(
     source: str,
     out_dir: str,
     roles: LogRoles = DEFAULT_ROLES,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ):
     """Start the stream from the log files at ``source``; state and output live in ``out_dir``."""
@@ -116,7 +100,9 @@ def start_weekly_features_stream(
 
 def read_weekly_features(spark: SparkSession, out_dir: str, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """The maintained weekly feature table, in the column order of the batch build."""
-    df = spark.read.parquet(f"{out_dir}/features")
+    noted = spark.read.parquet(f"{out_dir}/commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    partials = spark.read.parquet(f"{out_dir}/partials").join(noted, ["batch_id", "attempt"])
+    df = merge_partials(partials, roles)
     cols = [roles.entity, WEEK, *action_columns(roles.actions), *[TIME_PREFIX + b for b in TIME_BIN_NAMES],
             "n_sessions", "active_days", "total_actions"]
     return df.select(*cols)
