@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cadence.config import VOLUME_COLUMNS, shape_columns
 from cadence.functions import cluster_name, round_half_even
@@ -162,6 +163,99 @@ def kmeans_labels(
     return labels, pm
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each row's nearest centre and its squared distance."""
+    d = (x * x).sum(1)[:, None] + (centres * centres).sum(1)[None, :] - 2.0 * x @ centres.T
+    label = d.argmin(1)
+    return label, np.maximum(d[np.arange(len(x)), label], 0.0)
+
+
+def _spread_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ start: each next centre is drawn in proportion to its squared distance from the others."""
+    centres = sample[[rng.integers(len(sample))]]
+    while len(centres) < k:
+        gap = _nearest(sample, centres)[1]
+        share = gap / gap.sum() if gap.sum() > 0 else None
+        centres = np.vstack([centres, sample[rng.choice(len(sample), p=share)]])
+    return centres
+
+
+def _cluster_sums(rows: DataFrame, cols: list[str], fits: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Per fit, one line per cluster: size, summed squared distance, summed coordinates. One pass for all fits."""
+    bc = rows.sparkSession.sparkContext.broadcast(fits)
+    names = ["n", "cost", *[f"s{i}" for i in range(len(cols))]]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {fit: np.zeros((len(centres), len(names))) for fit, centres in bc.value.items()}
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64")
+            for fit, centres in bc.value.items():
+                label, cost = _nearest(x, centres)
+                member = np.eye(len(centres))[label]
+                sums[fit] += member.T @ np.column_stack([np.ones(len(x)), cost, x])
+        for fit, total in sums.items():
+            yield pd.DataFrame(total, columns=names).assign(fit=fit, cluster=np.arange(len(total)))
+
+    schema = ", ".join([f"{c} double" for c in names] + ["fit int", "cluster int"])
+    per = rows.select(*cols).mapInPandas(run, schema).groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in names])
+    found = {fit: np.zeros((len(centres), len(names))) for fit, centres in fits.items()}
+    for r in per.collect():
+        found[r["fit"]][r["cluster"]] = r[2:]
+    bc.unpersist()
+    return found
+
+
+def sweep_kmeans(
+    rows: DataFrame,
+    cols: Sequence[str],
+    ks: Sequence[int],
+    n_init: int = 10,
+    seed: int = 42,
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    start_rows: int = 10_000,
+) -> dict[int, tuple[float, np.ndarray]]:
+    """(within-cluster sum of squares, centres) of the best of ``n_init`` fits for every k.
+
+    All fits move together: an iteration is one pass over ``rows`` (persisted
+    by the caller) that updates the centres of every fit still moving. Starts
+    are drawn from a seeded sample of ``start_rows`` rows; the fits use all
+    rows. A fit stops by the same relative tolerance as ``fit_kmeans``.
+    """
+    cols = list(cols)
+    sample = sample_rows(rows, start_rows, seed).select(*cols).toPandas().to_numpy(dtype="float64")
+    plan = [(k, i) for k in ks for i in range(n_init)]
+    centres = {f: _spread_centres(sample, k, np.random.default_rng(seed + i)) for f, (k, i) in enumerate(plan)}
+    spread = rows.agg(*[F.var_pop(c) for c in cols]).first()
+    bound = tol * float(np.mean([v or 0.0 for v in spread]))
+    moving = set(centres)
+    for _ in range(max_iter):
+        for fit, sums in _cluster_sums(rows, cols, {f: centres[f] for f in sorted(moving)}).items():
+            size = sums[:, :1]
+            moved = np.where(size > 0, sums[:, 2:] / np.maximum(size, 1.0), centres[fit])
+            if ((moved - centres[fit]) ** 2).sum() <= bound:
+                moving.discard(fit)
+            centres[fit] = moved
+        if not moving:
+            break
+    costs = {fit: float(sums[:, 1].sum()) for fit, sums in _cluster_sums(rows, cols, centres).items()}
+    best = {k: min((f for f, (j, _) in enumerate(plan) if j == k), key=lambda f: (costs[f], f)) for k in ks}
+    return {k: (costs[f], centres[f]) for k, f in best.items()}
+
+
+def nearest_centres(rows: DataFrame, cols: Sequence[str], centres: Mapping[str, np.ndarray]) -> DataFrame:
+    """``rows`` with one column per entry of ``centres``: the number of the nearest centre."""
+    cols, held = list(cols), dict(centres)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64")
+            yield pdf.assign(**{name: _nearest(x, c)[0] for name, c in held.items()})
+
+    schema = StructType([*rows.schema, *[StructField(name, IntegerType()) for name in held]])
+    return rows.mapInPandas(run, schema)
+
+
 def inertia(df: DataFrame, cols: Sequence[str], label: str = "label") -> DataFrame:
     """Sum of squared Euclidean distances of rows to their label's mean vector.
 

@@ -82,31 +82,24 @@ def select_k(
     n_init: int = 10,
     seed: int = 42,
     sample_size: int = 10_000,
-    k_parallel: int = 3,
+    weekly: DataFrame | None = None,
 ) -> DataFrame:
-    """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie).
-
-    Up to ``k_parallel`` values of k are fitted at once (each with its own
-    concurrent restarts), so one k's slowest restart does not hold the
-    cluster idle before the next k starts. Results do not depend on it.
-    """
-    cols = shape_columns()
-    std = standardized_weeks(spark, data_dir)
-    vec = cl.fit_layout(cl.assemble(std, cols).select(*KEYS, *cols, "features"), KEYS)
-
-    def one_k(k: int) -> tuple[int, float, float | None]:
-        pm = cl.fit_kmeans(vec, k, n_init=n_init, seed=seed)
-        labelled = cl.assign(pm, vec, (*KEYS, *cols), out="label")
-        sil = cl.silhouette(labelled, cols, "label", sample_size, seed).first()["score"]
-        return k, float(pm.cost), None if sil is None else float(sil)
-
+    """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie)."""
+    cols, ks = shape_columns(), range(k_min, k_max + 1)
+    std = cl.fit_layout(standardized_weeks(spark, data_dir, weekly).select(*KEYS, *cols), KEYS)
     try:
-        with ThreadPoolExecutor(max_workers=max(1, k_parallel)) as pool:
-            rows = list(pool.map(one_k, range(k_min, k_max + 1)))
+        fits = cl.sweep_kmeans(std, cols, ks, n_init, seed)
+        labelled = stage(cl.nearest_centres(std, cols, {f"label_{k}": fits[k][1] for k in ks}), "labels-per-k")
     finally:
-        vec.unpersist()
-    best = max(rows, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))
-    data = [(k, inertia, sil, k == best[0]) for k, inertia, sil in rows]
+        std.unpersist()
+
+    def score(k: int) -> float | None:
+        return cl.silhouette(labelled, cols, f"label_{k}", sample_size, seed).first()["score"]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scores = dict(zip(ks, pool.map(score, ks)))
+    best = max(ks, key=lambda k: (scores[k] if scores[k] is not None else float("-inf"), -k))
+    data = [(k, fits[k][0], scores[k], k == best) for k in ks]
     return spark.createDataFrame(data, "k int, inertia double, silhouette double, chosen boolean")
 
 

@@ -99,3 +99,13 @@ def test_the_fit_sample_is_bounded(spark):
     rows = _points(spark, 5000)
     assert pr.fit_sample(rows, 10_000).count() == 5000
     assert 400 < pr.fit_sample(rows, 500).count() < 600
+
+
+def test_the_sweep_fits_as_well_as_separate_fits(spark):
+    cols = ["x0", "x1", "x2"]
+    points = _points(spark, 900).cache()
+    swept = cl.sweep_kmeans(points, cols, [2, 3, 5], n_init=5)
+    vectors = cl.fit_layout(cl.assemble(points, cols).select("Student_ID", "features"), ["Student_ID"])
+    for k, (cost, centres) in swept.items():
+        assert len(centres) == k
+        assert cost <= 1.01 * cl.fit_kmeans(vectors, k, n_init=5).cost
