@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _U64 = 0xFFFFFFFFFFFFFFFF
 
@@ -118,7 +118,7 @@ def sketches(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches of a few MB each, with their texts as bytes and offsets."""
+    """Slices of the batches of about a MB each, with their texts as bytes and offsets."""
     for batch in batches:
         if not batch.num_rows:
             continue
