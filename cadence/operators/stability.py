@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import round_half_even
 from cadence.operators.agreement import adjusted_rand_index
-from cadence.operators.common import dense_grid
+from cadence.operators.common import dense_grid, with_totals
 
 WEEK = "week_start"
 
@@ -151,3 +151,29 @@ def stickiness(
         .otherwise(round_half_even(F.col("n_stay") * F.lit(100.0) / F.col("n_out"), digits))
         .alias("pct"),
     )
+
+
+def period_moves(before: DataFrame, after: DataFrame, entity: str = "Student_ID") -> DataFrame:
+    """(entity, from_label, to_label): dominant labels of the entities present in both periods."""
+    first = before.select(entity, F.col("dominant_label").alias("from_label"))
+    return first.join(after.select(entity, F.col("dominant_label").alias("to_label")), entity)
+
+
+def move_shares(moves: DataFrame, digits: int = 4) -> DataFrame:
+    """Observed moves with their count and their percentage of the label they start from."""
+    counts = moves.groupBy("from_label", "to_label").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("from_label"))
+    return counts.withColumn("pct", round_half_even(F.col("n") * F.lit(100.0) / total, digits))
+
+
+def period_stability(moves: DataFrame, digits: int = 6) -> DataFrame:
+    """Entities in both periods, ARI of their labels and percent that kept theirs; nulls for fewer than two."""
+    same = (F.col("from_label") == F.col("to_label")).cast("double")
+    kept = moves.agg(F.count(F.lit(1)).alias("n_common"), (F.avg(same) * F.lit(100.0)).alias("kept"))
+    both = with_totals(kept, adjusted_rand_index(moves, "from_label", "to_label").select("ari"))
+    enough = F.col("n_common") >= 2
+    return both.select(
+        "n_common",
+        F.when(enough, round_half_even(F.col("ari"), digits)).alias("ari"),
+        F.when(enough, round_half_even(F.col("kept"), digits)).alias("retention_pct"),
+    )

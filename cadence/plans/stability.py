@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import stability as st
 from cadence.operators.features import active_weeks
+from cadence.operators.outcomes import dominant_label
 from cadence.plans.patterns import week_patterns
 from cadence.sources import read_event_log, write_table
-from cadence.sources.storage import scratch_path
+from cadence.sources.storage import scratch_path, stage
 
 
 def _labels(spark, data_dir, labels):
@@ -69,3 +70,15 @@ def temporal_stability_report(
     write_table(st.stability_summary(st.weekly_stability(lab, digits=None)), f"{out_dir}/stability_summary", fmt="csv")
     write_table(st.transition_matrix(lab), f"{out_dir}/transition_matrix", fmt="csv")
     return st.weekly_stability(lab)
+
+
+def year_over_year_stability(
+    spark: SparkSession, last_year: DataFrame, this_year: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Whether returning students keep last year's dominant pattern; also writes the moves between patterns.
+
+    Both years' weekly labels must come from one numbering of the patterns.
+    """
+    moves = stage(st.period_moves(dominant_label(last_year), dominant_label(this_year)), "year-moves")
+    write_table(st.move_shares(moves), f"{out_dir or scratch_path(spark, 'year-over-year')}/moves", fmt="csv")
+    return st.period_stability(moves)

@@ -82,6 +82,7 @@ HOLIDAYS = T.StructType(
 
 SCHEMAS: dict[str, T.StructType] = {
     "activity_logs": ACTIVITY_LOGS,
+    "prior_activity_logs": ACTIVITY_LOGS,
     "demographics": DEMOGRAPHICS,
     "academic_outcomes": ACADEMIC_OUTCOMES,
     "interaction_metadata": INTERACTION_METADATA,

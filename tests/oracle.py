@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = (
     "activity_logs",
+    "prior_activity_logs",
     "demographics",
     "academic_outcomes",
     "interaction_metadata",

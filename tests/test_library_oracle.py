@@ -3,10 +3,11 @@
 import pytest
 
 from cadence import sources
-from cadence.plans import context, explain, outcomes, paths, patterns, prediction, prepare, reference_sql, stability, validation, weekly
+from cadence.plans import context, explain, outcomes, paths, patterns, prediction, prepare, reference_sql, signals, stability, validation, weekly
 from tests.oracle import assert_same, run_sql
 
 JOBS = {
+    "success_signals": signals.success_signals,
     "navigation_flow": paths.navigation_flow,
     "first_archetype": validation.first_archetype,
     "adjacent_weeks": stability.adjacent_weeks,
