@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import outcomes as oc
+from cadence.operators.regression import label_effects
 from cadence.plans.patterns import week_patterns
 from cadence.sources import read_table, write_table
 from cadence.sources.storage import scratch_path
@@ -63,6 +64,11 @@ def risk_stratified_outcomes(spark: SparkSession, data_dir: str, labels: DataFra
     return oc.risk_stratified(outcome_cohort(spark, data_dir, labels))
 
 
+def outcome_regression(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """How far each dominant pattern goes with higher or lower grades, given at-risk and special-education status."""
+    return label_effects(outcome_cohort(spark, data_dir, labels), "avg_final_grade")
+
+
 def rank_clusters(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
     """Dominant patterns by the mean final grade of their students, best first."""
     j = dominant_cluster(spark, data_dir, labels).join(student_outcomes(spark, data_dir), "Student_ID")
