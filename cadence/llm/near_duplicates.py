@@ -3,12 +3,15 @@
 1. Each document's shingle set is sketched with one hash function; documents
    with equal sets form one class and go on as one.
 2. Classes that agree on a band of the sketch meet in a bucket. A bucket of m
-   classes gives m - 1 candidate edges, all from one centre, never m squared.
-   The centre is the class with the most company over all its buckets: in a
-   family of edited copies that is the text most of them derive from.
+   classes first gives m - 1 candidate edges, all from one centre. The centre is
+   the class with the most company over all its buckets: in a family of edited
+   copies that is the text most of them derive from.
 3. Edges are confirmed on the full shingle sets and joined into components.
-4. Buckets whose classes are still in different components get another star,
-   from their smallest component, until a round confirms nothing new.
+4. A class that has been a centre leaves its bucket. Buckets whose other classes
+   are still in different components get more stars, from their smallest
+   components first and eight times as many each round, until none is left. So
+   any two classes of a bucket are compared or already in one component. Only
+   buckets full of texts that are alike but not similar enough need all pairs.
 
 Equal bands only ever propose an edge. With 32 bands of 5 rows, two sets of
 similarity 0.8 share no band about three times in a million.
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +34,7 @@ from cadence.sources.storage import stage
 
 BANDS, ROWS = 32, 5
 FILTER_BITS = 1 << 27  # 16 MB
+MORE_STARS = 8  # growth of the number of centres a bucket has in a round
 
 
 def _arrays(parts: list[np.ndarray]) -> pa.Array:
@@ -161,20 +166,25 @@ def near_duplicate_groups(
     crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     shared = stage(banded.join(crowds, "band"), "buckets")
     company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
-    members = stage(shared.drop("crowd").join(company, "node"), "members")
+    members = shared.drop("crowd").join(company, "node")
 
-    links, tried, roots = None, None, None
+    links, tried, roots, stars = None, None, None, 1
+    in_band = W.partitionBy("band")
     while True:
-        if roots is None:
-            placed = members.select("*", F.col("node").alias("root"), F.lit(0).alias("kin"))
-        else:
+        placed = members.withColumn("root", F.col("node"))
+        if roots is not None:
             placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            kin = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("kin"))
-            placed = placed.join(kin, ["band", "root"])
-        rank = F.struct(-F.col("kin"), F.col("company"), F.xxhash64("node", F.lit(0)), "node", "n", "root")
-        centres = placed.groupBy("band").agg(F.max(rank).alias("c"), F.min("root").alias("r1"), F.max("root").alias("r2"))
-        centres = centres.where("r1 != r2").select(
-            "band", F.col("c.node").alias("b"), F.col("c.n").alias("bn"), F.col("c.root").alias("broot")
+        placed = (
+            placed.withColumn("kin", F.count(F.lit(1)).over(W.partitionBy("band", "root")))
+            .withColumn("several", F.min("root").over(in_band) != F.max("root").over(in_band))
+            .where("several")
+        )
+        rank = [F.col("kin"), F.desc("company"), F.xxhash64("node", F.lit(0)), F.col("node")]
+        placed = stage(placed.withColumn("turn", F.row_number().over(in_band.orderBy(*rank))).drop("kin", "several"), "members")
+        if placed.isEmpty():
+            break
+        centres = placed.where(F.col("turn") <= stars).select(
+            "band", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("root").alias("broot")
         )
         edges = (
             placed.join(centres, "band")
@@ -186,12 +196,14 @@ def near_duplicate_groups(
         if tried is not None:
             edges = edges.join(tried, ["a", "b"], "left_anti")
         edges = stage(edges, "candidates")
-        found = stage(_confirmed(edges, own, words, percent), "links")
-        if found.isEmpty():
-            break
         tried = edges if tried is None else tried.union(edges)
-        links = found if links is None else links.union(found)
-        roots = stage(connected_components(links), "roots")
+        # A centre has now met every other component of its bucket and is done there.
+        members = placed.where(F.col("turn") > stars).drop("root", "turn")
+        stars *= MORE_STARS
+        found = stage(_confirmed(edges, own, words, percent), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = stage(connected_components(links), "roots")
 
     named = classes.select("s1", "s2", "node")
     if roots is not None:

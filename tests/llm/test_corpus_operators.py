@@ -134,6 +134,17 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert got[90].component_id == 90 and got[91].component_id == 91 and got[None].component_id is None
 
 
+def test_similar_pairs_are_found_among_pages_of_one_template(spark):
+    # Made-up pages: any two are 77% similar by their template, the two of a pair 80.2%.
+    texts = []
+    for n in range(300):
+        own = [f"pair{n // 2}x{k}" for k in range(4)] + [f"page{n}x{k}" for k in range(22)]
+        texts.append(" ".join([f"template{k}" for k in range(174)] + own))
+    groups = near_duplicates.near_duplicate_groups(docs(spark, texts, odd=False), words=1)
+    got = {r.doc_id: r.component_id for r in groups.collect()}
+    assert got == {n: n - n % 2 for n in range(300)}
+
+
 def test_shards_are_balanced_and_places_have_no_gaps(spark):
     rng = random.Random(5)
     table = docs(spark, [words(rng, rng.randrange(0, 90)) for _ in range(800)])
