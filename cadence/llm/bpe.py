@@ -1,7 +1,8 @@
 """BPE encoding by distinct stretches, with long stretches joined from halves.
 
-A text is cut at its spaces, where no merge can cross. Each distinct stretch
-between spaces is encoded once per task and looked up afterwards. A stretch
+A text is cut at its spaces, where no merge can cross; a text with spaces
+inside longer white space, where one can, is encoded whole. Each distinct
+stretch between spaces is encoded once per task and looked up afterwards. A stretch
 that is long and has no space to cut at is halved again and again; the halves
 are encoded together in one parallel batch and then concatenated pairwise: a
 window around the join is encoded anew and grows until its first token is the
@@ -31,6 +32,8 @@ CUT = "\x1f"
 # A full stop or comma after a letter and before a space is a token of its own.
 STOPS = re.compile(f"(?<=[a-z])([.,])(?={CUT}|$)")
 SPACE_MARK = "\u0120"  # how byte-level models write a space
+# A space between other white space: the only place where a token can hold a space past its start.
+INSIDE = re.compile(r" (?=\s)(?<=\s )")
 KNOWN_LIMIT = 300_000  # distinct stretches remembered at a time; a full table starts anew
 
 
@@ -189,6 +192,8 @@ class Encoder:
         first = [k for k in keys if k[:1] == " "]
         later = [k for k in keys if k[:1] != " "]
         rare = [k for k in later if len(k) >= self.leaf]
+        if self.leading_space:  # white space at the end could merge with the next stretch
+            rare += [k for k in later if len(k) < self.leaf and k[-1:].isspace()]
         if self.apart.search(" ".join(later)):
             rare += [k for k in later if len(k) < self.leaf and self.apart.search(k)]
         if rare:
@@ -211,8 +216,8 @@ class Encoder:
         bounds = [0]
         apart = {}
         for n, text in enumerate(texts):
-            if CUT in text or (self.leading_space and ("  " in text or text[-1:] == " ")):
-                apart[n] = text  # runs of spaces are tokens of their own
+            if CUT in text or (self.leading_space and ("  " in text or text[-1:] == " " or INSIDE.search(text))):
+                apart[n] = text  # runs of white space are cut by rules of their own
                 text = ""
             elif self.lowers:
                 lowered = text.encode().lower().decode()  # A to Z only

@@ -175,9 +175,10 @@ def specs():
 @pytest.mark.parametrize("name, leading_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_encoder_equals_the_library(specs, name, leading_space):
     rng = random.Random(6)
-    parts = ["a", "the", "ing", " ", "  ", "\n", "'s", "'", "1", "é", "́", "İ", "ß", "中文", "🙂", "<|endoftext|>", "<|", "!!", ".", ",", "A", "\x1f", "\x01", "　"]
+    parts = ["a", "the", "ing", " ", "  ", "\n", "'s", "'", "1", "é", "́", "İ", "ß", "中文", "🙂", "<|endoftext|>", "<|", "!!", ".", ",", "A", "\x1f", "\x01", "　", "\u00a0", " \u00a0"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(0, n))) for n in (5, 40, 400) for _ in range(150)]
     texts += ["".join(rng.choice("abcdeth'") for _ in range(2000)), "a" * 5000, "!" * 999, ""]
+    texts += ["a \u00a0 \u00a0 b", "a\u00a0 \u00a0b c", "\u00a0 \u00a0", "x \u00a0", "x \u00a0y", "a \n b\n c \n \n d"]
     encoder = bpe.Encoder(specs[name], leading_space)
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     got = encoder.encode(texts)
