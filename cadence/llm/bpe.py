@@ -34,6 +34,7 @@ STOPS = re.compile(f"(?<=[a-z])([.,])(?={CUT}|$)")
 SPACE_MARK = "\u0120"  # how byte-level models write a space
 # A space between other white space: the only place where a token can hold a space past its start.
 INSIDE = re.compile(r" (?=\s)(?<=\s )")
+MARKS = re.compile("[\u0300-\u036f]")  # holds all marks that can be composed with a letter from A to Z
 KNOWN_LIMIT = 300_000  # distinct stretches remembered at a time; a full table starts anew
 
 
@@ -219,7 +220,7 @@ class Encoder:
             if CUT in text or (self.leading_space and ("  " in text or text[-1:] == " " or INSIDE.search(text))):
                 apart[n] = text  # runs of white space are cut by rules of their own
                 text = ""
-            elif self.lowers:
+            elif self.lowers and (text.isascii() or not MARKS.search(text)):  # some marks fit small letters only
                 lowered = text.encode().lower().decode()  # A to Z only
                 text = text if self.apart.search(lowered) else lowered
             parts = STOPS.sub(CUT + r" \1", text.replace(" ", CUT)).split(CUT)

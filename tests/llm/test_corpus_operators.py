@@ -179,6 +179,7 @@ def test_encoder_equals_the_library(specs, name, leading_space):
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(0, n))) for n in (5, 40, 400) for _ in range(150)]
     texts += ["".join(rng.choice("abcdeth'") for _ in range(2000)), "a" * 5000, "!" * 999, ""]
     texts += ["a \u00a0 \u00a0 b", "a\u00a0 \u00a0b c", "\u00a0 \u00a0", "x \u00a0", "x \u00a0y", "a \n b\n c \n \n d"]
+    texts += ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "The H\u0331 and T\u0308a"]  # only the small letters have a composed form
     encoder = bpe.Encoder(specs[name], leading_space)
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     got = encoder.encode(texts)
