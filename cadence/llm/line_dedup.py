@@ -3,7 +3,8 @@
 Each run of three consecutive lines is hashed. A window whose hash occurs
 anywhere earlier in the corpus (smaller document id, or further up in the same
 document) is a repeat, and the lines that repeats cover are removed. Single
-common lines are left alone: only a passage of three lines counts as copied.
+common lines are left alone: only a passage of three lines counts as copied, or
+a whole text of one or two lines if it has over 50 words.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cadence.llm.common import hold, pack, same_row, unpack
 
+SHORT_WORDS = 50  # a text with fewer lines than a window must have more words than this to count as copied
+
 
 def _places(lines: Column) -> Column:
     """Positions of the lines that hold a word."""
@@ -20,14 +23,33 @@ def _places(lines: Column) -> Column:
 
 
 def _windows(text: Column, length: int) -> Column:
-    """(ordinal of the first line, hash, second hash) of each run of ``length`` lines with words."""
+    """(ordinal of the first line, hash, second hash, whether it may be cut) of each run of lines with words.
 
-    def runs(lines: Column, places: Column) -> Column:
-        def run(j: Column) -> Column:
-            parts = [F.get(lines, F.get(places, j + k)) for k in range(length)]
-            return F.struct(j.alias("at"), F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2"))
+    Runs have ``length`` lines. Shorter ones that can hold over ``SHORT_WORDS``
+    words are there to be looked up, and may be cut only if they are the whole text.
+    """
 
-        return F.when(F.size(places) >= length, F.transform(F.sequence(F.lit(0), F.size(places) - length), run))
+    def runs(lines: Column, places: Column) -> Column:
+        def line(j: Column) -> Column:
+            return F.get(lines, F.get(places, j))
+
+        def of(size: int) -> Column:
+            def run(j: Column) -> Column:
+                parts = [line(j + k) for k in range(size)]
+                cut = F.lit(True)
+                if size < length:
+                    cut = (F.size(places) == size) & (F.regexp_count(text, F.lit(r"[^ \t-\r]+")) > SHORT_WORDS)
+                hashes = F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(1), *parts).alias("h2")
+                return F.struct(j.alias("at"), *hashes, cut.alias("cut"))
+
+            starts = F.sequence(F.lit(0), F.size(places) - size)
+            if size < length:  # n words and the gaps between them take at least 2n - 1 bytes
+                starts = F.filter(
+                    starts, lambda j: sum((F.octet_length(line(j + k)) + 1 for k in range(size)), F.lit(0)) > 2 * SHORT_WORDS + 1
+                )
+            return F.when(F.size(places) >= size, F.transform(starts, run))
+
+        return F.flatten(F.array_compact(F.array(*[of(size) for size in range(1, length + 1)])))
 
     return hold(F.split(text, "\n", -1), lambda lines: hold(_places(lines), lambda places: runs(lines, places)))
 
@@ -37,6 +59,7 @@ def _without(text: Column, starts: Column, length: int) -> Column:
 
     def left(lines: Column, places: Column) -> Column:
         covered = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.sequence(s, s + (length - 1)))))
+        covered = F.filter(covered, lambda j: j < F.size(places))  # a short text is one window
         gone = F.flatten(
             F.transform(
                 covered,
@@ -57,8 +80,9 @@ def drop_repeated_lines(
     a window holding it has occurred before. Lines are compared exactly; blank
     lines do not count and do not break a run. Defined cases:
 
-    * null text stays null, and texts of fewer than ``window`` lines with
-      words stay as they are (0 lines removed);
+    * null text stays null;
+    * a text of fewer than ``window`` lines with words is one window of its own
+      length if it has over ``SHORT_WORDS`` words, and else stays as it is;
     * a document that only repeats others keeps its row with an empty text;
     * null ids come first in the order; rows equal in id and text are one
       document and keep the same lines;
@@ -75,7 +99,8 @@ def drop_repeated_lines(
     )
     # Starts of one document's repeats: at most as many as it has lines.
     cuts = (
-        windows.join(repeated, ["h1", "h2"])
+        windows.where("cut")
+        .join(repeated, ["h1", "h2"])
         .where(place > F.col("first"))
         .groupBy("id", "text_hash")
         .agg(F.collect_set("at").alias("starts"))

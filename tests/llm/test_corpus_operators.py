@@ -56,6 +56,14 @@ def test_line_dedup_removes_later_windows_only(spark):
     assert got[90].text is None and got[92].text == " \n\t " and got[0].row == "r"
 
 
+def test_line_dedup_takes_a_long_text_of_few_lines_as_one_window(spark):
+    one, two, few = (" ".join(f"{c}{n}" for n in range(size)) for c, size in (("a", 51), ("b", 30), ("c", 50)))
+    texts = [f"x\n{one}\n{two}\n{two}\n{few}", one, f"\n{two}\n\n{two}", few, f"{one}\nnew", f"{two}\n{one}", f"{two}\n{one}"]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert [got[n].n_lines_removed for n in range(len(texts))] == [0, 1, 3, 0, 0, 0, 2]
+    assert [got[n].text for n in (1, 2, 6)] == ["", "", ""] and got[90].text is None
+
+
 def test_quality_measures_match_brute_force(spark):
     rng = random.Random(2)
     texts = [words(rng, rng.randrange(0, 60), 4) + rng.choice(["", "\nx\nx", " #$ <"]) for _ in range(80)]
