@@ -2,9 +2,10 @@
 
 Strict patterns with checks (digit counts, Luhn sum, address parts) give the
 base spans, which always stand. High-recall generators propose further spans of
-any shape that such data takes. A gradient-boosted classifier learns from the
-form and the surroundings of the proposals that hold a base span, and adds the
-others that look the same, above a threshold calibrated to a wanted precision.
+any shape that such data takes. A gradient-boosted classifier learns from their
+surroundings to tell proposals that hold a base span from those that are clearly
+something else, such as dates. It then judges the rest, which it has not learnt
+from, and adds those above a threshold calibrated to a wanted precision.
 """
 
 from __future__ import annotations
@@ -35,24 +36,24 @@ LOOSE = {
 # What a text must contain for a pattern to match; a search for it is cheap.
 NEEDS = {"email": "@", "phone": "+"}
 NEARBY = 24  # characters of context on either side
-CUES = r"(?i)mail|phone|tel|call|fax|mobil|card|pay|visa|address|contact|kontakt|server|host|\bip\b"
+CUES = {
+    "mail": r"(?i)mail|contact|kontakt|address|write",
+    "phone": r"(?i)phone|tel|call|fax|mobil",
+    "pay": r"(?i)card|pay|visa",
+    "host": r"(?i)server|host|\bip\b|version",
+}
 
 
 def _features() -> dict[str, Column]:
-    """Form and surroundings of a proposal."""
+    """Surroundings of a proposal. Its own form is left out: the strict patterns decide by form."""
     return {
-        "length": F.length("found"),
-        "digits": F.regexp_count("found", F.lit("[0-9]")),
-        "letters": F.regexp_count("found", F.lit("[A-Za-z]")),
-        "dots": F.regexp_count("found", F.lit(r"\.")),
-        "blanks": F.regexp_count("found", F.lit(r"[\s-]")),
-        "groups": F.regexp_count("found", F.lit("[0-9]+")),
-        "brackets": F.regexp_count("found", F.lit(r"[()\[\]]")),
-        "at": F.instr("found", "@"),
-        "plus": F.instr("found", "+"),
-        "cue_before": F.col("before").rlike(CUES).cast("int"),
+        "address": (F.col("kind") == "address").cast("int"),
+        **{f"cue_{name}": F.col("before").rlike(cue).cast("int") for name, cue in CUES.items()},
         "digits_before": F.regexp_count("before", F.lit("[0-9]")),
         "digits_after": F.regexp_count("after", F.lit("[0-9]")),
+        "letters_before": F.regexp_count("before", F.lit("[A-Za-z]")),
+        "letters_after": F.regexp_count("after", F.lit("[A-Za-z]")),
+        "colon_before": F.col("before").rlike(r":\s*$").cast("int"),
         "blank_before": F.col("before").rlike(r"(^|\s)$").cast("int"),
         "blank_after": F.col("after").rlike(r"^([\s.,;]|$)").cast("int"),
     }
@@ -79,6 +80,19 @@ def _valid(kind: Column, found: Column) -> Column:
     )
 
 
+def _clearly_other(kind: Column, found: Column) -> Column:
+    """Whether a proposal without a base span cannot be personal data.
+
+    So are addresses whose host has no dot, dates, decimal numbers, four numbers
+    that are no IP address, and card-length numbers with a wrong check digit.
+    """
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    date = r"^([0-9]{4}([-./])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\3[0-9]{4})(?![0-9])"
+    number = found.rlike(date) | found.rlike(r"^[0-9]+\.[0-9]+(\.[0-9]+\.[0-9]+)?$")
+    wrong = F.when(F.length(digits) > 15, ~_luhn(digits)).otherwise(False)
+    return F.when(kind == "address", ~found.rlike(r"(@|[)\]]).*[^.]\.[^.]")).otherwise(number | wrong)
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """(kind, number, text before, match) for each match, and a last one for the rest of the text."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -120,13 +134,17 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
 
 def _proposals(spans: DataFrame) -> DataFrame:
-    """The loose spans with their features; ``label`` says whether a base span lies in them."""
+    """The loose spans with their features.
+
+    ``label`` is 1 if a base span lies in them, 0 if they are clearly something else, and null if that is open.
+    """
     base = F.col("kind").isin(*KINDS)
     ordered = W.partitionBy("id", "text_hash").orderBy("start", "end", "kind")
     reach = F.max(F.when(base, F.col("end"))).over(ordered.rowsBetween(W.unboundedPreceding, 0))
     following = F.min(F.when(base, F.col("start"))).over(ordered.rowsBetween(0, W.unboundedFollowing))
     inside = F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
-    rows = spans.withColumn("label", inside.cast("int")).where(~base)
+    rows = spans.withColumn("inside", inside).where(~base)
+    rows = rows.withColumn("label", F.when(F.col("inside"), 1).when(_clearly_other(F.col("kind"), F.col("found")), 0))
     digits = F.regexp_count("found", F.lit("[0-9]"))
     rows = rows.where((F.col("kind") == "address") | digits.between(7, 19))
     return rows.select("*", *[F.coalesce(v, F.lit(0)).cast("double").alias(f"f_{n}") for n, v in _features().items()])
@@ -135,22 +153,23 @@ def _proposals(spans: DataFrame) -> DataFrame:
 def added_spans(
     spans: DataFrame, sample: int = 20_000, precision: float = 0.95, least: int = 200
 ) -> DataFrame | None:
-    """Proposals without a base span that the classifier takes for personal data.
+    """Proposals of open label that the classifier takes for personal data.
 
-    The trees are fitted on at most about ``sample`` proposals, drawn by hash;
+    The trees are fitted on at most about ``sample`` labelled proposals, drawn by hash;
     a quarter of them is held out to find the lowest score above which at least
     ``precision`` of the proposals are known personal data. None if there are
-    no examples of both sorts, fewer than ``least`` proposals to learn from and
+    no examples of both sorts, fewer than ``least`` labelled ones to learn from and
     to measure a precision on, or no score is precise enough.
     """
     proposals = stage(_proposals(spans), "proposals")
-    total = proposals.count()
+    labelled = proposals.where("label is not null")
+    total = labelled.count()
     if total < least:
         return None
     draw = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(1_000_000))
     names = [f"f_{n}" for n in _features()]
     vectors = VectorAssembler(inputCols=names, outputCol="features")
-    chosen = proposals.where(draw < int(1_000_000 * min(1.0, sample / max(total, 1)))).withColumn("draw", draw)
+    chosen = labelled.where(draw < int(1_000_000 * min(1.0, sample / max(total, 1)))).withColumn("draw", draw)
     chosen = stage(chosen.select("draw", "label", *names).coalesce(1), "examples")  # bounded by ``sample``
     known = vectors.transform(chosen)
     fit, held = known.where("draw % 4 != 0"), known.where("draw % 4 = 0")
@@ -166,15 +185,11 @@ def added_spans(
     threshold = bins.withColumn("share", share).where(F.col("share") >= precision).agg(F.min("bin")).first()[0]
     if threshold is None:
         return None
-    dots = F.col("f_dots") == 3
-    kind = (
-        F.when(F.col("kind") == "address", "email")
-        .when(dots & (F.col("f_groups") == 4), "ip")
-        .when((F.col("f_plus") > 0) | (F.col("f_digits") < 12), "phone")
-        .otherwise("card")
-    )
+    digits = F.regexp_replace("found", "[^0-9]", "")
+    card = F.when(F.length(digits) >= 12, _luhn(digits)).otherwise(False)
+    kind = F.when(F.col("kind") == "address", "email").when(card, "card").otherwise("phone")
     return (
-        model.transform(vectors.transform(proposals.where("label = 0")))
+        model.transform(vectors.transform(proposals.where("label is null")))
         .where(F.floor(score * 100) >= threshold)
         .select("id", "text_hash", kind.alias("kind"), "start", "end")
     )
