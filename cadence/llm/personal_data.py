@@ -10,7 +10,9 @@ from, and adds those above a threshold calibrated to a wanted precision.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from typing import NamedTuple
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -150,10 +152,23 @@ def _proposals(spans: DataFrame) -> DataFrame:
     return rows.select("*", *[F.coalesce(v, F.lit(0)).cast("double").alias(f"f_{n}") for n, v in _features().items()])
 
 
-def added_spans(
-    spans: DataFrame, sample: int = 20_000, precision: float = 0.95, least: int = 200
-) -> DataFrame | None:
-    """Proposals of open label that the classifier takes for personal data.
+class Judge(NamedTuple):
+    """Fitted trees, which can be saved and loaded as any Spark model, and the lowest score in percent to accept."""
+
+    model: GBTClassificationModel
+    threshold: int
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=[f"f_{n}" for n in _features()], outputCol="features").transform(rows)
+
+
+def _score() -> Column:
+    return F.floor(vector_to_array("probability")[1] * 100).cast("int")
+
+
+def _learn(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95, least: int = 200) -> Judge | None:
+    """A judge of open proposals.
 
     The trees are fitted on at most about ``sample`` labelled proposals, drawn by hash;
     a quarter of them is held out to find the lowest score above which at least
@@ -161,55 +176,73 @@ def added_spans(
     no examples of both sorts, fewer than ``least`` labelled ones to learn from and
     to measure a precision on, or no score is precise enough.
     """
-    proposals = stage(_proposals(spans), "proposals")
     labelled = proposals.where("label is not null")
     total = labelled.count()
     if total < least:
         return None
     draw = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(1_000_000))
     names = [f"f_{n}" for n in _features()]
-    vectors = VectorAssembler(inputCols=names, outputCol="features")
     chosen = labelled.where(draw < int(1_000_000 * min(1.0, sample / max(total, 1)))).withColumn("draw", draw)
     chosen = stage(chosen.select("draw", "label", *names).coalesce(1), "examples")  # bounded by ``sample``
-    known = vectors.transform(chosen)
+    known = _vectors(chosen)
     fit, held = known.where("draw % 4 != 0"), known.where("draw % 4 = 0")
     if fit.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=10, seed=1, cacheNodeIds=False)
     model = trees.fit(fit)
-    score = vector_to_array("probability")[1]
-    scored = model.transform(held).select(F.floor(score * 100).cast("int").alias("bin"), "label")
+    scored = model.transform(held).select(_score().alias("bin"), "label")
     above = W.orderBy(F.desc("bin"))
     bins = scored.groupBy("bin").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n"))  # at most 101 rows
     share = F.sum("hits").over(above) / F.sum("n").over(above)
     threshold = bins.withColumn("share", share).where(F.col("share") >= precision).agg(F.min("bin")).first()[0]
-    if threshold is None:
+    return None if threshold is None else Judge(model, threshold)
+
+
+def added_spans(spans: DataFrame, judge: Judge | None = None) -> DataFrame | None:
+    """Proposals of open label that ``judge``, by default one fitted on ``spans``, takes for personal data."""
+    proposals = stage(_proposals(spans), "proposals")
+    judge = judge or _learn(proposals)
+    if judge is None:
         return None
     digits = F.regexp_replace("found", "[^0-9]", "")
     card = F.when(F.length(digits) >= 12, _luhn(digits)).otherwise(False)
     kind = F.when(F.col("kind") == "address", "email").when(card, "card").otherwise("phone")
     return (
-        model.transform(vectors.transform(proposals.where("label is null")))
-        .where(F.floor(score * 100) >= threshold)
+        judge.model.transform(_vectors(proposals.where("label is null")))
+        .where(_score() >= judge.threshold)
         .select("id", "text_hash", kind.alias("kind"), "start", "end")
     )
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _checked_spans(base: DataFrame) -> DataFrame:
+    """Loose matches, and the strict ones that pass their checks."""
+    strict = F.col("kind").isin(*KINDS)
+    return stage(find_spans(base).where(~strict | _valid(F.col("kind"), F.col("found"))), "spans")
+
+
+def fit_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Judge | None:
+    """A judge learnt from ``docs``, for tables too small to learn from or to treat several tables alike."""
+    base = pack(docs, id=id_col, text=text_col).withColumn("text_hash", F.xxhash64("text"))
+    return _learn(stage(_proposals(_checked_spans(base)), "proposals"))
+
+
+def find_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", judge: Judge | None = None
+) -> DataFrame:
     """``docs`` plus ``base_spans`` and ``spans``, arrays of (start, kind, end) in order of start.
 
     Places count code points, and ends are exclusive. Spans of one start are in
     the order of ``KINDS``. A null or empty text has no spans; rows equal in id
     and text get the same spans, also with a null id. Columns with the new
-    names are replaced.
+    names are replaced. Without a ``judge`` from ``fit_judge``, one is fitted on
+    ``docs``; a table with too few examples for that gets base spans only.
     """
     base = pack(docs, id=id_col, text=text_col).withColumn("text_hash", F.xxhash64("text"))
-    found = find_spans(base)
     strict = F.col("kind").isin(*KINDS)
-    spans = stage(found.where(~strict | _valid(F.col("kind"), F.col("found"))), "spans")
+    spans = _checked_spans(base)
     columns = ["id", "text_hash", "kind", "start", "end"]
     every = spans.where(strict).select(*columns, F.lit(True).alias("base"))
-    added = added_spans(spans)
+    added = added_spans(spans, judge)
     if added is not None:
         every = every.union(added.select(*columns, F.lit(False)))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))

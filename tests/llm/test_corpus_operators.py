@@ -253,9 +253,12 @@ def test_personal_data_of_other_forms_is_added(spark):
     known = [f"Phone: +1 (555) 010-{n:04}. Please write to: user{n}@mail.example.com, thanks" for n in range(300)]
     other = [f"It was measured as 3.{n + 1000000} on 2024-01-{n % 28 + 10} 10:30 in the first trial" for n in range(300)]
     new = ["Phone: (555) 010-9999. Please", "Please write to: name (at) example.org, thanks", "It was measured as 12345678 on the first trial"]
-    found = personal_data.find_personal_data(docs(spark, new + known + other)).where("doc_id < 3").collect()
-    got = {r.doc_id: [(s.kind, new[r.doc_id][s.start : s.end]) for s in r.spans] for r in found}
-    assert got == {0: [("phone", "(555) 010-9999")], 1: [("email", "name (at) example.org")], 2: []}
+    large, small = docs(spark, new + known + other), docs(spark, new, odd=False)
+    judge = personal_data.fit_judge(large)
+    for found in (personal_data.find_personal_data(large), personal_data.find_personal_data(small, judge=judge)):
+        rows = found.where("doc_id < 3").collect()
+        got = {r.doc_id: [(s.kind, new[r.doc_id][s.start : s.end]) for s in r.spans] for r in rows}
+        assert got == {0: [("phone", "(555) 010-9999")], 1: [("email", "name (at) example.org")], 2: []}
 
 
 def test_every_operator_takes_an_empty_table(spark, specs):
