@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from cadence.llm import (
     bpe,
+    byte_transducer,
     decontaminate,
+    infilling,
     language_id,
     line_dedup,
     near_duplicates,
@@ -127,6 +129,37 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.map_encoded(docs, spec, False, fields, digests).drop("text")
 
 
+def bytes_encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level tokens and back, with digests of the ids and of the decoded text."""
+
+    def digests(encoder: byte_transducer.ByteEncoder, texts: list) -> list[pa.Array]:
+        ids = [encoder.encode(t or "") for t in texts]
+        return [
+            pa.array([len(x) for x in ids], pa.int64()),
+            pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
+            pa.array([hashlib.sha256(encoder.decode(x.tolist()).encode()).hexdigest() for x in ids], pa.string()),
+        ]
+
+    fields = [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())]
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ranks = byte_transducer.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_transducer.map_encoder(docs, ranks, "text", fields, digests).drop("text")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling and put back, with digests of both texts."""
+    examples = infilling.rearrange(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return infilling.restore(examples).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("infill_text")).alias("output_sha256"),
+        _sha256(F.col("restored_text")).alias("restored_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from the labelled documents outside a held-out fifth."""
     docs = table(spark, data_dir, "documents")

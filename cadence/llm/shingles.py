@@ -26,13 +26,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes of white-space separated words, with A to Z lowered."""
+    """Hashes of white-space separated words, by default with A to Z lowered."""
 
-    def __init__(self) -> None:
+    def __init__(self, ignore_case: bool = True) -> None:
         space = np.zeros(256, bool)
         space[[9, 10, 11, 12, 13, 32]] = True
         lower = np.arange(256)
-        lower[65:91] += 32
+        lower[65:91] += 32 * ignore_case
         self.word = ~space
         self.values = mix(lower.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
         self.powers = self.inverses = np.ones(1, np.uint64)
