@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ SPACE_MARK = "\u0120"  # how byte-level models write a space
 # A space between other white space: the only place where a token can hold a space past its start.
 INSIDE = re.compile(r" (?=\s)(?<=\s )")
 MARKS = re.compile("[\u0300-\u036f]")  # holds all marks that can be composed with a letter from A to Z
-KNOWN_LIMIT = 300_000  # distinct stretches remembered at a time; a full table starts anew
+KNOWN_LIMIT = 600_000  # distinct stretches remembered at a time; a full table starts anew
 
 
 def load_spec(path: str) -> str:
@@ -79,6 +81,7 @@ class Encoder:
         self.heads[[n for token, n in self.tokenizer.get_vocab().items() if token[0] == SPACE_MARK]] = True
         self.separator_id = self._whole([SEPARATOR])[0][0]
         self.lowers = '"Lowercase"' in json.dumps(json.loads(spec)["normalizer"])
+        self.composes = '"NFC"' in json.dumps(json.loads(spec)["normalizer"])
         self.pieces = None
         if json.loads(spec)["decoder"] is None:  # then decoding writes the tokens with blanks between them
             self.pieces = [self.tokenizer.id_to_token(n) for n in range(self.tokenizer.get_vocab_size())]
@@ -171,6 +174,8 @@ class Encoder:
 
     def long_stretches(self, texts: list[str]) -> list[np.ndarray]:
         """Texts without a place to cut, encoded as trees of halves."""
+        if self.composes:  # parts of a composed text stay as they are, while marks on their own could change places
+            texts = [unicodedata.normalize("NFC", text) for text in texts]
         spans, owner = [], []
         for n, text in enumerate(texts):
             parts = 1
@@ -198,6 +203,7 @@ class Encoder:
         if self.apart.search(" ".join(later)):
             rare += [k for k in later if len(k) < self.leaf and self.apart.search(k)]
         if rare:
+            rare = list(dict.fromkeys(rare))  # a key can be rare in two ways
             later = list(set(later).difference(rare))
         texts = [*[k[1:] for k in first], *[space + k for k in rare]]
         whole = [t for t in texts if len(t) <= self.leaf or self.apart.search(t)]
@@ -210,6 +216,8 @@ class Encoder:
         self.known.update(zip([*first, *rare, *later], range(at, at + len(new))))
         self.starts, self.lengths = np.concatenate((self.starts, begin)), np.concatenate((self.lengths, lengths))
         self.flat = np.concatenate([self.flat, *new])
+        if len(self.known) != len(self.lengths):
+            raise AssertionError("a stretch was learnt twice")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -249,6 +257,12 @@ class Encoder:
         return self.tokenizer.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
+@cache
+def shared_encoder(spec: str, leading_space: bool) -> Encoder:
+    """One per worker process, so that later tasks know the stretches of earlier ones."""
+    return Encoder(spec, leading_space)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of about a million characters, each with its texts; null counts as empty."""
     for batch in batches:
@@ -276,7 +290,7 @@ def map_encoded(
     shared = docs.sparkSession.sparkContext.broadcast(spec)  # one tokenizer file of a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, leading_space)
+        encoder = shared_encoder(shared.value, leading_space)
         for part, texts in text_slices(batches, "text to encode"):
             made = make(encoder, encoder.encode(texts))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], [*kept, *[f.name for f in fields]])

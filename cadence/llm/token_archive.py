@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.llm.bpe import Encoder, text_slices
+from cadence.llm.bpe import shared_encoder, text_slices
 from cadence.llm.common import quoted
 
 BLOCK = 512  # bits per entry of the rank directory
@@ -93,7 +93,7 @@ def write_archive(
     names = ["segment", "ids", "ends", "chunks", "marks", "ranks"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, leading_space=True)
+        encoder = shared_encoder(shared.value, True)
         part, done = TaskContext.get().partitionId(), 0
         keys, tokens, size = [], [], 0
         end = np.array([end_id], np.uint32)

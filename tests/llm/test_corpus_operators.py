@@ -195,6 +195,28 @@ def test_encoder_equals_the_library(specs, name, leading_space):
     assert encoder.decode(got) == encoder.tokenizer.decode_batch([e.ids for e in expected], skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name, leading_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_odd_texts_leave_later_calls_right(specs, name, leading_space):
+    rng = random.Random(9)
+    parts = ["a", "<|endoftext|>", "<|startoftext|>", "\n", "\t", " ", "b", "\u00a0"]
+    encoder = bpe.Encoder(specs[name], leading_space)
+    calls = [["a <|endoftext|>\n b"], ["hello world"]]
+    calls += [["".join(rng.choice(parts) for _ in range(12)), words(rng, 9, 10**6)] for _ in range(300)]
+    for texts in calls:
+        expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [g.tolist() for g in encoder.encode(texts)] == [e.ids for e in expected]
+
+
+@pytest.mark.parametrize("name, leading_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_long_stretches_with_stacked_accents(specs, name, leading_space):
+    rng = random.Random(10)
+    marks = "\u0300\u0301\u0316\u0323\u0327\u0331\u0345\u05b0\u0f71\u1161\u09be"
+    texts = ["".join(rng.choice("aeEhouTz\u1100") + "".join(rng.choices(marks, k=rng.randrange(2, 9))) for _ in range(8)) for _ in range(400)]
+    encoder = bpe.Encoder(specs[name], leading_space)
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [g.tolist() for g in encoder.encode(texts)] == [e.ids for e in expected]
+
+
 def test_documents_round_trip(spark, specs):
     table = docs(spark, ["Some text, with é and 中文.", "  blanks  "])
     spec = specs["byte_bpe_50k.json"]
