@@ -125,6 +125,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
         "found",
     )
     by_kind = W.partitionBy("id", "text_hash", "kind").orderBy("i")
+    again = F.col("i") == F.lag("i").over(by_kind)  # of a row that is there twice
+    rows = rows.withColumn("again", F.coalesce(again, F.lit(False))).where("not again").drop("again")
     end = F.sum(F.col("gap") + F.coalesce(F.length("found"), F.lit(0))).over(by_kind)
     return (
         rows.withColumn("end", end)

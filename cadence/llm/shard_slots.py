@@ -18,9 +18,10 @@ from cadence.llm.common import pack, quoted, unpack
 SLOTS = 8192
 
 
-def slot_of(id_col: str, slots: int = SLOTS) -> Column:
-    """Virtual slot of a record, from its id alone."""
-    return F.pmod(F.xxhash64(quoted(id_col)), F.lit(slots)).cast("int")
+def slot_of(id_col: str, text_col: str, slots: int = SLOTS) -> Column:
+    """Virtual slot of a record, from its id alone; records without one are spread by their text."""
+    key = F.when(F.col(quoted(id_col)).isNull(), F.xxhash64(quoted(text_col))).otherwise(F.xxhash64(quoted(id_col)))
+    return F.pmod(key, F.lit(slots)).cast("int")
 
 
 def size_of(text_col: str) -> Column:
@@ -31,7 +32,7 @@ def size_of(text_col: str) -> Column:
 def slot_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
     """Bytes and rows of each used slot: at most ``slots`` rows, whatever the corpus."""
     return (
-        docs.select(slot_of(id_col, slots).alias("virtual_slot"), size_of(text_col).alias("size"))
+        docs.select(slot_of(id_col, text_col, slots).alias("virtual_slot"), size_of(text_col).alias("size"))
         .groupBy("virtual_slot")
         .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     )
@@ -101,14 +102,14 @@ def assign_shards(
     ``slot_map`` is one version of the map and must know every used slot. The
     places of a shard have no gaps: rows are numbered inside their virtual slot
     (one hash share of the corpus each), and every slot starts where the one
-    before it in the shard ends. Rows with a null id share one slot; ties of
+    before it in the shard ends. Rows with a null id take the slot of their text; ties of
     equal ids are ordered by text; null texts have size 1. Input columns named
     like the new ones are replaced.
     """
     own = docs.select(
         F.struct(*[F.col(quoted(c)) for c in docs.columns]).alias("row"),
         F.col(quoted(id_col)).alias("id"),
-        slot_of(id_col, slots).alias("virtual_slot"),
+        slot_of(id_col, text_col, slots).alias("virtual_slot"),
         F.xxhash64(quoted(text_col)).alias("tie"),
         size_of(text_col).alias("size"),
     )
@@ -133,8 +134,9 @@ def write_shards(
     new_map(slot_sizes(docs, id_col, text_col, slots), shards).coalesce(1).write.parquet(f"{path}/slot_map")
     placed = assign_shards(docs, spark.read.parquet(f"{path}/slot_map"), id_col, text_col, slots)
     placed.write.partitionBy("shard").parquet(f"{path}/shards")
+    placed.limit(0).write.parquet(f"{path}/columns")  # without records there is no shard to read them from
 
 
 def read_shards(spark, path: str) -> DataFrame:
     """All shards written by ``write_shards``; a filter on ``shard`` reads only its folder."""
-    return spark.read.parquet(f"{path}/shards")
+    return spark.read.schema(spark.read.parquet(f"{path}/columns").schema).parquet(f"{path}/shards")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,13 +36,16 @@ ARC_SCHEMA = (
 
 
 def _plain(content: bytes) -> bytes:
-    """The content without gzip; archives hold one gzip member per record or per file."""
+    """The content without gzip, as far as it is whole; archives hold one gzip member per record or per file."""
     if content[:2] != b"\x1f\x8b":
         return content
     parts = []
     while content[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(content) + member.flush())
+        try:
+            parts.append(member.decompress(content) + member.flush())
+        except zlib.error:
+            break
         content = member.unused_data
     return b"".join(parts)
 
@@ -63,8 +67,10 @@ def http_parts(block: bytes) -> tuple[int, dict[str, str]]:
 
 
 def _number(headers: dict[str, str], name: str) -> int | None:
+    """A header's value as a signed 64-bit number."""
     value = headers.get(name.lower(), "")
-    return int(value) if value.isascii() and value.isdigit() and len(value) < 19 else None
+    found = int(value) if re.fullmatch("-?[0-9]{1,19}", value) else None
+    return found if found is not None and -(1 << 63) <= found < 1 << 63 else None
 
 
 def parse_arc(content: bytes, number_header: str) -> Iterator[dict]:
@@ -131,7 +137,7 @@ _ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary"
 
 
 def read_arc(spark: SparkSession, path: str, number_header: str = "X-Record-Number") -> DataFrame:
-    """The records of all ARC files in ``path``.
+    """The records of all ARC files in ``path``, each of less than 2 GB.
 
     ``number`` is taken from the HTTP header ``number_header`` where a record
     has it. A file that breaks off gives its good records and a last row with a
@@ -202,14 +208,23 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def parse_warc(content: bytes, number_header: str) -> Iterator[dict]:
-    """The records of one WARC file."""
+    """The records of one WARC file; the last row names the problem if it breaks off."""
     data, at = _plain(content), 0
     while at < len(data):
-        stop = data.index(b"\r\n\r\n", at)
+        stop = data.find(b"\r\n\r\n", at)
+        if stop < 0 or not data.startswith(b"WARC/", at):
+            yield {"problem": "no record head"}
+            return
         lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]
         fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+        if not fields.get("content-length", "").isdigit() or not {"warc-record-id", "warc-type"} <= fields.keys():
+            yield {"problem": "no length, id or type"}
+            return
         length = int(fields["content-length"])
         block = data[stop + 4 : stop + 4 + length]
+        if len(block) < length:
+            yield {"problem": "shorter than declared"}
+            return
         head, headers = http_parts(block)
         yield {
             "id": fields["warc-record-id"].strip("<>"),
@@ -228,19 +243,22 @@ def parse_warc(content: bytes, number_header: str) -> Iterator[dict]:
 
 WARC_SCHEMA = (
     "source string, id string, kind string, url string, date string, refers_to_id string, number long, "
-    "stored_digest string, payload_bytes long, payload_digest string, block binary"
+    "stored_digest string, payload_bytes long, payload_digest string, block binary, problem string"
 )
 
 
 def read_warc(spark: SparkSession, path: str, number_header: str = "X-Record-Number") -> DataFrame:
-    """The records of all WARC files in ``path``; digests are those of the payloads as read."""
+    """The records of all WARC files in ``path``, each of less than 2 GB; digests are those of the payloads as read.
+
+    A file that breaks off gives its good records and a last row with a ``problem``; other rows have none there.
+    """
     files = spark.read.format("binaryFile").load(path)
     return _parsed(files, WARC_SCHEMA, lambda content: parse_warc(content, number_header))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Records without their blocks; revisits get size, digest and ``refers_to`` from the record they name."""
-    own = records.drop("block")
+    """Good records without their blocks; revisits get size, digest and ``refers_to`` from the record they name."""
+    own = records.where("problem is null").drop("block", "problem")
     first = own.where("kind != 'revisit'").select(
         F.col("id").alias("refers_to_id"),
         F.col("number").alias("refers_to"),

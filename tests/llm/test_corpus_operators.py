@@ -270,6 +270,13 @@ def test_personal_data_base_spans(spark):
     assert got[1].base_spans == [] and got[90].spans == []
 
 
+def test_personal_data_of_repeated_rows(spark):
+    text = "a phone +1 (555) 010-9999 and a.b@mail.example.com, twice +1 (555) 010-9998"  # invented
+    table = spark.createDataFrame([(1, text)] * 3 + [(None, text)] * 2, "doc_id long, text string")
+    for r in personal_data.find_personal_data(table).collect():
+        assert [text[s.start : s.end] for s in r.base_spans] == ["+1 (555) 010-9999", "a.b@mail.example.com", "+1 (555) 010-9998"]
+
+
 def test_personal_data_of_other_forms_is_added(spark):
     # Invented addresses and numbers.
     known = [f"Phone: +1 (555) 010-{n:04}. Please write to: user{n}@mail.example.com, thanks" for n in range(300)]
@@ -294,5 +301,8 @@ def test_every_operator_takes_an_empty_table(spark, specs):
         personal_data.find_personal_data(none),
         bpe.encode_documents(none, specs["byte_bpe_50k.json"], True),
     ]
+    path = scratch_path(spark, "shards")
+    shard_slots.write_shards(none, path, shards=4)
+    results.append(shard_slots.read_shards(spark, path))
     assert [r.count() for r in results] == [0] * len(results)
     assert json.loads(specs["byte_bpe_50k.json"])["decoder"]

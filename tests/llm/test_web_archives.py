@@ -44,3 +44,23 @@ def test_both_versions_become_warc(spark, tmp_path):
     }
     assert got[5].payload_digest == got[5].stored_digest == web_archives.sha1(odd)
     assert got[1].date == "2001-02-03T04:05:00Z" and got[1].url == "http://example.com/a b/0"
+
+
+def test_any_64_bit_number_is_kept_and_the_smallest_is_stored(spark, tmp_path):
+    numbers = [2**63 - 1, -(2**63), 1234567890123456789, -5]
+    (tmp_path / "one.arc").write_bytes(arc(V1, b"", [http(b"same", n) for n in [*numbers, 2**63]]))
+    path = scratch_path(spark, "warc")
+    web_archives.write_warc(web_archives.read_arc(spark, str(tmp_path)), path)
+    got = web_archives.resolve_revisits(web_archives.read_warc(spark, path)).collect()
+    assert {r.number: r.refers_to for r in got} == dict.fromkeys([*numbers, None], -(2**63)) | {-(2**63): None}
+
+
+def test_a_warc_file_that_breaks_off_gives_its_good_records(spark, tmp_path):
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: %d\r\n\r\n"
+    good = head % (1, 4) + b"good" + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(good + head % (2, 9) + b"short")
+    (tmp_path / "b.warc").write_bytes(good + b"WARC/1.0\r\nWARC-Ty")
+    (tmp_path / "c.warc.gz").write_bytes(gzip.compress(good) + gzip.compress(good * 9)[:40])
+    rows = web_archives.read_warc(spark, str(tmp_path)).collect()
+    assert sum(r.id == "urn:1" and r.problem is None for r in rows) >= 3
+    assert {"shorter than declared", "no record head"} <= {r.problem for r in rows}
