@@ -205,7 +205,7 @@ def _cluster_sums(rows: DataFrame, cols: list[str], fits: dict[int, np.ndarray])
     return found
 
 
-def sweep_kmeans(
+def sweep_fits(
     rows: DataFrame,
     cols: Sequence[str],
     ks: Sequence[int],
@@ -214,8 +214,8 @@ def sweep_kmeans(
     max_iter: int = 300,
     tol: float = 1e-4,
     start_rows: int = 10_000,
-) -> dict[int, tuple[float, np.ndarray]]:
-    """(within-cluster sum of squares, centres) of the best of ``n_init`` fits for every k.
+) -> dict[int, list[tuple[float, np.ndarray]]]:
+    """(within-cluster sum of squares, centres) of all ``n_init`` fits for every k, the best one first.
 
     All fits move together: an iteration is one pass over ``rows`` (persisted
     by the caller) that updates the centres of every fit still moving. Starts
@@ -239,8 +239,48 @@ def sweep_kmeans(
         if not moving:
             break
     costs = {fit: float(sums[:, 1].sum()) for fit, sums in _cluster_sums(rows, cols, centres).items()}
-    best = {k: min((f for f, (j, _) in enumerate(plan) if j == k), key=lambda f: (costs[f], f)) for k in ks}
-    return {k: (costs[f], centres[f]) for k, f in best.items()}
+    order = {k: sorted((f for f, (j, _) in enumerate(plan) if j == k), key=lambda f: (costs[f], f)) for k in ks}
+    return {k: [(costs[f], centres[f]) for f in fits] for k, fits in order.items()}
+
+
+def cheapest_match(cost: np.ndarray) -> np.ndarray:
+    """The column matched with each row of a square matrix so that the summed cost is least.
+
+    Rows join one by one; each takes the shortest path of exchanges to a free
+    column under prices that keep all matched pairs as cheap as any other.
+    """
+    n = len(cost)
+    row_price, price = np.zeros(n), np.zeros(n + 1)
+    owner = np.full(n + 1, -1)  # column n stands for the row that looks for a place
+    for row in range(n):
+        owner[n], column = row, n
+        least, before, seen = np.full(n + 1, np.inf), np.full(n + 1, n), np.zeros(n + 1, bool)
+        while owner[column] >= 0:
+            seen[column] = True
+            asking = owner[column]
+            gap = np.append(cost[asking] - row_price[asking] - price[:n], np.inf)
+            closer = ~seen & (gap < least)
+            least[closer], before[closer] = gap[closer], column
+            column = int(np.where(seen, np.inf, least).argmin())
+            step = least[column]
+            row_price[owner[seen]] += step
+            price[seen] -= step
+            least[~seen] -= step
+        while column != n:
+            owner[column] = owner[before[column]]
+            column = before[column]
+    match = np.empty(n, int)
+    match[owner[:n]] = np.arange(n)
+    return match
+
+
+def centre_shift(fits: Sequence[np.ndarray]) -> float:
+    """Mean distance between the centres of the first fit and those of the others, matched one to one."""
+    shifts = []
+    for other in fits[1:]:
+        distance = np.sqrt(((fits[0][:, None, :] - other[None, :, :]) ** 2).sum(2))
+        shifts.append(distance[np.arange(len(distance)), cheapest_match(distance)])
+    return float(np.mean(shifts)) if shifts else 0.0
 
 
 def nearest_centres(rows: DataFrame, cols: Sequence[str], centres: Mapping[str, np.ndarray]) -> DataFrame:
@@ -354,6 +394,67 @@ def silhouette(
     return near.agg(F.avg(F.coalesce(s, F.lit(0.0))).alias("score"))
 
 
+def _tile_distances(cols: list[str], labels: list[int], rows_at_once: int = 500):
+    """Summed distances between the points of two blocks, per point and label of the other block."""
+    names = np.array(labels)
+
+    def weights(points: pd.DataFrame) -> np.ndarray:
+        return (points["label"].to_numpy()[:, None] == names[None, :]) * points["n"].to_numpy(dtype="float64")[:, None]
+
+    def run(key: tuple[int, int], pdf: pd.DataFrame) -> pd.DataFrame:
+        a, b = pdf[pdf["block"] == key[0]], pdf[pdf["block"] == key[1]]
+        x, y = a[cols].to_numpy(dtype="float64"), b[cols].to_numpy(dtype="float64")
+        wa, wb = weights(a), weights(b)
+        of_a, of_b = np.zeros(wa.shape), np.zeros(wb.shape)
+        length = (y * y).sum(1)
+        for at in range(0, len(x), rows_at_once):
+            part = x[at : at + rows_at_once]
+            total = (part * part).sum(1)[:, None] + length[None, :]
+            d = total - 2.0 * part @ y.T
+            i, j = np.nonzero(d <= 1e-9 * total)  # too close for this formula
+            d[i, j] = ((part[i] - y[j]) ** 2).sum(1)
+            d = np.sqrt(d)
+            of_a[at : at + rows_at_once] = d @ wb
+            of_b += d.T @ wa[at : at + rows_at_once]
+        sides = [(a, of_a)] if key[0] == key[1] else [(a, of_a), (b, of_b)]
+        return pd.concat(
+            pd.DataFrame({"id": np.repeat(p["id"].to_numpy(), len(names)), "to": np.tile(names, len(p)), "d": sums.reshape(-1)})
+            for p, sums in sides
+        )
+
+    return run
+
+
+def full_silhouette(df: DataFrame, cols: Sequence[str], label: str = "label", tile_rows: int = 20_000) -> DataFrame:
+    """Exact mean Euclidean silhouette over all rows: (n_weeks, score), null with fewer than two labels.
+
+    Equal rows count as one point with a weight. Points are dealt into blocks, and
+    each pair of blocks is one task that returns one sum per point and label.
+    The work grows with the square of the number of points: ten times the rows
+    take a hundred times as long. For very large tables, see ``silhouette``.
+    """
+    cols = list(cols)
+    points = df.groupBy(F.col(label).cast("bigint").alias("label"), *cols).agg(F.count(F.lit(1)).alias("n"))
+    points = stage(points.withColumn("id", F.monotonically_increasing_id()), "points")
+    sizes = points.groupBy("label").agg(F.sum("n").alias("size"))
+    counts = {r["label"]: r["size"] for r in sizes.collect()}  # one row per label
+    if len(counts) < 2:
+        return df.sparkSession.createDataFrame([(sum(counts.values()), None)], "n_weeks bigint, score double")
+    blocks = max(8, -(-points.count() // tile_rows))
+    placed = points.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tiles = placed.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    sums = tiles.applyInPandas(_tile_distances(cols, sorted(counts)), "id bigint, to bigint, d double")
+    mean = sums.groupBy("id", "to").agg(F.sum("d").alias("d")).join(F.broadcast(sizes.withColumnRenamed("label", "to")), "to")
+    near = mean.join(points.select("id", "label", "n"), "id").groupBy("id", "n").agg(
+        F.max(F.when((F.col("to") == F.col("label")) & (F.col("size") > 1), F.col("d") / (F.col("size") - 1))).alias("a"),
+        F.min(F.when(F.col("to") != F.col("label"), F.col("d") / F.col("size"))).alias("b"),
+    )
+    s = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    s = F.when(F.col("a").isNull(), 0.0).otherwise(s)
+    return near.agg(F.sum("n").alias("n_weeks"), (F.sum(s * F.col("n")) / F.sum("n")).alias("score"))
+
+
 def project_2d(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Coordinates on the first two principal components of ``cols`` (over all rows).
 

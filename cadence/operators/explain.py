@@ -1,15 +1,15 @@
 """Which behaviours drive a forest's predictions: impurity, permutation and
 TreeSHAP importances, and the direction of each feature's effect.
 
-Permutation importance is one Spark job: every test row is fanned out once
-per (feature, repeat) pair (a fixed, small fan-out), the shuffled value is
-taken from the row whose hash rank in that pair equals the row's own rank
-(an equi-join on exact ranks), and the model scores all copies in one pass.
+Permutation importance is one Spark job: each test row gets, for every
+(feature, repeat) pair, the value of the row whose hash rank in that pair equals
+its own rank. Only those single values are shuffled; the copies of a row are made
+where they are scored.
 
 TreeSHAP (Lundberg, Erion and Lee, 2018, algorithm 2, path-dependent) runs
 in ``applyInPandas`` over blocks of test rows times groups of trees; the
-recursion is vectorised over the rows of a block. The forest's node arrays
-are read from the saved model and broadcast (their size is the model's).
+recursion is vectorised over the rows of a block. Each task is sent the node
+arrays of its own trees, read from the saved model.
 """
 
 from __future__ import annotations
@@ -53,19 +53,14 @@ def permutation_importance(
     arr = F.array(*[F.col(c).cast("double") for c in cols])
     base = test.select(entity, F.col(label).cast("int").alias("_y"), arr.alias("_x"))
     base = bucketed_rank(base.withColumn("_h", md5_key(seed, F.col(entity))), [], "_h", tie=[entity], out="_own").drop("_h")
-    pairs = F.array(*[F.struct(F.lit(i).alias("_f"), F.lit(r).alias("_r")) for i in range(len(cols)) for r in range(repeats)])
-    fanned = base.select("*", F.explode(pairs).alias("_fr")).select(
-        entity, "_y", "_x", "_own", F.col("_fr._f").alias("_f"), F.col("_fr._r").alias("_r")
-    )
-    donors = bucketed_rank(
-        fanned.withColumn("_h", md5_key(seed, F.col("_f"), F.col("_r"), F.col(entity))),
-        ["_f", "_r"],
-        "_h",
-        tie=[entity],
-        out="_rank",
-    ).select("_f", "_r", F.col("_rank").alias("_own"), F.element_at("_x", F.col("_f") + 1).alias("_dv"))
-    shuffled = fanned.join(donors, ["_f", "_r", "_own"])
-    replaced = F.transform("_x", lambda x, i: F.when(i == F.col("_f"), F.col("_dv")).otherwise(x))
+    # Only (feature, repeat, rank, value) is shuffled; a row gets all its new values before it is multiplied.
+    values = base.select(entity, F.posexplode("_x").alias("_f", "_v"))
+    values = values.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_r"))
+    hashed = values.withColumn("_h", md5_key(seed, F.col("_f"), F.col("_r"), F.col(entity)))
+    donors = bucketed_rank(hashed, ["_f", "_r"], "_h", tie=[entity], out="_own")
+    given = donors.groupBy("_own").agg(F.collect_list(F.struct("_f", "_r", "_v")).alias("_given"))
+    shuffled = base.join(given, "_own").select("_y", "_x", F.inline("_given"))
+    replaced = F.transform("_x", lambda x, i: F.when(i == F.col("_f"), F.col("_v")).otherwise(x))
     vec = shuffled.select("_f", "_r", "_y", array_to_vector(replaced).alias("features"))
     scored = model.transform(vec)
     acc = scored.groupBy("_f", "_r").agg(F.avg((F.col("prediction").cast("int") == F.col("_y")).cast("double")).alias("_acc"))
@@ -77,49 +72,31 @@ def permutation_importance(
     return per.select(names.alias("feature"), "permutation", "std")
 
 
-def forest_nodes(model: RandomForestClassificationModel) -> list[dict[str, np.ndarray]]:
-    """Node arrays of every tree (children, split feature and threshold, cover, class-1 value).
+def forest_trees(model: RandomForestClassificationModel) -> DataFrame:
+    """One row per tree with its nodes as arrays: children, feature, threshold, cover and class-1 value.
 
-    The model is saved under the shared working folder and its node table
-    read back; Python has no other public access to the fitted nodes.
+    The model is saved under the shared working folder and its node table read
+    back; Python has no other public access to the fitted nodes. They stay
+    on the executors. A tree has a bounded number of nodes (see ``fit_forest``).
     """
     spark = SparkSession.getActiveSession()
     path = scratch_path(spark, "forest")
     model.write().save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .select(
-            "treeID",
-            F.col("nodeData.id").alias("id"),
-            F.col("nodeData.impurityStats").alias("stats"),
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr"),
-        )
-        .toPandas()
-    )
-    trees = []
-    for _, g in nodes.groupby("treeID"):
-        g = g.sort_values("id")
-        n = int(g["id"].max()) + 1
-        left = np.full(n, -1)
-        right = np.full(n, -1)
-        feat = np.full(n, -1)
-        thr = np.zeros(n)
-        cover = np.zeros(n)
-        value = np.zeros(n)
-        for row in g.itertuples(index=False):
-            i = int(row.id)
-            st = np.asarray(row.stats, dtype="float64")
-            cover[i] = st.sum()
-            value[i] = st[1] / st.sum() if st.sum() > 0 and len(st) > 1 else 0.0
-            left[i], right[i] = int(row.left), int(row.right)
-            if left[i] >= 0:
-                feat[i] = int(row.feature)
-                thr[i] = float(row.thr[0])
-        trees.append({"left": left, "right": right, "feature": feat, "thr": thr, "cover": cover, "value": value})
-    return trees
+    node, stats = F.col("nodeData"), F.col("nodeData.impurityStats")
+    cover = F.aggregate(stats, F.lit(0.0), lambda total, x: total + x)
+    leaf = node["leftChild"] < 0
+    fields = {
+        "id": node["id"],
+        "left": node["leftChild"],
+        "right": node["rightChild"],
+        "feature": node["split"]["featureIndex"],
+        "thr": F.when(leaf, 0.0).otherwise(F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0))),
+        "cover": cover,
+        "value": F.coalesce(F.try_divide(F.get(stats, F.lit(1)), cover), F.lit(0.0)),
+    }
+    nodes = F.array_sort(F.collect_list(F.struct(*[value.alias(name) for name, value in fields.items()])))
+    trees = spark.read.parquet(f"{path}/data").groupBy(F.col("treeID").alias("tree")).agg(nodes.alias("nodes"))
+    return trees.select("tree", *[F.col(f"nodes.{name}").alias(name) for name in fields if name != "id"])
 
 
 def _tree_shap(tree: dict[str, np.ndarray], x: np.ndarray, phi: np.ndarray) -> None:
@@ -190,11 +167,6 @@ def _tree_shap(tree: dict[str, np.ndarray], x: np.ndarray, phi: np.ndarray) -> N
     recurse(0, [], [], [], [], 1.0, np.ones(n), -1)
 
 
-def tree_expected_value(tree: dict[str, np.ndarray]) -> float:
-    leaves = tree["left"] < 0
-    return float((tree["cover"][leaves] * tree["value"][leaves]).sum() / tree["cover"][0])
-
-
 def shap_values(
     model: RandomForestClassificationModel,
     test: DataFrame,
@@ -205,43 +177,41 @@ def shap_values(
 ) -> DataFrame:
     """Per test row and feature, the class-1 probability SHAP value averaged over the trees.
 
-    Work is split into (row block, tree group) tasks; each returns partial
-    sums over its trees, which are added per row and feature.
+    Work is split into (row block, tree group) tasks; each gets its rows and
+    its trees and returns partial sums, which are added per row and feature.
     """
     cols = list(cols)
-    spark = test.sparkSession
-    trees = forest_nodes(model)
-    n_trees = len(trees)
+    n_trees = model.getNumTrees
     groups = max(1, min(tree_groups, n_trees))
-    bc = spark.sparkContext.broadcast(trees)
-    n_rows = test.count()
-    blocks = max(1, -(-n_rows // rows_per_block))
+    blocks = max(1, -(-test.count() // rows_per_block))
     base = test.select(entity, *[F.col(c).cast("double").alias(c) for c in cols]).withColumn(
         "_blk", F.pmod(F.xxhash64(entity), F.lit(blocks))
     )
     fanned = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_grp"))
     out_schema = f"{entity} string, feature string, phi double"
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        forest = bc.value
-        grp = int(pdf["_grp"].iloc[0])
+    def run(pdf: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
         x = pdf[cols].to_numpy(dtype="float64")
         phi = np.zeros((len(pdf), len(cols)))
-        for t in range(grp, len(forest), groups):
-            _tree_shap(forest[t], x, phi)
-        phi /= len(forest)
+        for tree in forest.to_dict("records") if len(pdf) else []:
+            _tree_shap(tree, x, phi)
+        phi /= n_trees
         ids = np.repeat(pdf[entity].to_numpy(), len(cols))
         names = np.tile(np.array(cols, dtype=object), len(pdf))
         return pd.DataFrame({entity: ids, "feature": names, "phi": phi.reshape(-1)})
 
-    partial = fanned.groupBy("_blk", "_grp").applyInPandas(run, out_schema)
+    trees = forest_trees(model).withColumn("_grp", (F.col("tree") % groups).cast("int"))
+    trees = trees.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    partial = fanned.groupBy("_blk", "_grp").cogroup(trees.groupBy("_blk", "_grp")).applyInPandas(run, out_schema)
     return partial.groupBy(entity, "feature").agg(F.sum("phi").alias("shap"))
 
 
 def expected_value(model: RandomForestClassificationModel) -> float:
     """Mean over trees of the cover-weighted mean leaf probability of class 1."""
-    trees = forest_nodes(model)
-    return float(np.mean([tree_expected_value(t) for t in trees]))
+    node = F.explode(F.arrays_zip("left", "cover", "value")).alias("node")
+    leaves = forest_trees(model).select("tree", node).where("node.left < 0").groupBy("tree")
+    mean = leaves.agg((F.sum(F.col("node.cover") * F.col("node.value")) / F.sum("node.cover")).alias("mean"))
+    return float(mean.agg(F.avg("mean")).first()[0])
 
 
 def shap_importance(shap: DataFrame, entity: str = "Student_ID") -> DataFrame:

@@ -29,6 +29,8 @@ from cadence.sources.storage import stage
 WEEK = "week_start"
 # Trees grow with the rows they are fitted on, and the driver holds them all.
 MAX_FIT_ROWS = 200_000
+# Leaves hold at least this share of the rows, so a tree stops growing with its input.
+LEAF_SHARE = 1 / 2000
 VOLUME_FEATURES = ("n_logins", "total_actions", "n_sessions", "active_days", "total_seconds", "avg_session_len")
 
 
@@ -39,8 +41,20 @@ def relative_week(keys: DataFrame, entity: str = "Student_ID") -> DataFrame:
     return keys.select(entity, WEEK, (F.datediff(F.col(WEEK), first) / 7).cast("int").alias("week_idx"))
 
 
+def session_volume(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """Events, logins, seconds and days per (entity, week, session), written once: all early windows start from it."""
+    logins = F.count_if(F.col(roles.action) == F.lit(LOGIN_ACTION)).alias("_logins")
+    seconds = F.sum(F.coalesce(F.col(roles.duration), F.lit(0))).alias("_seconds")
+    return stage(session_grain(clean_events(events, roles), roles, [logins, seconds]), "session-volume")
+
+
 def early_volume(events: DataFrame, n_weeks: int = 4, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Activity volume of each entity over its first ``n_weeks`` calendar weeks of activity.
+    """Activity volume of each entity over its first ``n_weeks`` calendar weeks of activity."""
+    return early_session_volume(session_volume(events, roles), n_weeks, roles)
+
+
+def early_session_volume(per_session: DataFrame, n_weeks: int = 4, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """``early_volume`` from the rows of ``session_volume``.
 
     Week 0 starts on the Monday of the entity's first event. Events are
     reduced to one row per (entity, week, session) and then per entity-week,
@@ -51,15 +65,6 @@ def early_volume(events: DataFrame, n_weeks: int = 4, roles: LogRoles = DEFAULT_
     weeks with a distinct aggregate (a session id can recur across weeks).
     Distinct days add up across weeks.
     """
-    ev = clean_events(events, roles)
-    per_session = session_grain(
-        ev,
-        roles,
-        [
-            F.count_if(F.col(roles.action) == F.lit(LOGIN_ACTION)).alias("_logins"),
-            F.sum(F.coalesce(F.col(roles.duration), F.lit(0))).alias("_seconds"),
-        ],
-    )
     per_week = per_session.groupBy(roles.entity, WEEK).agg(
         F.sum("_logins").alias("_logins"),
         F.sum("_n").alias("_events"),
@@ -175,15 +180,24 @@ def fit_forest(
     max_depth: int = 30,
     max_bins: int = 256,
     max_memory_mb: int = 1024,
+    leaf_share: float = LEAF_SHARE,
 ) -> RandomForestClassificationModel:
     """Class-weighted random forest: deep trees, sqrt(p) features tried per split.
 
+    A leaf holds at least ``leaf_share`` of the rows: one row in tables of up to
+    a few thousand, more in larger ones. A tree therefore has at most
+    ``2 / leaf_share`` nodes, however many rows it is fitted on.
+
     Deep trees take one pass over the data per level group. Node ids are
     cached beside the rows (and checkpointed to the shared folder) instead
     of shipping every growing tree to the executors on each pass, and a
     larger statistics budget lets one pass split more nodes; neither changes
     the fitted trees.
     """
+    # The fit passes over its input several times before it caches its own
+    # binned copy; the assembled rows (one per entity) are kept for those passes.
+    data = assemble(train, cols).select("features", F.col(label).cast("double").alias(label), weight)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
@@ -192,15 +206,11 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
         featureSubsetStrategy="sqrt",
-        minInstancesPerNode=1,
+        minInstancesPerNode=max(1, int(data.count() * leaf_share)),
         seed=seed,
         maxMemoryInMB=max_memory_mb,
         cacheNodeIds=True,
     )
-    # The fit passes over its input several times before it caches its own
-    # binned copy; the assembled rows (one per entity) are kept for those passes.
-    data = assemble(train, cols).select("features", F.col(label).cast("double").alias(label), weight)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return rf.fit(data)
     finally:
@@ -210,7 +220,7 @@ def fit_forest(
 def score(model: RandomForestClassificationModel, df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Probability of class 1 as ``score`` and ``prediction = score >= 0.5``."""
     out = model.transform(assemble(df, cols))
-    s = vector_to_array(F.col("probability"))[1]
+    s = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))  # no class 1 if nobody passed
     return out.select(*keep, s.alias("score"), (s >= F.lit(0.5)).cast("int").alias("prediction"))
 
 

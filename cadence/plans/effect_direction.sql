@@ -44,7 +44,7 @@ ps AS (SELECT Student_ID, sum(act__Content_Study) AS act__Content_Study,
     sum(time__Afternoon) AS time__Afternoon,
     sum(time__Evening) AS time__Evening,
     sum(time__Night) AS time__Night,
-    sum(total_actions) AS total_actions, sum(n_sessions) AS n_sessions, sum(active_days) AS active_days
+    sum(total_actions) AS total_actions, sum(n_sessions) AS n_sessions, sum(active_days) AS active_days, count(*) AS n_weeks
   FROM wk GROUP BY 1),
 prof AS (SELECT Student_ID,
     CASE WHEN (act__Content_Study + act__Video_Watch + act__Assessment_Start + act__Assessment_Submit + act__Assignment_Start + act__Assignment_Submit + act__Synchronous_Join + act__Synchronous_Leave + act__Forum_View + act__Forum_Post + act__Feedback_Review + act__Dashboard_View + act__Grade_Check + act__Resource_Download + act__Page_Navigation) = 0 THEN 0.0 ELSE act__Content_Study / (act__Content_Study + act__Video_Watch + act__Assessment_Start + act__Assessment_Submit + act__Assignment_Start + act__Assignment_Submit + act__Synchronous_Join + act__Synchronous_Leave + act__Forum_View + act__Forum_Post + act__Feedback_Review + act__Dashboard_View + act__Grade_Check + act__Resource_Download + act__Page_Navigation)::DOUBLE END AS act__Content_Study,
@@ -66,11 +66,11 @@ prof AS (SELECT Student_ID,
     CASE WHEN (time__Morning + time__Afternoon + time__Evening + time__Night) = 0 THEN 0.0 ELSE time__Afternoon / (time__Morning + time__Afternoon + time__Evening + time__Night)::DOUBLE END AS time__Afternoon,
     CASE WHEN (time__Morning + time__Afternoon + time__Evening + time__Night) = 0 THEN 0.0 ELSE time__Evening / (time__Morning + time__Afternoon + time__Evening + time__Night)::DOUBLE END AS time__Evening,
     CASE WHEN (time__Morning + time__Afternoon + time__Evening + time__Night) = 0 THEN 0.0 ELSE time__Night / (time__Morning + time__Afternoon + time__Evening + time__Night)::DOUBLE END AS time__Night,
-    CAST(total_actions AS DOUBLE) AS total_actions, CAST(n_sessions AS DOUBLE) AS n_sessions, CAST(active_days AS DOUBLE) AS active_days
+    CAST(total_actions AS DOUBLE) AS total_actions, CAST(n_sessions AS DOUBLE) AS n_sessions, CAST(active_days AS DOUBLE) AS active_days, CAST(n_weeks AS DOUBLE) AS n_weeks
   FROM ps),
 pl AS (SELECT Student_ID, CAST(avg(CASE WHEN lower(regexp_replace(Pass_Fail, '\s', '', 'g')) = 'pass' THEN 1.0 ELSE 0.0 END) >= 0.5 AS INTEGER) AS passed FROM academic_outcomes GROUP BY 1),
 j AS (SELECT prof.*, CAST(pl.passed AS DOUBLE) AS passed FROM prof JOIN pl USING (Student_ID)),
-lng AS (UNPIVOT (SELECT passed, act__Content_Study, act__Video_Watch, act__Assessment_Start, act__Assessment_Submit, act__Assignment_Start, act__Assignment_Submit, act__Synchronous_Join, act__Synchronous_Leave, act__Forum_View, act__Forum_Post, act__Feedback_Review, act__Dashboard_View, act__Grade_Check, act__Resource_Download, act__Page_Navigation, time__Morning, time__Afternoon, time__Evening, time__Night, total_actions, n_sessions, active_days FROM j) ON act__Content_Study, act__Video_Watch, act__Assessment_Start, act__Assessment_Submit, act__Assignment_Start, act__Assignment_Submit, act__Synchronous_Join, act__Synchronous_Leave, act__Forum_View, act__Forum_Post, act__Feedback_Review, act__Dashboard_View, act__Grade_Check, act__Resource_Download, act__Page_Navigation, time__Morning, time__Afternoon, time__Evening, time__Night, total_actions, n_sessions, active_days INTO NAME feature VALUE value),
+lng AS (UNPIVOT (SELECT passed, act__Content_Study, act__Video_Watch, act__Assessment_Start, act__Assessment_Submit, act__Assignment_Start, act__Assignment_Submit, act__Synchronous_Join, act__Synchronous_Leave, act__Forum_View, act__Forum_Post, act__Feedback_Review, act__Dashboard_View, act__Grade_Check, act__Resource_Download, act__Page_Navigation, time__Morning, time__Afternoon, time__Evening, time__Night, total_actions, n_sessions, active_days, n_weeks FROM j) ON act__Content_Study, act__Video_Watch, act__Assessment_Start, act__Assessment_Submit, act__Assignment_Start, act__Assignment_Submit, act__Synchronous_Join, act__Synchronous_Leave, act__Forum_View, act__Forum_Post, act__Feedback_Review, act__Dashboard_View, act__Grade_Check, act__Resource_Download, act__Page_Navigation, time__Morning, time__Afternoon, time__Evening, time__Night, total_actions, n_sessions, active_days, n_weeks INTO NAME feature VALUE value),
 q AS (SELECT feature, quantile_cont(value, 0.33) AS lo, quantile_cont(value, 0.67) AS hi FROM lng GROUP BY 1),
 per AS (
   SELECT lng.feature,

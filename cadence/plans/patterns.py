@@ -74,6 +74,24 @@ def week_patterns(
     return kmeans_clusters(spark, data_dir, k, n_init, seed, weekly).withColumnRenamed("cluster", "label")
 
 
+def _swept(spark, data_dir, ks, n_init, seed, sample_size, weekly):
+    """All fits for every k, the sampled silhouette of the best one, and the k that wins."""
+    cols = shape_columns()
+    std = cl.fit_layout(standardized_weeks(spark, data_dir, weekly).select(*KEYS, *cols), KEYS)
+    try:
+        fits = cl.sweep_fits(std, cols, ks, n_init, seed)
+        labelled = stage(cl.nearest_centres(std, cols, {f"label_{k}": fits[k][0][1] for k in ks}), "labels-per-k")
+    finally:
+        std.unpersist()
+
+    def score(k: int) -> float | None:
+        return cl.silhouette(labelled, cols, f"label_{k}", sample_size, seed).first()["score"]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scores = dict(zip(ks, pool.map(score, ks)))
+    return fits, scores, max(ks, key=lambda k: (scores[k] if scores[k] is not None else float("-inf"), -k))
+
+
 def select_k(
     spark: SparkSession,
     data_dir: str,
@@ -85,22 +103,32 @@ def select_k(
     weekly: DataFrame | None = None,
 ) -> DataFrame:
     """Sweep k, reporting inertia and sampled silhouette; the best silhouette is chosen (smallest k on a tie)."""
-    cols, ks = shape_columns(), range(k_min, k_max + 1)
-    std = cl.fit_layout(standardized_weeks(spark, data_dir, weekly).select(*KEYS, *cols), KEYS)
-    try:
-        fits = cl.sweep_kmeans(std, cols, ks, n_init, seed)
-        labelled = stage(cl.nearest_centres(std, cols, {f"label_{k}": fits[k][1] for k in ks}), "labels-per-k")
-    finally:
-        std.unpersist()
+    ks = range(k_min, k_max + 1)
+    fits, scores, best = _swept(spark, data_dir, ks, n_init, seed, sample_size, weekly)
+    data = [(k, fits[k][0][0], scores[k], k == best) for k in ks]
+    return spark.createDataFrame(data, "k int, inertia double, silhouette double, chosen boolean")
 
-    def score(k: int) -> float | None:
-        return cl.silhouette(labelled, cols, f"label_{k}", sample_size, seed).first()["score"]
 
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        scores = dict(zip(ks, pool.map(score, ks)))
-    best = max(ks, key=lambda k: (scores[k] if scores[k] is not None else float("-inf"), -k))
-    data = [(k, fits[k][0], scores[k], k == best) for k in ks]
-    return spark.createDataFrame(data, "k int, inertia double, silhouette double, chosen boolean")
+def kmeans_quality(
+    spark: SparkSession,
+    data_dir: str,
+    k_min: int = 2,
+    k_max: int = 10,
+    n_init: int = 10,
+    seed: int = 42,
+    sample_size: int = 10_000,
+    weekly: DataFrame | None = None,
+) -> DataFrame:
+    """Per k, how tight the patterns are and how far their centres move between restarts.
+
+    ``centre_shift`` is the mean distance of the other restarts' centres from
+    those of the best restart, each matched with one of its own: near 0, all
+    restarts find the same patterns. ``chosen`` marks the k that :func:`select_k` picks.
+    """
+    ks = range(k_min, k_max + 1)
+    fits, _, best = _swept(spark, data_dir, ks, n_init, seed, sample_size, weekly)
+    data = [(k, fits[k][0][0], cl.centre_shift([centres for _, centres in fits[k]]), k == best) for k in ks]
+    return spark.createDataFrame(data, "k int, inertia double, centre_shift double, chosen boolean")
 
 
 def project_2d(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
@@ -145,6 +173,15 @@ def silhouette_score(
     return cl.silhouette(stage(std, "labelled-weeks"), shape_columns(), "label", sample_size, seed)
 
 
+def silhouette_score_full(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
+    """Exact silhouette of the patterns over every student-week, to check the sampled one against."""
+    lab = labels if labels is not None else week_patterns(spark, data_dir, weekly=weekly)
+    std = standardized_weeks(spark, data_dir, weekly).join(lab.select(*KEYS, "label"), list(KEYS))
+    return cl.full_silhouette(std, shape_columns())
+
+
 def cluster_names(
     spark: SparkSession, data_dir: str, names: Mapping[int, str], labels: DataFrame | None = None
 ) -> DataFrame:

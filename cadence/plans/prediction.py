@@ -6,17 +6,19 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import shape_columns
 from cadence.operators import clustering as cl
 from cadence.operators import features as feat
+from cadence.operators import outcomes as oc
 from cadence.operators import prediction as pr
 from cadence.plans.outcomes import pass_label
 from cadence.plans.patterns import KEYS, week_patterns
 from cadence.plans.weekly import weekly_table
-from cadence.sources import read_event_log, scratch_path, stage, write_table
+from cadence.sources import read_event_log, read_table, scratch_path, stage, write_table
 
 EVENT_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type", "Duration_Seconds"]
 
@@ -26,9 +28,9 @@ def _values(dominant: DataFrame) -> list[int]:
     return sorted(r[0] for r in dominant.select("dominant_label").distinct().collect() if r[0] is not None)
 
 
-def early_volume(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> DataFrame:
+def early_volume(spark: SparkSession, data_dir: str, n_weeks: int = 4, log: str = "activity_logs") -> DataFrame:
     """Logins, events, sessions, days, seconds and seconds per session over each student's first weeks."""
-    return pr.early_volume(read_event_log(spark, data_dir, EVENT_COLUMNS), n_weeks)
+    return pr.early_volume(read_table(spark, data_dir, log, EVENT_COLUMNS), n_weeks)
 
 
 def relative_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,50 @@ def forest_scores(
     return scored.select("Student_ID", "passed", "prediction", "score")
 
 
+def fit_early_warning(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    n_weeks: int = 4,
+    trees: int = 300,
+    seed: int = 42,
+    log: str = "prior_activity_logs",
+    outcomes: str = "prior_academic_outcomes",
+) -> str:
+    """Fit a forest on a finished school year and save it at ``model_path``, for :func:`early_warning_scores`."""
+    passed = oc.pass_label(read_table(spark, data_dir, outcomes, ["Student_ID", "Pass_Fail"])).select("Student_ID", "passed")
+    table = stage(pr.training_table(early_volume(spark, data_dir, n_weeks, log), passed), "early-warning-training")
+    train = pr.balanced_weights(pr.fit_sample(table, seed=seed))
+    pr.fit_forest(train, list(pr.VOLUME_FEATURES), trees=trees, seed=seed).write().save(model_path)
+    return model_path
+
+
+def early_warning_scores(
+    spark: SparkSession,
+    data_dir: str,
+    n_weeks: int = 4,
+    trees: int = 300,
+    seed: int = 42,
+    model_path: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Pass probability of every student of the running year after their first weeks of activity.
+
+    The model at ``model_path`` comes from :func:`fit_early_warning`; without one,
+    it is fitted on the tables of the year before. Results of the running year
+    are only read for the report (accuracy, F1 and AUC) at ``report_path``, by
+    default a fresh shared folder.
+    """
+    if model_path is None:
+        model_path = fit_early_warning(spark, data_dir, scratch_path(spark, "early-warning"), n_weeks, trees, seed)
+    model = RandomForestClassificationModel.load(model_path)
+    now = early_volume(spark, data_dir, n_weeks)
+    scored = stage(pr.score(model, now, list(pr.VOLUME_FEATURES), ("Student_ID",)), "early-warning-scores")
+    known = scored.join(pass_label(spark, data_dir).select("Student_ID", "passed"), "Student_ID")
+    write_table(pr.evaluate(known).coalesce(1), report_path or scratch_path(spark, "early-warning-report"))
+    return scored.select("Student_ID", F.col("score").alias("pass_score"), "prediction")
+
+
 def early_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -105,11 +151,11 @@ def early_prediction(
     occur). The results are written to ``out_path`` (default: a fresh shared folder).
     """
     lab = labels if labels is not None else week_patterns(spark, data_dir)
-    events = read_event_log(spark, data_dir, EVENT_COLUMNS)
+    sessions = pr.session_volume(read_event_log(spark, data_dir, EVENT_COLUMNS))
     passed = pass_label(spark, data_dir).select("Student_ID", "passed")
     parts = []
     for n in weeks:
-        vol = pr.early_volume(events, n)
+        vol = pr.early_session_volume(sessions, n)
         dominant = pr.early_dominant_label(lab, n)
         values = _values(dominant) if label_values is None else label_values
         dom = pr.one_hot(dominant, "dominant_label", values)

@@ -83,6 +83,7 @@ HOLIDAYS = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "activity_logs": ACTIVITY_LOGS,
     "prior_activity_logs": ACTIVITY_LOGS,
+    "prior_academic_outcomes": ACADEMIC_OUTCOMES,
     "demographics": DEMOGRAPHICS,
     "academic_outcomes": ACADEMIC_OUTCOMES,
     "interaction_metadata": INTERACTION_METADATA,

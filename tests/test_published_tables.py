@@ -104,8 +104,9 @@ def test_the_fit_sample_is_bounded(spark):
 def test_the_sweep_fits_as_well_as_separate_fits(spark):
     cols = ["x0", "x1", "x2"]
     points = _points(spark, 900).cache()
-    swept = cl.sweep_kmeans(points, cols, [2, 3, 5], n_init=5)
+    swept = cl.sweep_fits(points, cols, [2, 3, 5], n_init=5)
     vectors = cl.fit_layout(cl.assemble(points, cols).select("Student_ID", "features"), ["Student_ID"])
-    for k, (cost, centres) in swept.items():
-        assert len(centres) == k
+    for k, fits in swept.items():
+        cost, centres = fits[0]
+        assert len(fits) == 5 and cost == min(c for c, _ in fits) and len(centres) == k
         assert cost <= 1.01 * cl.fit_kmeans(vectors, k, n_init=5).cost
