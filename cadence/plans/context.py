@@ -13,45 +13,58 @@ from cadence.sources.storage import scratch_path
 DIM_COLUMNS = ["Student_ID", "Grade_Level", "School_ID", "State"]
 
 
-def _labels(spark, data_dir, labels):
-    return labels if labels is not None else week_patterns(spark, data_dir)
+def _labels(spark, data_dir, labels, weekly=None):
+    return labels if labels is not None else week_patterns(spark, data_dir, weekly=weekly)
 
 
 def _dim(spark, data_dir):
     return read_table(spark, data_dir, "demographics", DIM_COLUMNS)
 
 
-def grade_context_distribution(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def grade_context_distribution(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Pattern shares within each grade level, zero-filled."""
-    return cx.context_distribution(_labels(spark, data_dir, labels), _dim(spark, data_dir), "Grade_Level")
+    return cx.context_distribution(_labels(spark, data_dir, labels, weekly), _dim(spark, data_dir), "Grade_Level")
 
 
-def state_context_distribution(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def state_context_distribution(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Pattern shares within each state, zero-filled."""
-    return cx.context_distribution(_labels(spark, data_dir, labels), _dim(spark, data_dir), "State")
+    return cx.context_distribution(_labels(spark, data_dir, labels, weekly), _dim(spark, data_dir), "State")
 
 
-def context_spread(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def context_spread(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Sample deviation of each pattern's share across grade levels."""
-    dist = cx.context_distribution(_labels(spark, data_dir, labels), _dim(spark, data_dir), "Grade_Level", digits=None)
+    dist = cx.context_distribution(_labels(spark, data_dir, labels, weekly), _dim(spark, data_dir), "Grade_Level", digits=None)
     return cx.context_spread(dist)
 
 
-def state_context_spread(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def state_context_spread(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Sample deviation of each pattern's share across states."""
-    dist = cx.context_distribution(_labels(spark, data_dir, labels), _dim(spark, data_dir), "State", digits=None)
+    dist = cx.context_distribution(_labels(spark, data_dir, labels, weekly), _dim(spark, data_dir), "State", digits=None)
     return cx.context_spread(dist)
 
 
-def band_signatures(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def band_signatures(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Mean action mix of each pattern in K-5 versus 6-12 grades."""
-    return cx.band_signatures(weekly_table(spark, data_dir), _labels(spark, data_dir, labels), _dim(spark, data_dir))
+    table = weekly_table(spark, data_dir, weekly=weekly)
+    return cx.band_signatures(table, _labels(spark, data_dir, labels, weekly), _dim(spark, data_dir))
 
 
-def signature_similarity(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def signature_similarity(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Cosine of each pattern's K-5 and 6-12 action mixes."""
     sig = cx.band_signatures(
-        weekly_table(spark, data_dir), _labels(spark, data_dir, labels), _dim(spark, data_dir), digits=None
+        weekly_table(spark, data_dir, weekly=weekly), _labels(spark, data_dir, labels, weekly), _dim(spark, data_dir), digits=None
     )
     return cx.signature_similarity(sig)
 
@@ -65,10 +78,14 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_stability_report(
-    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labels: DataFrame | None = None,
+    out_dir: str | None = None,
+    weekly: DataFrame | None = None,
 ) -> DataFrame:
     """Pattern shares by grade level; also writes by state, spreads and band signatures."""
-    lab = _labels(spark, data_dir, labels)
+    lab = _labels(spark, data_dir, labels, weekly)
     dim = _dim(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "context-stability")
     write_table(cx.context_distribution(lab, dim, "State"), f"{out_dir}/state_distribution", fmt="csv")
@@ -76,7 +93,7 @@ def context_stability_report(
     write_table(spread, f"{out_dir}/context_spread", fmt="csv")
     by_state = cx.context_spread(cx.context_distribution(lab, dim, "State", digits=None))
     write_table(by_state, f"{out_dir}/state_context_spread", fmt="csv")
-    sig = cx.band_signatures(weekly_table(spark, data_dir), lab, dim, digits=None)
+    sig = cx.band_signatures(weekly_table(spark, data_dir, weekly=weekly), lab, dim, digits=None)
     write_table(sig, f"{out_dir}/band_signatures", fmt="csv")
     write_table(cx.signature_similarity(sig), f"{out_dir}/signature_similarity", fmt="csv")
     return cx.context_distribution(lab, dim, "Grade_Level", all_labels=True)

@@ -14,8 +14,8 @@ from cadence.sources.storage import scratch_path
 OUTCOME_COLUMNS = ["Student_ID", "Final_Grade", "Quiz_Average", "Course_Completion_Percentage", "Pass_Fail"]
 
 
-def _labels(spark, data_dir, labels):
-    return labels if labels is not None else week_patterns(spark, data_dir)
+def _labels(spark, data_dir, labels, weekly=None):
+    return labels if labels is not None else week_patterns(spark, data_dir, weekly=weekly)
 
 
 def _outcomes(spark, data_dir):
@@ -26,9 +26,11 @@ def _dim(spark, data_dir):
     return read_table(spark, data_dir, "demographics", ["Student_ID", "At_Risk_Status", "IEP_Status"])
 
 
-def dominant_cluster(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def dominant_cluster(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Each student's most frequent weekly pattern (ties: the one reached first)."""
-    return oc.dominant_label(_labels(spark, data_dir, labels))
+    return oc.dominant_label(_labels(spark, data_dir, labels, weekly))
 
 
 def student_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,46 +43,62 @@ def pass_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.pass_label(read_table(spark, data_dir, "academic_outcomes", ["Student_ID", "Pass_Fail"]))
 
 
-def outcomes_by_cluster(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def outcomes_by_cluster(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Mean student outcomes for each dominant pattern."""
-    return oc.outcomes_by_label(dominant_cluster(spark, data_dir, labels), student_outcomes(spark, data_dir))
+    return oc.outcomes_by_label(dominant_cluster(spark, data_dir, labels, weekly), student_outcomes(spark, data_dir))
 
 
-def grade_anova_by_cluster(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def grade_anova_by_cluster(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """One-way ANOVA of students' mean final grade across dominant patterns."""
-    j = dominant_cluster(spark, data_dir, labels).join(student_outcomes(spark, data_dir), "Student_ID")
+    j = dominant_cluster(spark, data_dir, labels, weekly).join(student_outcomes(spark, data_dir), "Student_ID")
     return oc.anova(j, "dominant_label", "avg_final_grade")
 
 
-def outcome_cohort(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def outcome_cohort(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Dominant pattern, outcome means and risk flags per student."""
     return oc.outcome_cohort(
-        dominant_cluster(spark, data_dir, labels), student_outcomes(spark, data_dir), _dim(spark, data_dir)
+        dominant_cluster(spark, data_dir, labels, weekly), student_outcomes(spark, data_dir), _dim(spark, data_dir)
     )
 
 
-def risk_stratified_outcomes(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def risk_stratified_outcomes(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Mean final grade per dominant pattern, split by the at-risk flag."""
-    return oc.risk_stratified(outcome_cohort(spark, data_dir, labels))
+    return oc.risk_stratified(outcome_cohort(spark, data_dir, labels, weekly))
 
 
-def outcome_regression(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def outcome_regression(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """How far each dominant pattern goes with higher or lower grades, given at-risk and special-education status."""
-    return label_effects(outcome_cohort(spark, data_dir, labels), "avg_final_grade")
+    return label_effects(outcome_cohort(spark, data_dir, labels, weekly), "avg_final_grade")
 
 
-def rank_clusters(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+def rank_clusters(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, weekly: DataFrame | None = None
+) -> DataFrame:
     """Dominant patterns by the mean final grade of their students, best first."""
-    j = dominant_cluster(spark, data_dir, labels).join(student_outcomes(spark, data_dir), "Student_ID")
+    j = dominant_cluster(spark, data_dir, labels, weekly).join(student_outcomes(spark, data_dir), "Student_ID")
     per = j.groupBy("dominant_label").agg(F.avg("avg_final_grade").alias("avg_final_grade"))
     return oc.rank_labels(per)
 
 
 def outcome_association_report(
-    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labels: DataFrame | None = None,
+    out_dir: str | None = None,
+    weekly: DataFrame | None = None,
 ) -> DataFrame:
     """Outcomes per dominant pattern; also writes the ANOVA and the risk strata."""
     out_dir = out_dir or scratch_path(spark, "outcome-association")
-    write_table(grade_anova_by_cluster(spark, data_dir, labels), f"{out_dir}/grade_anova", fmt="csv")
-    write_table(risk_stratified_outcomes(spark, data_dir, labels), f"{out_dir}/risk_strata", fmt="csv")
-    return outcomes_by_cluster(spark, data_dir, labels)
+    write_table(grade_anova_by_cluster(spark, data_dir, labels, weekly), f"{out_dir}/grade_anova", fmt="csv")
+    write_table(risk_stratified_outcomes(spark, data_dir, labels, weekly), f"{out_dir}/risk_strata", fmt="csv")
+    return outcomes_by_cluster(spark, data_dir, labels, weekly)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cadence.operators import features as feat
-from cadence.sources import MissingColumnsError, read_event_log, read_table, scratch_path, write_table
+from cadence.sources import MissingColumnsError, read_event_log, read_table, scratch_path
+from cadence.sources.storage import publish, published
 from cadence.streaming import weekly as streaming_weekly
 
 LOG_COLUMNS = ["Student_ID", "Timestamp", "Session_ID", "Action_Type"]
@@ -32,21 +32,23 @@ def build_weekly_features(spark: SparkSession, data_dir: str, out_path: str | No
 
     Publishes the table at ``out_path`` (default: a fresh shared folder),
     partitioned by ``week_start`` and sorted by student, and returns it as
-    :func:`read_weekly_features` does. Jobs that take ``weekly`` start from it
-    instead of the log.
+    :func:`read_weekly_features` does. Publishing again replaces the rows that
+    readers see. Jobs that take ``weekly`` start from it instead of the log.
     """
     table = weekly_table(spark, data_dir)
     out = out_path or scratch_path(spark, "weekly-features")
     # Tasks write few weeks each; the student's part keeps a busy week from landing in one task.
     part = F.pmod(F.xxhash64("Student_ID"), F.lit(16))
     placed = table.repartition("week_start", part).sortWithinPartitions("week_start", "Student_ID")
-    return read_weekly_features(spark, write_table(placed, out, partition_by=("week_start",)), table.schema)
+    publish(placed, out, partition_by=("week_start",))
+    return read_weekly_features(spark, out)
 
 
-def read_weekly_features(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A published weekly table; fails when it has no feature columns. An empty one needs its ``schema``."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    table = reader.parquet(path)
+def read_weekly_features(spark: SparkSession, path: str) -> DataFrame:
+    """The weekly table published at ``path``, or a plain Parquet one; fails when it has no feature columns."""
+    table = published(spark, path)
+    if table is None:
+        table = spark.read.parquet(path)
     if not any("__" in c for c in table.columns):
         raise MissingColumnsError(f"{path} has no feature columns")
     keys = ["Student_ID", "week_start"]

@@ -7,10 +7,13 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,3 +63,41 @@ def write_table(
         w = w.partitionBy(*partition_by)
     w.save(path)
     return path
+
+
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as :func:`published` does.
+
+    The rows go to a new folder in ``path/versions``; only when all are written
+    does a line in ``path/published`` name it, so readers see the old version or
+    the new one and never a part. Earlier versions stay for jobs that still read
+    them; remove them by your own retention rule.
+    """
+    spark = df.sparkSession
+    before = read_if_there(spark, f"{path}/published")
+    number = 1 + (before.agg({"number": "max"}).first()[0] if before is not None else 0)
+    folder = f"{number}-{uuid.uuid4().hex}"
+    write_table(df, f"{path}/versions/{folder}", partition_by=partition_by)
+    line = spark.createDataFrame([(number, folder, df.schema.json())], "number bigint, folder string, schema string")
+    write_table(line.coalesce(1), f"{path}/published", mode="append")
+    return published(spark, path)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``; None if none has been published there."""
+    lines = read_if_there(spark, f"{path}/published")
+    if lines is None:
+        return None
+    last = lines.orderBy("number", "folder", ascending=False).first()
+    schema = StructType.fromJson(json.loads(last["schema"]))
+    return spark.read.schema(schema).parquet(f"{path}/versions/{last['folder']}").select(*schema.names)

@@ -9,11 +9,13 @@ Design (Structured Streaming, ``foreachBatch``):
   (entity, week, session): counts and a bit mask of weekdays. Keeping the
   session as a key (rather than a set of sessions per week) means no group
   is ever gathered into one value, however many sessions an account has.
-  Every attempt at a batch writes a new folder and then notes it in
-  ``commits/``; readers take one noted attempt of each batch, so a batch that
-  is replayed after a failure counts once. Nothing is ever rewritten, so the
-  cost of a batch depends on its own events, not on the weeks they fall in.
-* Readers merge the partials into the weekly table, late events included.
+* The table lies in buckets, one per week and share of the entities. A batch
+  merges its partials with the buckets they fall in and writes new versions of
+  those; all others stay as they are. The cost of a batch follows the buckets it
+  touches, and a late event rewrites its own old week only.
+* When a batch is written, one line in ``commits`` names its buckets. Readers take
+  the last version of each bucket, so they never merge the past, and a batch that
+  is replayed after a failure is applied once.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadence.config import DEFAULT_ROLES, TIME_BIN_NAMES, TIME_PREFIX, LogRoles, action_columns
 from cadence.functions import hour_of
 from cadence.operators.features import action_count_columns, clean_events, session_grain, time_count_columns
-from cadence.sources.storage import scratch_path
+from cadence.sources.storage import read_if_there, scratch_path, stage
 from cadence.sources.tables import ACTIVITY_LOGS
 
 WEEK = "week_start"
@@ -43,35 +46,65 @@ def batch_partials(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFr
     return session_grain(ev, roles, counts).withColumnRenamed("_n", "total_actions")
 
 
+def _no_partials(spark: SparkSession, roles: LogRoles) -> DataFrame:
+    return batch_partials(spark.createDataFrame([], ACTIVITY_LOGS), roles).withColumn("bucket", F.lit(""))
+
+
 def merge_partials(partials: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Combine partials of the same (entity, week) into final weekly features.
+    """Partials of the same (entity, week, session) added up."""
+    return partials.groupBy(roles.entity, WEEK, "_session", "bucket").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in _count_columns(roles)], F.bit_or("_days").alias("_days")
+    )
 
-    A session can appear in the partials of several batches, so sessions are
-    counted with a distinct aggregate (nulls excluded), which Spark runs as
-    two stacked aggregates.
-    """
+
+def features_of(sessions: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """Weekly features from merged session rows, in the column order of the batch build."""
     counts = _count_columns(roles)
-    merged = partials.groupBy(roles.entity, WEEK).agg(
+    merged = sessions.groupBy(roles.entity, WEEK, "bucket").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts],
-        F.count_distinct("_session").cast("bigint").alias("n_sessions"),
+        F.count("_session").alias("n_sessions"),
         F.bit_count(F.bit_or("_days")).cast("bigint").alias("active_days"),
     )
-    return merged.select(
-        roles.entity,
-        WEEK,
-        *[c for c in counts if c != "total_actions"],
-        "n_sessions",
-        "active_days",
-        "total_actions",
-    )
+    names = [*[c for c in counts if c != "total_actions"], "n_sessions", "active_days", "total_actions"]
+    return merged.select(roles.entity, WEEK, *names, "bucket")
 
 
-def _apply_batch(spark: SparkSession, out_dir: str, roles: LogRoles):
+def _current(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """The version of every bucket: a few per week."""
+    commits = read_if_there(spark, f"{out_dir}/commits")
+    if commits is None:
+        return {}
+    last = commits.select("batch_id", "version", F.explode("buckets").alias("bucket"))
+    return {r["bucket"]: r["version"] for r in last.groupBy("bucket").agg(F.max_by("version", "batch_id").alias("version")).collect()}
+
+
+def _read_buckets(spark: SparkSession, base: str, schema: StructType, versions: dict[str, str]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    folders = [f"{base}/version={version}/bucket={bucket}" for bucket, version in sorted(versions.items())]
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.names)
+
+
+def _apply_batch(spark: SparkSession, out_dir: str, roles: LogRoles, shares: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"try-{uuid.uuid4().hex}"
-        batch_partials(batch, roles).write.parquet(f"{out_dir}/partials/batch_id={batch_id}/attempt={attempt}")
-        noted = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        noted.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
+        commits = read_if_there(spark, f"{out_dir}/commits")
+        if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # written before a failure that kept the stream from noting it
+        share = F.pmod(F.xxhash64(roles.entity), F.lit(shares)).cast("string")
+        bucket = F.concat_ws("_", F.date_format(WEEK, "yyyy-MM-dd"), share)
+        changes = stage(batch_partials(batch, roles).withColumn("bucket", bucket), "weekly-changes")
+        touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+        version = f"{batch_id}-{uuid.uuid4().hex}"
+        if touched:
+            now = _current(spark, out_dir)
+            old = _read_buckets(spark, f"{out_dir}/sessions", changes.schema, {b: now[b] for b in touched if b in now})
+            sessions = merge_partials(old.unionByName(changes), roles).hint("rebalance", "bucket")
+            sessions.write.partitionBy("bucket").parquet(f"{out_dir}/sessions/version={version}")
+            sessions = _read_buckets(spark, f"{out_dir}/sessions", changes.schema, dict.fromkeys(touched, version))
+            features = features_of(sessions, roles).hint("rebalance", "bucket")
+            features.write.partitionBy("bucket").parquet(f"{out_dir}/features/version={version}")
+        line = spark.createDataFrame([(batch_id, version, touched)], "batch_id bigint, version string, buckets array<string>")
+        line.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
 
     return apply
 
@@ -83,15 +116,20 @@ def start_weekly_features_stream(
     roles: LogRoles = DEFAULT_ROLES,
     max_files_per_trigger: int = 1000,
     available_now: bool = True,
+    shares: int = 16,
 ):
-    """Start the stream from the log files at ``source``; state and output live in ``out_dir``."""
+    """Start the stream from the log files at ``source``; state and output live in ``out_dir``.
+
+    Each week has ``shares`` buckets. Versions that no bucket uses any more stay
+    in ``sessions`` and ``features``; remove them by your own retention rule.
+    """
     stream = (
         spark.readStream.schema(ACTIVITY_LOGS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source)
     )
     writer = (
-        stream.writeStream.foreachBatch(_apply_batch(spark, out_dir, roles))
+        stream.writeStream.foreachBatch(_apply_batch(spark, out_dir, roles, shares))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -100,12 +138,8 @@ def start_weekly_features_stream(
 
 def read_weekly_features(spark: SparkSession, out_dir: str, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """The maintained weekly feature table, in the column order of the batch build."""
-    noted = spark.read.parquet(f"{out_dir}/commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    partials = spark.read.parquet(f"{out_dir}/partials").join(noted, ["batch_id", "attempt"])
-    df = merge_partials(partials, roles)
-    cols = [roles.entity, WEEK, *action_columns(roles.actions), *[TIME_PREFIX + b for b in TIME_BIN_NAMES],
-            "n_sessions", "active_days", "total_actions"]
-    return df.select(*cols)
+    columns = features_of(_no_partials(spark, roles), roles).schema
+    return _read_buckets(spark, f"{out_dir}/features", columns, _current(spark, out_dir)).drop("bucket")
 
 
 def stream_weekly_features(

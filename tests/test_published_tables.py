@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadence import sources
 from cadence.operators import clustering as cl
 from cadence.operators import prediction as pr
-from cadence.plans import patterns, stability, weekly
+from cadence.plans import context, explain, outcomes, patterns, stability, weekly
 from cadence.sources import MissingColumnsError, read_event_log, write_table
 
 
@@ -53,6 +53,20 @@ def test_jobs_start_from_the_published_weekly_table(spark, sf001, tmp_path):
         weekly.read_weekly_features(spark, write_table(spark.range(1), str(tmp_path / "other")))
 
 
+def test_analyses_start_from_the_published_weekly_table(spark, sf001):
+    table = weekly.build_weekly_features(spark, sf001)
+    labels = table.select("Student_ID", "week_start", (F.col("active_days") % 3).cast("int").alias("label"))
+    jobs = [
+        lambda w: context.band_signatures(spark, sf001, labels, weekly=w),
+        lambda w: explain.profile_table(spark, sf001, w),
+        lambda w: outcomes.outcomes_by_cluster(spark, sf001, labels, weekly=w),
+    ]
+    for job in jobs:
+        got = job(table)
+        assert not any("activity_logs" in f for f in got.inputFiles())
+        assert sorted(map(str, got.collect())) == sorted(map(str, job(None).collect()))
+
+
 def test_cluster_table_is_published_with_its_model(spark, sf001, tmp_path):
     out = str(tmp_path / "clusters")
     table = weekly.build_weekly_features(spark, sf001)
@@ -110,3 +124,19 @@ def test_the_sweep_fits_as_well_as_separate_fits(spark):
         cost, centres = fits[0]
         assert len(fits) == 5 and cost == min(c for c, _ in fits) and len(centres) == k
         assert cost <= 1.01 * cl.fit_kmeans(vectors, k, n_init=5).cost
+
+
+def test_publishing_again_replaces_what_readers_see(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert sources.storage.published(spark, path) is None
+    first = sources.storage.publish(spark.range(5), path)
+    second = sources.storage.publish(spark.range(3).withColumn("week", F.lit("w")), path, ["week"])
+    assert first.count() == 5 and second.count() == sources.storage.published(spark, path).count() == 3
+    assert sources.storage.publish(spark.range(0), path).columns == ["id"]
+
+
+def test_the_weekly_table_can_be_published_twice(spark, sf001, tmp_path):
+    path = str(tmp_path / "weekly")
+    rows = weekly.build_weekly_features(spark, sf001, path).count()
+    assert weekly.build_weekly_features(spark, sf001, path).count() == rows
+    assert weekly.read_weekly_features(spark, path).count() == rows

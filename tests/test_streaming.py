@@ -49,3 +49,18 @@ def test_restart_and_late_events(spark):
     assert cols == expected.columns
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*cols).collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+
+    # The late file wrote the first week again and nothing else.
+    commits = {r.batch_id: r for r in spark.read.parquet(f"{out}/commits").collect()}
+    last = max(b for b in commits if commits[b].buckets)
+    assert {b.split("_")[0] for b in commits[last].buckets} == {"2025-09-01"}
+    # A batch that comes again after a failure changes nothing.
+    again = spark.createDataFrame(_rows(BATCHES[2]), ACTIVITY_LOGS)
+    sw._apply_batch(spark, out, sw.DEFAULT_ROLES, 16)(again, last)
+    assert sorted(map(tuple, sw.read_weekly_features(spark, out).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_an_empty_source_gives_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], ACTIVITY_LOGS).coalesce(1).write.parquet(str(tmp_path / "in"))
+    got = sw.stream_weekly_features(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert got.count() == 0 and got.columns == weekly_features(spark.createDataFrame([], ACTIVITY_LOGS)).columns
