@@ -3,15 +3,16 @@
 1. Each document's shingle set is sketched with one hash function; documents
    with equal sets form one class and go on as one.
 2. Classes that agree on a band of the sketch meet in a bucket. A bucket of m
-   classes first gives m - 1 candidate edges, all from one centre. The centre is
+   classes gives m - 1 candidate edges, all from one centre. The centre is
    the class with the most company over all its buckets: in a family of edited
    copies that is the text most of them derive from.
 3. Edges are confirmed on the full shingle sets and joined into components.
-4. A class that has been a centre leaves its bucket. Buckets whose other classes
-   are still in different components get more stars, from their smallest
-   components first and eight times as many each round, until none is left. So
-   any two classes of a bucket are compared or already in one component. Only
-   buckets full of texts that are alike but not similar enough need all pairs.
+4. Buckets whose classes are still in different components may hold more links.
+   They are found by prefixes: all sets around one centre are put in one order,
+   what the centre lacks first. Of two sets that are similar enough, the first
+   shared shingle stands so early in both that enough others can follow it. So only
+   classes that share such a shingle are compared, which texts of one template
+   that differ too much do not.
 
 Equal bands only ever propose an edge. With 32 bands of 5 rows, two sets of
 similarity 0.8 share no band about three times in a million.
@@ -24,7 +25,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +34,6 @@ from cadence.sources.storage import stage
 
 BANDS, ROWS = 32, 5
 FILTER_BITS = 1 << 27  # 16 MB
-MORE_STARS = 8  # growth of the number of centres a bucket has in a round
 
 
 def _arrays(parts: list[np.ndarray]) -> pa.Array:
@@ -128,10 +127,8 @@ def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.getbit(byte, (spot % 8).cast("int")) == 1).select(*docs.columns)
 
 
-def _confirmed(edges: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets are at least ``percent`` similar."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = stage(_full_sets(_possible(docs, ends).withColumnRenamed("id", "node"), k), "shingles")
     pairs = edges.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"
     )
@@ -140,6 +137,38 @@ def _confirmed(edges: DataFrame, docs: DataFrame, k: int, percent: int) -> DataF
     return pairs.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _unmet(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one bucket but different components that can be ``percent`` similar."""
+    found = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = found.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    around = found.join(split.select("band"), "band").select("centre", "node", "root").distinct()
+    around = around.join(sets, "node").join(
+        sets.select(F.col("node").alias("centre"), F.col("items").alias("common")), "centre"
+    )
+    n = F.size("items")
+    order = F.concat(F.array_except("items", "common"), F.array_intersect("items", "common"))
+    early = F.slice(order, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
+    rows = around.select("centre", "node", "root", n.alias("n"), F.posexplode(early).alias("at", "item"))
+    centre_root = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
+    rows = rows.join(centre_root, "centre", "left").withColumn("outside", F.col("root") != F.coalesce("centre_root", "centre"))
+    rows = stage(rows.drop("centre_root"), "prefixes")
+    a, b = rows.where("outside").alias("a"), rows.alias("b")
+    needed = percent * (F.col("a.n") + F.col("b.n"))
+    pairs = a.join(
+        b,
+        (F.col("a.centre") == F.col("b.centre"))
+        & (F.col("a.item") == F.col("b.item"))
+        & (F.col("a.root") != F.col("b.root"))
+        & ((100 + percent) * (F.col("a.n") - F.col("a.at")) >= needed)
+        & ((100 + percent) * (F.col("b.n") - F.col("b.at")) >= needed),
+    )
+    return _edges(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -166,48 +195,22 @@ def near_duplicate_groups(
     crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     shared = stage(banded.join(crowds, "band"), "buckets")
     company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
-    members = shared.drop("crowd").join(company, "node")
-
-    links, tried, roots, stars = None, None, None, 1
-    in_band = W.partitionBy("band")
-    while True:
-        placed = members.withColumn("root", F.col("node"))
-        if roots is not None:
-            placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        placed = (
-            placed.withColumn("kin", F.count(F.lit(1)).over(W.partitionBy("band", "root")))
-            .withColumn("several", F.min("root").over(in_band) != F.max("root").over(in_band))
-            .where("several")
-        )
-        rank = [F.col("kin"), F.desc("company"), F.xxhash64("node", F.lit(0)), F.col("node")]
-        placed = stage(placed.withColumn("turn", F.row_number().over(in_band.orderBy(*rank))).drop("kin", "several"), "members")
-        if placed.isEmpty():
-            break
-        centres = placed.where(F.col("turn") <= stars).select(
-            "band", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("root").alias("broot")
-        )
-        edges = (
-            placed.join(centres, "band")
-            .where("root != broot")
-            .where(100 * F.least("n", "bn") >= percent * F.greatest("n", "bn"))
-            .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-            .distinct()
-        )
-        if tried is not None:
-            edges = edges.join(tried, ["a", "b"], "left_anti")
-        edges = stage(edges, "candidates")
-        tried = edges if tried is None else tried.union(edges)
-        # A centre has now met every other component of its bucket and is done there.
-        members = placed.where(F.col("turn") > stars).drop("root", "turn")
-        stars *= MORE_STARS
-        found = stage(_confirmed(edges, own, words, percent), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = stage(connected_components(links), "roots")
+    rank = F.struct("company", F.xxhash64("node"), "node", "n")
+    centres = shared.join(company, "node").groupBy("band").agg(F.max(rank).alias("c"))
+    centres = centres.select("band", F.col("c.node").alias("centre"), F.col("c.n").alias("cn"))
+    members = stage(shared.drop("crowd").join(centres, "band"), "members")
+    near = 100 * F.least("n", "cn") >= percent * F.greatest("n", "cn")
+    stars = members.where(F.col("node") != F.col("centre")).where(near)
+    texts = _possible(own, shared.select("node").distinct()).withColumnRenamed("id", "node")
+    sets = stage(_full_sets(texts, words), "shingles")
+    links = stage(_confirmed(_edges(stars.select(F.col("node").alias("a"), F.col("centre").alias("b"))), sets, percent), "links")
+    roots = stage(connected_components(links), "roots")
+    more = stage(_confirmed(_unmet(members, roots, sets, percent), sets, percent), "more-links")
+    if not more.isEmpty():
+        roots = stage(connected_components(links.union(more)), "roots")
 
     named = classes.select("s1", "s2", "node")
-    if roots is not None:
-        named = named.join(roots, "node", "left").select("s1", "s2", F.coalesce("root", "node").alias("node"))
+    named = named.join(roots, "node", "left").select("s1", "s2", F.coalesce("root", "node").alias("node"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("node", "id"))
     return sketch.join(named, ["s1", "s2"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id")
