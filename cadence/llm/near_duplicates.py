@@ -9,7 +9,7 @@
 3. Edges are confirmed on the full shingle sets and joined into components.
 4. Buckets whose classes are still in different components may hold more links.
    They are found by prefixes: all sets around one centre are put in one order,
-   what the centre lacks first. Of two sets that are similar enough, the first
+   with the shingles that most of them share last. Of two sets that are similar enough, the first
    shared shingle stands so early in both that enough others can follow it. So only
    classes that share such a shingle are compared, which texts of one template
    that differ too much do not.
@@ -34,6 +34,7 @@ from cadence.sources.storage import stage
 
 BANDS, ROWS = 32, 5
 FILTER_BITS = 1 << 27  # 16 MB
+REFERENCES = 8
 
 
 def _arrays(parts: list[np.ndarray]) -> pa.Array:
@@ -141,14 +142,25 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _common(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """(centre, common): the shingles that most of up to ``REFERENCES`` classes around a centre have."""
+    h = F.xxhash64("node")
+    drawn = [F.min(F.when(F.pmod(h, F.lit(REFERENCES)) == k, F.struct(h, "node"))) for k in range(REFERENCES)]
+    chosen = around.groupBy("centre").agg(F.array_compact(F.array(*drawn)).alias("chosen"))
+    chosen = chosen.select("centre", F.size("chosen").alias("size"), F.explode("chosen.node").alias("node"))
+    items = chosen.join(sets, "node").select("centre", "size", F.explode("items").alias("item"))
+    often = items.groupBy("centre", "size", "item").agg(F.count(F.lit(1)).alias("times")).where("2 * times > size")
+    return often.groupBy("centre").agg(F.collect_list("item").alias("common"))  # less than two sets
+
+
 def _unmet(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs in one bucket but different components that can be ``percent`` similar."""
     found = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = found.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     around = found.join(split.select("band"), "band").select("centre", "node", "root").distinct()
-    around = around.join(sets, "node").join(
-        sets.select(F.col("node").alias("centre"), F.col("items").alias("common")), "centre"
-    )
+    around = stage(around, "around")
+    around = around.join(sets, "node").join(_common(around, sets), "centre", "left")
+    around = around.withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
     n = F.size("items")
     order = F.concat(F.array_except("items", "common"), F.array_intersect("items", "common"))
     early = F.slice(order, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)

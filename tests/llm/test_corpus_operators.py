@@ -142,6 +142,28 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert got[90].component_id == 90 and got[91].component_id == 91 and got[None].component_id is None
 
 
+def test_links_between_distant_copies_of_one_text(spark):
+    # Made-up copies with up to a fifth of their words changed or left out; some only link to each other.
+    rng = random.Random(12)
+    base = words(rng, 120, 10**6).split()
+    texts, last = [], base
+    for n in range(160):
+        copy = list(last if n % 5 == 4 else base)
+        for _ in range(rng.randrange(0, 22 if n % 5 < 4 else 4)):
+            copy[rng.randrange(len(copy))] = f"e{rng.randrange(9999)}"
+        del copy[: rng.choice([0, 0, 9])]
+        texts.append(" ".join(copy))
+        last = copy
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs(spark, texts, odd=False), words=1).collect()}
+    sets, root = [set(t.split()) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 3 and got == dict(enumerate(root))
+
+
 def test_similar_pairs_are_found_among_pages_of_one_template(spark):
     # Made-up pages: any two are 77% similar by their template, the two of a pair 80.2%.
     texts = []
