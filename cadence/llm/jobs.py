@@ -180,5 +180,5 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *[count(k) for k in personal_data.KINDS], _sha256(written(F.col("base_spans"))).alias("base_sha256"), written(F.col("spans")).alias("spans")
+        "doc_id", *[count(k) for k in personal_data.KINDS], _sha256(written(F.col("base_spans"))).alias("base_sha256"), written(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans")
     )

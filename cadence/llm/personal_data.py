@@ -2,20 +2,24 @@
 
 Strict patterns with checks (digit counts, Luhn sum, address parts) give the
 base spans, which always stand. High-recall generators propose further spans of
-any shape that such data takes. A gradient-boosted classifier learns from their
-surroundings to tell proposals that hold a base span from those that are clearly
-something else, such as dates. It then judges the rest, which it has not learnt
-from, and adds those above a threshold calibrated to a wanted precision.
+any shape that such data takes, keys and access tokens included. Gradient-boosted
+trees score each proposal by its form and its surroundings, and those above a
+threshold calibrated to a wanted precision are added.
+
+The trees learn from labelled examples. By default these are made from lists of
+forms and phrases (``EXAMPLES``), so a document gets the same spans in a table of
+any size; pass examples of your own to ``fit_judge`` to adapt them.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -34,11 +38,33 @@ STRICT = {
 LOOSE = {
     "address": r"""(?<![^\s@"'<>(),;:])[^\s@"'<>(),;:]++(?:@|\s?[(\[]at[)\]]\s?)[^\s@"'<>(),;]++""",
     "number": r"(?<![0-9A-Za-z])\+?\(?[0-9](?:[ ().\-/]{0,2}[0-9]){6,}+(?![0-9A-Za-z])",
+    "key": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])(?=[0-9_+/-]{0,40}[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+}
+# Made-up examples to learn from. In a form, 0 stands for any digit, x for a small hexadecimal one,
+# Q for any letter or digit, w for a small letter and C for the check digit that makes the Luhn sum right.
+EXAMPLES = {
+    1: [
+        "(000) 000-0000", "000-000-0000", "000 000 0000", "0000 000000", "000/0000000", "00 00 00 00 00", "0 0000 000000",
+        "0000.0000.0000.000C", "0000/0000/0000/000C", "00000.000000.0000C", "wwwww (at) wwwwwww.www", "wwww[at]wwwwww.ww",
+        "w.wwwwww (at) wwww.wwwww.ww", "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx",
+        "QQQQQQQQQQQQQQQQQQQQQQQQ", "ww_wwww_QQQQQQQQQQQQQQQQQQQQ", "QQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQQ",
+    ],
+    0: [
+        "00000000", "000000000", "0000000000000", "0000 0000", "0000-0000", "000.000.000", "978-0-00-000000-0", "0.0000000",
+        "00000/00000", "00.000.000", "00000000.00", "0000-00-00-00", "wwwww(at)wwwwww", "wwww[at]www",
+        "wwwwwwww-wwwwwww-wwwwww-00", "wwwwwwwwwwww0000wwwwwww", "www_00000000_000000", "wwwwwwww/wwwwww/wwwww0", "wwwwwwwwwwwwwwwwww0",
+    ],
+}
+PHRASES = {
+    1: ["phone: ", "call me at ", "Tel. ", "write to ", "contact ", "card ", 'token = "', "api_key=", "password: "],
+    0: ["order no. ", "measured ", "in total ", "ISBN ", "chapter ", "see file ", "of the year ", "worth "],
+    None: ["the ", "and then ", "de la ", "und das ", ". ", "", "| "],
 }
 # What a text must contain for a pattern to match; a search for it is cheap.
 NEEDS = {"email": "@", "phone": "+"}
 NEARBY = 24  # characters of context on either side
 CUES = {
+    "secret": r"(?i)token|key|secret|passw",
     "mail": r"(?i)mail|contact|kontakt|address|write",
     "phone": r"(?i)phone|tel|call|fax|mobil",
     "pay": r"(?i)card|pay|visa",
@@ -47,9 +73,30 @@ CUES = {
 
 
 def _features() -> dict[str, Column]:
-    """Surroundings of a proposal. Its own form is left out: the strict patterns decide by form."""
+    """Form and surroundings of a proposal."""
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count("found", F.lit(pattern))
+
+    digits = F.regexp_replace("found", "[^0-9]", "")
+    groups = F.filter(F.split("found", "[^0-9]+"), lambda x: x != "")
     return {
         "address": (F.col("kind") == "address").cast("int"),
+        "key": (F.col("kind") == "key").cast("int"),
+        "length": F.length("found"),
+        "digits": count("[0-9]"),
+        "groups": F.size(groups),
+        "first_group": F.length(F.get(groups, F.lit(0))),
+        "longest_group": F.array_max(F.transform(groups, F.length)),
+        "points": count("[.]"),
+        "dashes": count("-"),
+        "slashes": count("/"),
+        "blanks": count(" "),
+        "bracket": count(r"[(\[]"),
+        "host_parts": F.when(F.col("kind") == "address", count(r"\.[A-Za-z]{2,}")),
+        "changes": count("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"),
+        "words": count("[a-z]{5,}"),
+        "luhn": F.when(F.length(digits).between(12, 19), _luhn(digits).cast("int")),
         **{f"cue_{name}": F.col("before").rlike(cue).cast("int") for name, cue in CUES.items()},
         "digits_before": F.regexp_count("before", F.lit("[0-9]")),
         "digits_after": F.regexp_count("after", F.lit("[0-9]")),
@@ -85,13 +132,14 @@ def _valid(kind: Column, found: Column) -> Column:
 def _clearly_other(kind: Column, found: Column) -> Column:
     """Whether a proposal without a base span cannot be personal data.
 
-    So are addresses whose host has no dot, dates, decimal numbers, four numbers
-    that are no IP address, and card-length numbers with a wrong check digit.
+    So are addresses whose host has no dot, dates, decimal numbers and four numbers
+    that are no IP address (unless they make a valid card number), and card-length numbers with a wrong check digit.
     """
     digits = F.regexp_replace(found, "[^0-9]", "")
     date = r"^([0-9]{4}([-./])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}([-./])[0-9]{1,2}\3[0-9]{4})(?![0-9])"
     number = found.rlike(date) | found.rlike(r"^[0-9]+\.[0-9]+(\.[0-9]+\.[0-9]+)?$")
     wrong = F.when(F.length(digits) > 15, ~_luhn(digits)).otherwise(False)
+    number = number & ~F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False)
     return F.when(kind == "address", ~found.rlike(r"(@|[)\]]).*[^.]\.[^.]")).otherwise(number | wrong)
 
 
@@ -138,19 +186,19 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
 
 def _proposals(spans: DataFrame) -> DataFrame:
-    """The loose spans with their features.
+    """The loose spans that hold no base span and may be personal data, with their features.
 
-    ``label`` is 1 if a base span lies in them, 0 if they are clearly something else, and null if that is open.
+    Keys are proposed in any case, as a base span in one is chance.
     """
     base = F.col("kind").isin(*KINDS)
     ordered = W.partitionBy("id", "text_hash").orderBy("start", "end", "kind")
     reach = F.max(F.when(base, F.col("end"))).over(ordered.rowsBetween(W.unboundedPreceding, 0))
     following = F.min(F.when(base, F.col("start"))).over(ordered.rowsBetween(0, W.unboundedFollowing))
     inside = F.coalesce(reach > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
-    rows = spans.withColumn("inside", inside).where(~base)
-    rows = rows.withColumn("label", F.when(F.col("inside"), 1).when(_clearly_other(F.col("kind"), F.col("found")), 0))
+    rows = spans.withColumn("inside", inside & (F.col("kind") != "key")).where(~base & ~F.col("inside"))
     digits = F.regexp_count("found", F.lit("[0-9]"))
-    rows = rows.where((F.col("kind") == "address") | digits.between(7, 19))
+    rows = rows.where((F.col("kind") != "number") | digits.between(7, 19))
+    rows = rows.where((F.col("kind") == "key") | ~_clearly_other(F.col("kind"), F.col("found")))
     return rows.select("*", *[F.coalesce(v, F.lit(0)).cast("double").alias(f"f_{n}") for n, v in _features().items()])
 
 
@@ -169,51 +217,74 @@ def _score() -> Column:
     return F.floor(vector_to_array("probability")[1] * 100).cast("int")
 
 
-def _learn(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95, least: int = 200) -> Judge | None:
-    """A judge of open proposals.
+def made_up_examples(spark: SparkSession, each: int = 80) -> DataFrame:
+    """(id, text, label): ``each`` texts for every form of ``EXAMPLES``, with one made-up value each."""
+    forms = [(label, form) for label, listed in EXAMPLES.items() for form in listed]
+    table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(form).alias("form")) for label, form in forms])
+    h = lambda *key: F.pmod(F.xxhash64("id", *[F.lit(k) if isinstance(k, (int, str)) else k for k in key]), F.lit(1 << 40))
+    sets = {"0": "0123456789", "x": "0123456789abcdef", "w": "abcdefghijklmnopqrstuvwxyz"}
+    sets["Q"] = sets["0"] + sets["w"] + sets["w"].upper()
+
+    def fill(c: Column, i: Column) -> Column:
+        out = c
+        for mark, chars in sets.items():
+            out = F.when(c == mark, F.substring(F.lit(chars), (h(i) % len(chars)).cast("int") + 1, F.lit(1))).otherwise(out)
+        return out
+
+    def phrase(label: int | None, salt: str) -> Column:
+        listed = F.array(*[F.lit(x) for x in PHRASES[label]])
+        return F.get(listed, (h(salt) % len(PHRASES[label])).cast("int"))
+
+    rows = spark.range(len(forms) * each).withColumn("example", F.get(table, (F.col("id") % len(forms)).cast("int")))
+    rows = rows.select("id", "example.label", F.array_join(F.transform(F.split("example.form", ""), fill), "").alias("value"))
+    fits = F.filter(
+        F.array(*[F.lit(str(d)) for d in range(10)]),
+        lambda d: _luhn(F.regexp_replace(F.replace("value", F.lit("C"), d), "[^0-9]", "")),
+    )
+    card = F.col("value").rlike("^[0-9./]+C$")
+    rows = rows.withColumn("value", F.when(card, F.replace("value", F.lit("C"), fits[0])).otherwise(F.col("value")))
+    cue = F.when(h("cue") % 2 == 0, phrase(None, "p")).when(F.col("label") == 1, phrase(1, "p")).otherwise(phrase(0, "p"))
+    after = F.get(F.array(*[F.lit(x) for x in (" ", ". ", '" ', ", ", "")]), (h("after") % 5).cast("int"))
+    return rows.select("id", "label", F.concat(phrase(None, "first"), cue, "value", after, phrase(None, "last")).alias("text"))
+
+
+def fit_judge(examples: DataFrame, sample: int = 20_000, precision: float = 0.95) -> Judge:
+    """Trees and a threshold learnt from ``examples`` (id, text, label).
 
-    The trees are fitted on at most about ``sample`` labelled proposals, drawn by hash;
-    a quarter of them is held out to find the lowest score above which at least
-    ``precision`` of the proposals are known personal data. None if there are
-    no examples of both sorts, fewer than ``least`` labelled ones to learn from and
-    to measure a precision on, or no score is precise enough.
+    Every proposal in a text takes the text's ``label``: 1 for personal data, 0 for
+    anything else. At most about ``sample`` proposals are used, drawn by hash. A
+    quarter of them is held out to find the lowest score above which at least
+    ``precision`` of the proposals are personal data; if there is none, nothing passes.
     """
-    labelled = proposals.where("label is not null")
-    total = labelled.count()
-    if total < least:
-        return None
-    draw = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(1_000_000))
-    names = [f"f_{n}" for n in _features()]
-    chosen = labelled.where(draw < int(1_000_000 * min(1.0, sample / max(total, 1)))).withColumn("draw", draw)
-    chosen = stage(chosen.select("draw", "label", *names).coalesce(1), "examples")  # bounded by ``sample``
-    known = _vectors(chosen)
-    fit, held = known.where("draw % 4 != 0"), known.where("draw % 4 = 0")
-    if fit.select("label").distinct().count() < 2:
-        return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=10, seed=1, cacheNodeIds=False)
-    model = trees.fit(fit)
-    scored = model.transform(held).select(_score().alias("bin"), "label")
+    texts = examples.withColumn("text_hash", F.xxhash64("text"))
+    found = _proposals(_checked_spans(texts)).join(texts.select("id", "text_hash", "label").distinct(), ["id", "text_hash"])
+    found = stage(found.select("id", "start", "label", *[f"f_{n}" for n in _features()]), "proposals")
+    draw = F.pmod(F.xxhash64("id", "start"), F.lit(1_000_000))
+    share = min(1.0, sample / max(found.count(), 1))
+    chosen = stage(_vectors(found.where(draw < int(1_000_000 * share)).withColumn("draw", draw).coalesce(1)), "examples")
+    trees = GBTClassifier(maxIter=20, maxDepth=5, minInstancesPerNode=5, seed=1, cacheNodeIds=False)
+    model = trees.fit(chosen.where("draw % 4 != 0"))
+    scored = model.transform(chosen.where("draw % 4 = 0")).select(_score().alias("bin"), "label")
     above = W.orderBy(F.desc("bin"))
     bins = scored.groupBy("bin").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n"))  # at most 101 rows
-    share = F.sum("hits").over(above) / F.sum("n").over(above)
-    threshold = bins.withColumn("share", share).where(F.col("share") >= precision).agg(F.min("bin")).first()[0]
-    return None if threshold is None else Judge(model, threshold)
+    right = F.sum("hits").over(above) / F.sum("n").over(above)
+    threshold = bins.withColumn("right", right).where(F.col("right") >= precision).agg(F.min("bin")).first()[0]
+    return Judge(model, 101 if threshold is None else max(threshold, 50))
+
 
+@cache
+def default_judge(spark: SparkSession) -> Judge:
+    """The judge of the made-up examples, fitted once per session."""
+    return fit_judge(made_up_examples(spark))
 
-def added_spans(spans: DataFrame, judge: Judge | None = None) -> DataFrame | None:
-    """Proposals of open label that ``judge``, by default one fitted on ``spans``, takes for personal data."""
-    proposals = stage(_proposals(spans), "proposals")
-    judge = judge or _learn(proposals)
-    if judge is None:
-        return None
+
+def added_spans(spans: DataFrame, judge: Judge) -> DataFrame:
+    """The proposals that ``judge`` takes for personal data."""
     digits = F.regexp_replace("found", "[^0-9]", "")
     card = F.when(F.length(digits) >= 12, _luhn(digits)).otherwise(False)
-    kind = F.when(F.col("kind") == "address", "email").when(card, "card").otherwise("phone")
-    return (
-        judge.model.transform(_vectors(proposals.where("label is null")))
-        .where(_score() >= judge.threshold)
-        .select("id", "text_hash", kind.alias("kind"), "start", "end")
-    )
+    kind = F.when(F.col("kind") == "address", "email").when(F.col("kind") == "key", "key").when(card, "card").otherwise("phone")
+    scored = judge.model.transform(_vectors(_proposals(spans))).where(_score() >= judge.threshold)
+    return scored.select("id", "text_hash", kind.alias("kind"), "start", "end")
 
 
 def _checked_spans(base: DataFrame) -> DataFrame:
@@ -222,32 +293,23 @@ def _checked_spans(base: DataFrame) -> DataFrame:
     return stage(find_spans(base).where(~strict | _valid(F.col("kind"), F.col("found"))), "spans")
 
 
-def fit_judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Judge | None:
-    """A judge learnt from ``docs``, for tables too small to learn from or to treat several tables alike."""
-    base = pack(docs, id=id_col, text=text_col).withColumn("text_hash", F.xxhash64("text"))
-    return _learn(stage(_proposals(_checked_spans(base)), "proposals"))
-
-
 def find_personal_data(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", judge: Judge | None = None
 ) -> DataFrame:
     """``docs`` plus ``base_spans`` and ``spans``, arrays of (start, kind, end) in order of start.
 
     Places count code points, and ends are exclusive. Spans of one start are in
-    the order of ``KINDS``. A null or empty text has no spans; rows equal in id
+    the order of ``KINDS``, with keys last. A null or empty text has no spans; rows equal in id
     and text get the same spans, also with a null id. Columns with the new
-    names are replaced. Without a ``judge`` from ``fit_judge``, one is fitted on
-    ``docs``; a table with too few examples for that gets base spans only.
+    names are replaced. ``judge`` comes from ``fit_judge``, by default that of the made-up examples.
     """
     base = pack(docs, id=id_col, text=text_col).withColumn("text_hash", F.xxhash64("text"))
     strict = F.col("kind").isin(*KINDS)
     spans = _checked_spans(base)
     columns = ["id", "text_hash", "kind", "start", "end"]
     every = spans.where(strict).select(*columns, F.lit(True).alias("base"))
-    added = added_spans(spans, judge)
-    if added is not None:
-        every = every.union(added.select(*columns, F.lit(False)))
-    rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
+    every = every.union(added_spans(spans, judge or default_judge(docs.sparkSession)).select(*columns, F.lit(False)))
+    rank = F.array_position(F.array(*[F.lit(k) for k in (*KINDS, "key")]), F.col("kind"))
     entry = F.struct("start", rank.alias("rank"), "end", "kind", "base")
     by_doc = every.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(entry)).alias("all"))
     none = F.array().cast("array<struct<start:bigint,kind:string,end:bigint>>")

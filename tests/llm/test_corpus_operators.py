@@ -300,16 +300,22 @@ def test_personal_data_of_repeated_rows(spark):
 
 
 def test_personal_data_of_other_forms_is_added(spark):
-    # Invented addresses and numbers.
-    known = [f"Phone: +1 (555) 010-{n:04}. Please write to: user{n}@mail.example.com, thanks" for n in range(300)]
-    other = [f"It was measured as 3.{n + 1000000} on 2024-01-{n % 28 + 10} 10:30 in the first trial" for n in range(300)]
-    new = ["Phone: (555) 010-9999. Please", "Please write to: name (at) example.org, thanks", "It was measured as 12345678 on the first trial"]
-    large, small = docs(spark, new + known + other), docs(spark, new, odd=False)
-    judge = personal_data.fit_judge(large)
-    for found in (personal_data.find_personal_data(large), personal_data.find_personal_data(small, judge=judge)):
-        rows = found.where("doc_id < 3").collect()
-        got = {r.doc_id: [(s.kind, new[r.doc_id][s.start : s.end]) for s in r.spans] for r in rows}
-        assert got == {0: [("phone", "(555) 010-9999")], 1: [("email", "name (at) example.org")], 2: []}
+    # Invented addresses, numbers and keys.
+    rng = random.Random(11)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    found = [f"reach us: ({digits(3)}) 555-{digits(4)} today" for _ in range(40)]
+    found += [f"so {rng.choice(['ann', 'bob.lee'])} (at) example{digits(1)}.org wrote" for _ in range(40)]
+    found += [f'then token = "{"".join(rng.choice("0123456789abcdef") for _ in range(40))}" there' for _ in range(40)]
+    found += ["paid with 4111.1111.1111.1111 there"] * 10
+    clean = [f"It was measured as 3.{digits(7)} on 2024-01-{n % 28 + 10} 10:30 in trial {n}" for n in range(60)]
+    clean += [f"see chapter-{n}-of-the-second-book and item {digits(8)}, worth 12.000.000" for n in range(60)]
+    rows = personal_data.find_personal_data(docs(spark, found + clean, odd=False)).collect()
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in rows}
+    hits = [bool(got[n]) for n in range(len(found))]
+    assert min(sum(hits[a : a + 40]) / len(hits[a : a + 40]) for a in (0, 40, 80, 120)) >= 0.9
+    assert sum(bool(got[n]) for n in range(len(found), len(got))) <= 0.05 * len(clean)
+    alone = personal_data.find_personal_data(docs(spark, found[:3], odd=False)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in alone} == {n: got[n] for n in range(3)}
 
 
 def test_every_operator_takes_an_empty_table(spark, specs):
