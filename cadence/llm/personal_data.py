@@ -253,8 +253,8 @@ def fit_judge(examples: DataFrame, sample: int = 20_000, precision: float = 0.95
 
     Every proposal in a text takes the text's ``label``: 1 for personal data, 0 for
     anything else. At most about ``sample`` proposals are used, drawn by hash. A
-    quarter of them is held out to find the lowest score above which at least
-    ``precision`` of the proposals are personal data; if there is none, nothing passes.
+    quarter of them is held out to find the scores above which at least
+    ``precision`` of the proposals are personal data; if there are none, nothing passes.
     """
     texts = examples.withColumn("text_hash", F.xxhash64("text"))
     found = _proposals(_checked_spans(texts)).join(texts.select("id", "text_hash", "label").distinct(), ["id", "text_hash"])
@@ -268,8 +268,11 @@ def fit_judge(examples: DataFrame, sample: int = 20_000, precision: float = 0.95
     above = W.orderBy(F.desc("bin"))
     bins = scored.groupBy("bin").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n"))  # at most 101 rows
     right = F.sum("hits").over(above) / F.sum("n").over(above)
-    threshold = bins.withColumn("right", right).where(F.col("right") >= precision).agg(F.min("bin")).first()[0]
-    return Judge(model, 101 if threshold is None else max(threshold, 50))
+    good = right >= precision
+    limits = bins.withColumn("good", good).agg(F.min(F.when(F.col("good"), F.col("bin"))), F.max(F.when(~F.col("good"), F.col("bin"))))
+    lowest, below = limits.first()
+    # Half-way to the scores that are not precise enough, but at least even odds.
+    return Judge(model, 101 if lowest is None else max(50, (lowest + min(lowest, below or 0)) // 2))
 
 
 @cache
