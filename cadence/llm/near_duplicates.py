@@ -8,11 +8,11 @@
    copies that is the text most of them derive from.
 3. Edges are confirmed on the full shingle sets and joined into components.
 4. Buckets whose classes are still in different components may hold more links.
-   They are found by prefixes: all sets around one centre are put in one order,
-   with the shingles that most of them share last. Of two sets that are similar enough, the first
-   shared shingle stands so early in both that enough others can follow it. So only
-   classes that share such a shingle are compared, which texts of one template
-   that differ too much do not.
+   Each class is described by how it differs from the shingles that most texts
+   around its centre have. Classes that differ little are linked to the closest
+   one, as their similarity follows from the numbers alone. Other pairs are only
+   compared if they share enough of their differences, which is tested on the
+   rarest ones first; texts that merely follow one template do not.
 
 Equal bands only ever propose an edge. With 32 bands of 5 rows, two sets of
 similarity 0.8 share no band about three times in a million.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = now
 
 
+def _joined(roots: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``roots`` after its components are joined by further ``links`` (a, b)."""
+    links = stage(links, name)
+    if links.isEmpty():
+        return roots
+    return stage(connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)), "roots")
+
+
 def _possible(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``ids`` (column node), and perhaps a few others.
 
@@ -153,30 +161,57 @@ def _common(around: DataFrame, sets: DataFrame) -> DataFrame:
     return often.groupBy("centre").agg(F.collect_list("item").alias("common"))  # less than two sets
 
 
-def _unmet(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one bucket but different components that can be ``percent`` similar."""
+def _differences(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each class of a bucket that spans components differs from the text around its centre.
+
+    Columns: centre, node, ``diff`` (shingles that only the class or only the
+    common text has), their number, and ``slack``. Two classes whose slacks add
+    up to 0 or more are similar enough whatever they share of their differences.
+    """
     found = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = found.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    around = found.join(split.select("band"), "band").select("centre", "node", "root").distinct()
-    around = stage(around, "around")
-    around = around.join(sets, "node").join(_common(around, sets), "centre", "left")
-    around = around.withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
-    n = F.size("items")
-    order = F.concat(F.array_except("items", "common"), F.array_intersect("items", "common"))
-    early = F.slice(order, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
-    rows = around.select("centre", "node", "root", n.alias("n"), F.posexplode(early).alias("at", "item"))
-    centre_root = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    rows = rows.join(centre_root, "centre", "left").withColumn("outside", F.col("root") != F.coalesce("centre_root", "centre"))
-    rows = stage(rows.drop("centre_root"), "prefixes")
-    a, b = rows.where("outside").alias("a"), rows.alias("b")
-    needed = percent * (F.col("a.n") + F.col("b.n"))
+    around = stage(found.join(split.select("band"), "band").select("centre", "node").distinct(), "around")
+    both = around.join(sets, "node").join(_common(around, sets), "centre", "left")
+    common = F.coalesce("common", F.array().cast("array<bigint>"))
+    diff = F.concat(F.array_except("items", common), F.array_except(common, "items"))
+    both = both.select("centre", "node", F.size("items").alias("n"), diff.alias("diff"))
+    both = both.withColumn("n_diff", F.size("diff"))
+    slack = (100 - percent) * F.col("n") - (100 + percent) * F.col("n_diff")
+    return stage(both.select("centre", "node", "diff", "n_diff", slack.alias("slack")), "differences")
+
+
+def _hubs(differences: DataFrame) -> DataFrame:
+    """(centre, hub, best): the class closest to the common text, and its slack."""
+    hubs = differences.groupBy("centre").agg(F.max(F.struct("slack", "node")).alias("h"))
+    return hubs.select("centre", F.col("h.node").alias("hub"), F.col("h.slack").alias("best"))
+
+
+def _unmet(differences: DataFrame, hubs: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one centre but in different components that can be ``percent`` similar.
+
+    All classes whose slacks suffice are linked to the hub already. Any other
+    pair must share some of its differences, and the first that it shares, from
+    rare to frequent, must leave enough of them to follow.
+    """
+    weight = 2 * (100 + percent)
+    able = differences.join(hubs, "centre").withColumn("lack", F.greatest(F.lit(1), -(F.col("slack") + F.col("best"))))
+    able = able.where(weight * F.col("n_diff") >= F.col("lack")).join(roots, "node", "left")
+    able = able.withColumn("root", F.coalesce("root", "node"))
+    rows = able.select("centre", "node", "root", "n_diff", "slack", "lack", F.explode("diff").alias("item"))
+    often = rows.groupBy("centre", "item").agg(
+        F.count(F.lit(1)).alias("times"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    order = Window.partitionBy("centre", "node").orderBy("times", "item")
+    rows = rows.join(often, ["centre", "item"]).withColumn("left", F.col("n_diff") - F.row_number().over(order) + 1)
+    rows = rows.where((weight * F.col("left") >= F.col("lack")) & (F.col("low") != F.col("high")))
+    rows = stage(rows.select("centre", "item", "node", "root", "slack", "left"), "prefixes")
+    a, b = rows.alias("a"), rows.alias("b")
     pairs = a.join(
         b,
         (F.col("a.centre") == F.col("b.centre"))
         & (F.col("a.item") == F.col("b.item"))
-        & (F.col("a.root") != F.col("b.root"))
-        & ((100 + percent) * (F.col("a.n") - F.col("a.at")) >= needed)
-        & ((100 + percent) * (F.col("b.n") - F.col("b.at")) >= needed),
+        & (F.col("a.root") < F.col("b.root"))
+        & (weight * F.least("a.left", "b.left") >= -(F.col("a.slack") + F.col("b.slack"))),
     )
     return _edges(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
@@ -217,9 +252,11 @@ def near_duplicate_groups(
     sets = stage(_full_sets(texts, words), "shingles")
     links = stage(_confirmed(_edges(stars.select(F.col("node").alias("a"), F.col("centre").alias("b"))), sets, percent), "links")
     roots = stage(connected_components(links), "roots")
-    more = stage(_confirmed(_unmet(members, roots, sets, percent), sets, percent), "more-links")
-    if not more.isEmpty():
-        roots = stage(connected_components(links.union(more)), "roots")
+    differences = _differences(members, roots, sets, percent)
+    hubs = _hubs(differences)
+    close = differences.join(hubs, "centre").where("slack + best >= 0").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    roots = _joined(roots, close.where("a != b"), "close")
+    roots = _joined(roots, _confirmed(_unmet(differences, hubs, roots, percent), sets, percent), "more-links")
 
     named = classes.select("s1", "s2", "node")
     named = named.join(roots, "node", "left").select("s1", "s2", F.coalesce("root", "node").alias("node"))
