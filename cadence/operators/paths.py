@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT_ROLES, LogRoles
 from cadence.functions import hour_of, round_half_even
+from cadence.operators.common import with_totals
+from cadence.sources.storage import stage
 
 
-def navigation_flow(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """(from_action, to_action, n, pct) for behavioural actions that follow each other within an entity's day.
+def placed_actions(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """Behavioural actions that have an entity and a time."""
+    return events.where(
+        F.col(roles.entity).isNotNull() & F.col(roles.time).isNotNull() & F.col(roles.action).isin(list(roles.actions))
+    )
+
+
+def moves(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """(entity, from_action, to_action) for behavioural actions that follow each other within an entity's day.
 
     Exact repeated events count once; events of the same moment go by action
     name. Events are ordered within each hour, then the last action of an hour is
@@ -19,18 +29,92 @@ def navigation_flow(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataF
     """
     entity, time, action = roles.entity, roles.time, roles.action
     hours = [entity, "_day", "_hour"]
-    kept = events.where(F.col(entity).isNotNull() & F.col(time).isNotNull() & F.col(action).isin(list(roles.actions)))
-    kept = kept.select(entity, time, roles.session, action, F.to_date(time).alias("_day"), hour_of(time).alias("_hour"))
+    kept = placed_actions(events, roles).select(entity, time, roles.session, action, F.to_date(time).alias("_day"), hour_of(time).alias("_hour"))
     kept = kept.repartition(*hours).dropDuplicates()
 
     after = F.lead(action).over(Window.partitionBy(*hours).orderBy(time, action))
-    inside = kept.select(F.col(action).alias("from_action"), after.alias("to_action"))
+    inside = kept.select(entity, F.col(action).alias("from_action"), after.alias("to_action"))
     moment = F.struct(F.col(time).alias("at"), F.col(action).alias("action"))
     ends = kept.groupBy(*hours).agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
     following = F.lead("first.action").over(Window.partitionBy(entity, "_day").orderBy("_hour"))
-    between = ends.select(F.col("last.action").alias("from_action"), following.alias("to_action"))
+    between = ends.select(entity, F.col("last.action").alias("from_action"), following.alias("to_action"))
+
+    return inside.union(between).where("to_action is not null")
 
-    moves = inside.union(between).where("to_action is not null")
-    counts = moves.groupBy("from_action", "to_action").agg(F.count(F.lit(1)).alias("n"))
+
+def navigation_flow(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
+    """(from_action, to_action, n, pct): how often each of the :func:`moves` is made, and its share of all from there."""
+    counts = moves(events, roles).groupBy("from_action", "to_action").agg(F.count(F.lit(1)).alias("n"))
     share = 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("from_action"))
     return counts.withColumn("pct", round_half_even(share, 4))
+
+
+def transition_signals(
+    events: DataFrame, passed: DataFrame, roles: LogRoles = DEFAULT_ROLES, digits: int = 6
+) -> DataFrame:
+    """How the share of each move among an entity's moves goes with ``passed`` (1 or 0).
+
+    Every entity weighs the same, and one that never makes a move has a share of
+    0 in it. These zeros are counted, not stored: mean and deviation of all
+    entities follow from those that make the move.
+    """
+    entity = roles.entity
+    made = moves(events, roles).join(passed.select(entity, "passed"), entity)
+    counts = made.groupBy(entity, "passed", "from_action", "to_action").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(entity))
+    shares = counts.withColumn("share", 100.0 * F.col("n") / total)
+    students = counts.select(entity, "passed").distinct()
+    sizes = students.agg(F.count_if(F.col("passed") == 1).alias("n1"), F.count_if(F.col("passed") == 0).alias("n0"))
+
+    per = shares.groupBy("from_action", "to_action").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum(F.when(F.col("passed") == 1, F.col("share")).otherwise(0.0)).alias("s1"),
+        F.sum(F.when(F.col("passed") == 0, F.col("share")).otherwise(0.0)).alias("s0"),
+        F.avg("share").alias("mean"),
+        F.var_pop("share").alias("var"),
+        (F.min("share") < F.max("share")).alias("differs"),
+    )
+    per = with_totals(per, sizes).withColumn("n", F.col("n1") + F.col("n0"))
+    pass_share, fail_share = F.try_divide("s1", "n1"), F.try_divide("s0", "n0")
+    part = F.col("k") / F.col("n")
+    deviation = F.sqrt(part * F.col("var") + part * (1 - part) * F.col("mean") * F.col("mean"))
+    r = (pass_share - fail_share) * F.sqrt(F.col("n1") * F.col("n0")) / F.col("n") / deviation
+    varies = (F.col("differs") | (F.col("k") < F.col("n"))) & (F.col("n1") > 0) & (F.col("n0") > 0)
+    out = per.select(
+        "from_action",
+        "to_action",
+        round_half_even(pass_share, digits).alias("pass_share"),
+        round_half_even(fail_share, digits).alias("fail_share"),
+        F.when(varies, round_half_even(r, digits)).alias("correlation"),
+    )
+    # At most one row per pair of actions, so one task can rank them.
+    order = Window.orderBy(F.abs("correlation").desc_nulls_last(), "from_action", "to_action")
+    return out.withColumn("rank", F.when(F.col("correlation").isNotNull(), F.row_number().over(order)))
+
+
+def frequent_day_paths(
+    events: DataFrame, percent: int = 5, shortest: int = 3, roles: LogRoles = DEFAULT_ROLES
+) -> DataFrame:
+    """(path, n_actions, n_days, pct): ordered lists of actions that at least ``percent`` of all entity-days contain.
+
+    Other actions may lie between those of a path. Exact repeated events count
+    once; events of the same moment go by action name. A day is one row, so an
+    entity's day has to fit in a task. PrefixSpan extends only paths that are
+    frequent themselves, and no length ends the search.
+    """
+    entity, time, action = roles.entity, roles.time, roles.action
+    kept = placed_actions(events, roles).select(entity, time, roles.session, action).dropDuplicates()
+    steps = F.array_sort(F.collect_list(F.struct(time, action)))
+    days = kept.groupBy(entity, F.to_date(time).alias("day")).agg(steps.alias("steps"))
+    sequence = F.transform(F.col("steps").getField(action), lambda a: F.array(a))
+    days = stage(days.select(sequence.alias("sequence")), "day-sequences")
+    # Just below the wanted share, as that product is rounded; the exact test follows.
+    search = PrefixSpan(minSupport=percent / 100 * (1 - 1e-9), maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    found = with_totals(search.findFrequentSequentialPatterns(days), days.agg(F.count(F.lit(1)).alias("n")))
+    found = found.where((F.size("sequence") >= shortest) & (100 * F.col("freq") >= percent * F.col("n")))
+    return found.select(
+        F.array_join(F.flatten("sequence"), " > ").alias("path"),
+        F.size("sequence").alias("n_actions"),
+        F.col("freq").alias("n_days"),
+        round_half_even(100.0 * F.col("freq") / F.col("n"), 4).alias("pct"),
+    )

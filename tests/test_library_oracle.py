@@ -3,10 +3,12 @@
 import pytest
 
 from cadence import sources
-from cadence.plans import context, explain, outcomes, paths, patterns, prediction, prepare, reference_sql, signals, stability, validation, weekly
+from cadence.plans import contacts, context, explain, outcomes, paths, patterns, prediction, prepare, reference_sql, signals, stability, validation, weekly
 from tests.oracle import assert_same, run_sql
 
 JOBS = {
+    "transition_signals": paths.transition_signals,
+    "feedback_follow_up": contacts.feedback_follow_up,
     "success_signals": signals.success_signals,
     "navigation_flow": paths.navigation_flow,
     "first_archetype": validation.first_archetype,
