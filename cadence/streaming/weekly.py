@@ -51,8 +51,9 @@ def _no_partials(spark: SparkSession, roles: LogRoles) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Partials of the same (entity, week, session) added up."""
-    return partials.groupBy(roles.entity, WEEK, "_session", "bucket").agg(
+    """Partials of the same (entity, week, session) added up; they keep their bucket, if they have one."""
+    keys = [c for c in (roles.entity, WEEK, "_session", "bucket") if c in partials.columns]
+    return partials.groupBy(*keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in _count_columns(roles)], F.bit_or("_days").alias("_days")
     )
 
