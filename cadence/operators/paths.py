@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +96,41 @@ def transition_signals(
     return out.withColumn("rank", F.when(F.col("correlation").isNotNull(), F.row_number().over(order)))
 
 
+def _longer_paths(frequent: list[tuple[int, ...]], n_actions: int) -> list[tuple[int, ...]]:
+    """Paths of one more action that stay frequent, as far as known, whichever action is left out."""
+    known = set(frequent)
+    grown = (path + (action,) for path in sorted(frequent) for action in range(n_actions))
+    return [path for path in grown if all(path[:i] + path[i + 1 :] in known for i in range(len(path)))]
+
+
+def _days_with(days: DataFrame, paths: list[tuple[int, ...]], n_actions: int) -> dict[tuple[int, ...], int]:
+    """How many rows of ``days`` contain each of ``paths`` (sorted). One pass; a task sends one count per path."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(paths), dtype="int64")
+        for batch in batches:
+            actions = batch.column(0).flatten().to_numpy()
+            ends = batch.column(0).value_lengths().to_numpy().cumsum(dtype="int64")
+            starts = np.append(0, ends)[:-1]
+            places, none = np.arange(1, len(actions) + 1), len(actions) + 1
+            # after[a][i] is the place behind the first a from place i on.
+            after = [
+                np.append(np.minimum.accumulate(np.where(actions == a, places, none)[::-1])[::-1], [none, none])
+                for a in range(n_actions)
+            ]
+            for prefix, same in groupby(enumerate(paths), key=lambda numbered: numbered[1][:-1]):
+                at, end = starts, ends
+                for action in prefix:
+                    at = after[action][at]
+                    at, end = at[at <= end], end[at <= end]
+                for i, path in same:
+                    counts[i] += np.count_nonzero(after[path[-1]][at] <= end)
+        yield pa.RecordBatch.from_pydict({"path": np.arange(len(paths)), "n": counts})
+
+    per_task = days.select("actions").mapInArrow(run, "path bigint, n bigint")
+    return {paths[r["path"]]: r["n"] for r in per_task.groupBy("path").agg(F.sum("n").alias("n")).collect()}
+
+
 def frequent_day_paths(
     events: DataFrame, percent: int = 5, shortest: int = 3, roles: LogRoles = DEFAULT_ROLES
 ) -> DataFrame:
@@ -99,22 +138,23 @@ def frequent_day_paths(
 
     Other actions may lie between those of a path. Exact repeated events count
     once; events of the same moment go by action name. A day is one row, so an
-    entity's day has to fit in a task. PrefixSpan extends only paths that are
-    frequent themselves, and no length ends the search.
+    entity's day has to fit in a task. Paths grow by one action per pass over the
+    days, and only from frequent ones, until none is left; no length ends the
+    search. Days stay where they are: only counts are sent.
     """
     entity, time, action = roles.entity, roles.time, roles.action
-    kept = placed_actions(events, roles).select(entity, time, roles.session, action).dropDuplicates()
+    kept = placed_actions(events, roles).select(entity, time, roles.session, action, F.to_date(time).alias("day"))
+    kept = kept.repartition(entity, "day").dropDuplicates()
     steps = F.array_sort(F.collect_list(F.struct(time, action)))
-    days = kept.groupBy(entity, F.to_date(time).alias("day")).agg(steps.alias("steps"))
-    sequence = F.transform(F.col("steps").getField(action), lambda a: F.array(a))
-    days = stage(days.select(sequence.alias("sequence")), "day-sequences")
-    # Just below the wanted share, as that product is rounded; the exact test follows.
-    search = PrefixSpan(minSupport=percent / 100 * (1 - 1e-9), maxPatternLength=2**31 - 1, sequenceCol="sequence")
-    found = with_totals(search.findFrequentSequentialPatterns(days), days.agg(F.count(F.lit(1)).alias("n")))
-    found = found.where((F.size("sequence") >= shortest) & (100 * F.col("freq") >= percent * F.col("n")))
-    return found.select(
-        F.array_join(F.flatten("sequence"), " > ").alias("path"),
-        F.size("sequence").alias("n_actions"),
-        F.col("freq").alias("n_days"),
-        round_half_even(100.0 * F.col("freq") / F.col("n"), 4).alias("pct"),
-    )
+    steps = kept.groupBy(entity, "day").agg(steps.alias("steps")).select(F.col("steps").getField(action).alias("steps"))
+    names = F.array(*[F.lit(a) for a in roles.actions])
+    numbers = F.transform("steps", lambda a: (F.array_position(names, a) - 1).cast("tinyint"))
+    days = stage(steps.select(numbers.alias("actions")), "day-sequences")
+
+    n, found, frequent = days.count(), [], [()]
+    while frequent := _longer_paths(frequent, len(roles.actions)):
+        counts = _days_with(days, frequent, len(roles.actions))
+        frequent = [path for path in frequent if n and 100 * counts.get(path, 0) >= percent * n]
+        found += [(" > ".join(roles.actions[a] for a in p), len(p), counts[p]) for p in frequent if len(p) >= shortest]
+    paths = events.sparkSession.createDataFrame(found, "path string, n_actions int, n_days bigint")
+    return paths.withColumn("pct", round_half_even(100.0 * F.col("n_days") / F.lit(n), 4))

@@ -3,10 +3,11 @@
 import hashlib
 import hmac
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
+from cadence.operators import paths
 from cadence.operators.paths import frequent_day_paths
 from cadence.operators.pseudonyms import pseudonymize
 
@@ -31,6 +32,17 @@ def test_frequent_paths_equal_all_shared_subsequences(spark):
     assert all(r.pct == 100 * r.n_days / len(days) and r.n_actions == r.path.count(">") + 1 for r in got)
 
 
+def test_paths_are_counted_where_the_days_lie(spark):
+    days = [[0, 1, 2, 1], [], [1, 0, 0], [2], [0, 2, 1, 0, 1]] * 3
+    table = spark.createDataFrame([(d,) for d in days], "actions array<tinyint>").repartition(4)
+    wanted = [p for n in (1, 2, 3) for p in product(range(3), repeat=n)]
+    expected = {p: sum(p in set(combinations(d, len(p))) for d in days) for p in wanted}
+    got = {}
+    for n in (1, 2, 3):
+        got |= paths._days_with(table, [p for p in wanted if len(p) == n], 3)
+    assert got == expected
+
+
 def test_pseudonyms_depend_on_id_and_secret_alone(spark):
     ids = ["STU_1", "stu_1", "STU_1 ", "", None, "STU_1", "\u00e9", "e\u0301"]
     df = spark.createDataFrame([(n, i) for n, i in enumerate(ids)], "n int, Student_ID string")
