@@ -113,6 +113,16 @@ def test_a_forest_stops_growing_at_its_leaf_share(spark):
     assert all(tree.numNodes <= 100 for tree in small.trees)
 
 
+def test_a_forest_depends_on_its_rows_alone(spark):
+    rows = spark.range(600).select(
+        *[(F.xxhash64("id", F.lit(i)) % 100).cast("double").alias(c) for i, c in enumerate("xy")],
+        (F.col("id") % 2).cast("int").alias("passed"),
+        F.lit(1.0).alias("weight"),
+    )
+    few, many = (pr.fit_forest(rows.repartition(n), ["x", "y"], trees=3, max_depth=5).toDebugString for n in (2, 30))
+    assert few.split("\n", 1)[1] == many.split("\n", 1)[1]
+
+
 def test_patterns_in_two_dimensions_stay_apart(spark, school, weekly):
     labels = patterns.week_patterns(spark, school, k=2, n_init=2, weekly=weekly)
     points = patterns.project_2d(spark, school, labels)
