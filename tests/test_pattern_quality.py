@@ -1,5 +1,6 @@
 """Centres matched between restarts, the exact silhouette, and the sweep over k, against brute force."""
 
+import datetime as dt
 from itertools import permutations
 
 import numpy as np
@@ -63,3 +64,13 @@ def test_quality_and_choice_of_k_agree(spark, sf001):
     quality = {r.k: r for r in patterns.kmeans_quality(spark, sf001, 2, 4, n_init=3).collect()}
     assert {k: (r.inertia, r.chosen) for k, r in quality.items()} == {k: (r.inertia, r.chosen) for k, r in chosen.items()}
     assert all(r.centre_shift >= 0 for r in quality.values()) and sum(r.chosen for r in quality.values()) == 1
+
+
+def test_fits_settle_before_they_pass_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(f"E{i}", dt.date(2025, 9, 1), *map(float, x)) for i, x in enumerate(rng.normal(size=(2000, 2)))]
+    table = spark.createDataFrame(rows, "Student_ID string, week_start date, a double, b double").cache()
+    passes, sums = [], cl._cluster_sums
+    monkeypatch.setattr(cl, "_cluster_sums", lambda *args: passes.append(1) or sums(*args))
+    cl.sweep_fits(table, ["a", "b"], [4, 5], n_init=3)
+    assert len(passes) <= 3
