@@ -74,3 +74,15 @@ def test_fits_settle_before_they_pass_over_all_rows(spark, monkeypatch):
     monkeypatch.setattr(cl, "_cluster_sums", lambda *args: passes.append(1) or sums(*args))
     cl.sweep_fits(table, ["a", "b"], [4, 5], n_init=3)
     assert len(passes) <= 3
+
+
+def test_silhouettes_of_all_label_columns_share_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, one, two = rng.normal(size=(300, 2)), rng.integers(0, 3, 300), rng.integers(0, 5, 300)
+    rows = [(f"E{i}", dt.date(2025, 9, 1), *map(float, p), int(one[i]), int(two[i])) for i, p in enumerate(x)]
+    table = spark.createDataFrame(rows, "Student_ID string, week_start date, a double, b double, one int, two int")
+    passes = []
+    monkeypatch.setattr(cl, "sample_rows", lambda *args, f=cl.sample_rows: passes.append(1) or f(*args))
+    got = {r.label: r.score for r in cl.silhouettes(table, ["a", "b"], ["one", "two"]).collect()}
+    assert len(passes) == 1
+    assert np.isclose(got["one"], silhouette(x, one)) and np.isclose(got["two"], silhouette(x, two))
