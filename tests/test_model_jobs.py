@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.operators import features as feat
 from cadence.operators import prediction as pr
 from cadence.plans import explain, patterns, prediction
 from cadence.plans.weekly import weekly_table
@@ -128,3 +129,12 @@ def test_patterns_in_two_dimensions_stay_apart(spark, school, weekly):
     points = patterns.project_2d(spark, school, labels)
     assert points.count() == weekly.count() and points.where("x is null or y is null").count() == 0
     assert patterns.silhouette_score_full(spark, school, labels, weekly).first().score > 0.2
+
+
+def test_early_windows_share_one_reading_of_the_log(spark, school, monkeypatch):
+    volumes, shapes = [], []
+    monkeypatch.setattr(pr, "session_volume", lambda *args, f=pr.session_volume: volumes.append(1) or f(*args))
+    monkeypatch.setattr(feat, "weekly_counts", lambda *args, f=feat.weekly_counts, **more: shapes.append(1) or f(*args, **more))
+    got = prediction.cluster_on_early_window(spark, school, weeks=(3, 4), trees=3, k=2)
+    assert sorted({r.weeks for r in got.collect()}) == [3, 4]
+    assert len(volumes) == 1 == len(shapes)
