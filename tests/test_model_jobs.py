@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.operators import explain as explain_operators
 from cadence.operators import features as feat
 from cadence.operators import prediction as pr
 from cadence.plans import explain, patterns, prediction
@@ -138,3 +140,24 @@ def test_early_windows_share_one_reading_of_the_log(spark, school, monkeypatch):
     got = prediction.cluster_on_early_window(spark, school, weeks=(3, 4), trees=3, k=2)
     assert sorted({r.weeks for r in got.collect()}) == [3, 4]
     assert len(volumes) == 1 == len(shapes)
+
+
+def test_shap_visits_each_node_once(monkeypatch):
+    # A full tree of depth 10 over ten features: visiting nodes is cheap, unwinding every path is not.
+    depth, inner = 10, 2**10 - 1
+    n = 2 * inner + 1
+    node = np.arange(n)
+    level = np.floor(np.log2(node + 1)).astype(int)
+    tree = {
+        "left": np.where(node < inner, 2 * node + 1, -1), "right": np.where(node < inner, 2 * node + 2, -1), "feature": level,
+        "thr": np.full(n, 0.5), "cover": 2.0 ** (depth - level), "value": node % 2 * 1.0,
+    }
+    takes = []
+    monkeypatch.setattr(explain_operators.np, "zeros_like", lambda x, f=np.zeros_like: takes.append(1) or f(x))
+    x = np.random.default_rng(1).integers(0, 2, (50, depth)).astype(float)
+    phi = np.zeros(x.shape)
+    explain_operators._tree_shap(tree, x, phi)
+    at = np.zeros(len(x), dtype=int)
+    for i in range(depth):
+        at = 2 * at + 1 + (x[:, i] > 0.5)
+    assert np.allclose(phi.sum(1) + 0.5, tree["value"][at]) and len(takes) == inner
