@@ -336,6 +336,6 @@ def test_weekly_counts_are_not_held_per_session(spark):
     rows = [("S1", "2025-09-01 07:00:00", "x", "Login", 0), ("S1", "2025-09-02 07:00:00", None, "Login", 0), ("S2", "2025-09-01 07:00:00", None, "Login", 0)]
     weekly = feat.weekly_features(events(spark, rows))
     assert {r.Student_ID: (r.n_sessions, r.active_days, r.total_actions) for r in weekly.collect()} == {"S1": (1, 2, 2), "S2": (0, 1, 1)}
-    aggregates = [line for line in plan(weekly).split("\n") if "Aggregate(keys=" in line]
+    aggregates = [line for line in physical_plan(weekly).split("\n") if "Aggregate(keys=" in line]
     per_session = [line for line in aggregates if "Session_ID" in line.split("functions=")[0]]
     assert per_session and all("functions=[]" in line for line in per_session)
