@@ -161,3 +161,18 @@ def test_shap_visits_each_node_once(monkeypatch):
     for i in range(depth):
         at = 2 * at + 1 + (x[:, i] > 0.5)
     assert np.allclose(phi.sum(1) + 0.5, tree["value"][at]) and len(takes) == inner
+
+
+def test_forest_is_grown_in_groups_from_rows_in_one_place(spark):
+    rows = spark.range(400).selectExpr("cast(id % 20 as double) x", "cast(id % 7 as double) y", "1.0 weight")
+    rows = rows.selectExpr("*", "cast(x + y > 12 as int) passed").repartition(9)
+    partitions = []
+    fit = pr.RandomForestClassifier.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pr.RandomForestClassifier, "fit", lambda rf, data: partitions.append(data.rdd.getNumPartitions()) or fit(rf, data))
+        model = pr.fit_forest(rows, ["x", "y"], trees=14)
+    assert partitions == [1] * pr.FIT_GROUPS  # statistics of the nodes are sent once, not once per partition
+    assert model.getNumTrees == len(model.trees) == 14
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in model.trees}) > 1
+    scored = pr.score(model, rows, ["x", "y"], ["passed"])
+    assert scored.where("passed = prediction").count() > 380
