@@ -29,19 +29,28 @@ def moves(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     Exact repeated events count once; events of the same moment go by action
     name. Events are ordered within each hour, then the last action of an hour is
     tied to the first of the next active one, so a busy account-day is never
-    sorted as a whole.
+    sorted as a whole. Repeated events lie side by side in that order, so the
+    sort is all that a task has to hold.
     """
-    entity, time, action = roles.entity, roles.time, roles.action
-    hours = [entity, "_day", "_hour"]
-    kept = placed_actions(events, roles).select(entity, time, roles.session, action, F.to_date(time).alias("_day"), hour_of(time).alias("_hour"))
-    kept = kept.repartition(*hours).dropDuplicates()
-
-    after = F.lead(action).over(Window.partitionBy(*hours).orderBy(time, action))
-    inside = kept.select(entity, F.col(action).alias("from_action"), after.alias("to_action"))
-    moment = F.struct(F.col(time).alias("at"), F.col(action).alias("action"))
-    ends = kept.groupBy(*hours).agg(F.min(moment).alias("first"), F.max(moment).alias("last"))
-    following = F.lead("first.action").over(Window.partitionBy(entity, "_day").orderBy("_hour"))
-    between = ends.select(entity, F.col("last.action").alias("from_action"), following.alias("to_action"))
+    entity, time, action, session = roles.entity, roles.time, roles.action, roles.session
+    kept = placed_actions(events, roles).select(entity, time, session, action, F.date_trunc("hour", time).alias("_hour"))
+    hours = [entity, "_hour"]
+    order = Window.partitionBy(*hours).orderBy(time, action, session)
+    event = [time, action, session]
+    after = [F.lead(c).over(order).alias(f"_next_{c}") for c in event]
+    ordered = kept.repartition(*hours).select("*", *after, F.lag(action).over(order).alias("_before"))
+
+    first, last = F.col("_before").isNull(), F.col(f"_next_{time}").isNull()
+    repeated = F.lit(True)
+    for c in event:
+        repeated &= F.col(c).eqNullSafe(F.col(f"_next_{c}"))
+    once = ordered.where(~repeated)
+    inside = once.select(entity, F.col(action).alias("from_action"), F.col(f"_next_{action}").alias("to_action"))
+    ends = ordered.where(first | last).groupBy(*hours).agg(
+        F.max(F.when(first, F.col(action))).alias("first"), F.max(F.when(last, F.col(action))).alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy(entity, F.to_date("_hour")).orderBy("_hour"))
+    between = ends.select(entity, F.col("last").alias("from_action"), following.alias("to_action"))
 
     return inside.union(between).where("to_action is not null")
 
@@ -63,8 +72,10 @@ def transition_signals(
     entities follow from those that make the move.
     """
     entity = roles.entity
-    made = moves(events, roles).join(passed.select(entity, "passed"), entity)
-    counts = made.groupBy(entity, "passed", "from_action", "to_action").agg(F.count(F.lit(1)).alias("n"))
+    # Counted before the join, which then sorts a few rows per entity and not every move.
+    made = moves(events, roles).groupBy(entity, "from_action", "to_action").agg(F.count(F.lit(1)).alias("n"))
+    made = made.join(passed.select(entity, "passed"), entity)
+    counts = made.groupBy(entity, "passed", "from_action", "to_action").agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy(entity))
     shares = counts.withColumn("share", 100.0 * F.col("n") / total)
     students = counts.select(entity, "passed").distinct()

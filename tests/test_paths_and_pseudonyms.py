@@ -55,3 +55,15 @@ def test_pseudonyms_depend_on_id_and_secret_alone(spark):
     assert not set(keys) & set(other) - {None}
     with pytest.raises(ValueError):
         pseudonymize(df, b"short")
+
+
+def test_repeated_events_are_dropped_in_the_order_of_the_moves(spark):
+    at = [datetime(2025, 9, 1, 8, 0), datetime(2025, 9, 1, 8, 5), datetime(2025, 9, 1, 10, 0)]
+    rows = [("S", at[0], None, "Forum_View"), ("S", at[0], None, "Forum_View"), ("S", at[0], "A", "Forum_View"),
+            ("S", at[1], "A", "Grade_Check"), ("S", at[2], "A", "Forum_Post"), ("S", at[2], "A", "Forum_Post")]
+    log = spark.createDataFrame(rows, "Student_ID string, Timestamp timestamp_ntz, Session_ID string, Action_Type string")
+    made = paths.moves(log)
+    assert sorted((r.from_action, r.to_action) for r in made.collect()) == [
+        ("Forum_View", "Forum_View"), ("Forum_View", "Grade_Check"), ("Grade_Check", "Forum_Post")]
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[Student_ID" not in plan.replace("ObjectHashAggregate", "")
