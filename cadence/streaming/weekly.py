@@ -5,10 +5,11 @@ Design (Structured Streaming, ``foreachBatch``):
 * The source is a folder of log files read as a file stream; the stream's
   checkpoint records which files were consumed, so a restart resumes where
   it stopped.
-* Each micro-batch is reduced to mergeable partial aggregates per
-  (entity, week, session): counts and a bit mask of weekdays. Keeping the
-  session as a key (rather than a set of sessions per week) means no group
-  is ever gathered into one value, however many sessions an account has.
+* Each micro-batch is reduced to mergeable partial aggregates: one row per
+  (entity, week) with counts and a bit mask of weekdays, and one bare row per
+  session. Keeping the session as a key (rather than a set of sessions per week)
+  means no group is ever gathered into one value, however many sessions an
+  account has, and no task holds all counts of every session.
 * The table lies in buckets, one per week and share of the entities. A batch
   merges its partials with the buckets they fall in and writes new versions of
   those; all others stay as they are. The cost of a batch follows the buckets it
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadence.config import DEFAULT_ROLES, TIME_BIN_NAMES, TIME_PREFIX, LogRoles, action_columns
-from cadence.functions import hour_of
-from cadence.operators.features import action_count_columns, clean_events, session_grain, time_count_columns
+from cadence.functions import event_date, hour_of, week_start, weekday_bit
+from cadence.operators.features import action_count_columns, clean_events, time_count_columns
 from cadence.sources.storage import read_if_there, scratch_path, stage
 from cadence.sources.tables import ACTIVITY_LOGS
 
@@ -39,11 +40,23 @@ def _count_columns(roles: LogRoles) -> list[str]:
     return action_columns(roles.actions) + [TIME_PREFIX + b for b in TIME_BIN_NAMES] + ["total_actions"]
 
 
+def _with_sessions(counts: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``counts`` per ``keys`` (their session is null), and a row without counts for each session in ``rows``."""
+    sessions = rows.where(F.col("_session").isNotNull()).select(*keys, "_session").distinct()
+    return counts.withColumn("_session", F.lit(None).cast("string")).unionByName(sessions, allowMissingColumns=True)
+
+
 def batch_partials(events: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
     """Mergeable weekly partial aggregates of one batch of events."""
-    ev = clean_events(events, roles)
-    counts = [*action_count_columns(roles), *time_count_columns(hour_of(roles.time))]
-    return session_grain(ev, roles, counts).withColumnRenamed("_n", "total_actions")
+    keys = [roles.entity, WEEK]
+    ev = clean_events(events, roles).withColumn(WEEK, week_start(roles.time)).withColumn("_session", F.col(roles.session))
+    counts = ev.groupBy(*keys).agg(
+        *action_count_columns(roles),
+        *time_count_columns(hour_of(roles.time)),
+        F.count(F.lit(1)).alias("total_actions"),
+        F.bit_or(weekday_bit(event_date(roles.time))).alias("_days"),
+    )
+    return _with_sessions(counts, ev, keys)
 
 
 def _no_partials(spark: SparkSession, roles: LogRoles) -> DataFrame:
@@ -51,23 +64,25 @@ def _no_partials(spark: SparkSession, roles: LogRoles) -> DataFrame:
 
 
 def merge_partials(partials: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Partials of the same (entity, week, session) added up; they keep their bucket, if they have one."""
-    keys = [c for c in (roles.entity, WEEK, "_session", "bucket") if c in partials.columns]
-    return partials.groupBy(*keys).agg(
+    """Partials of the same (entity, week) added up and each session once; they keep their bucket, if they have one."""
+    keys = [c for c in (roles.entity, WEEK, "bucket") if c in partials.columns]
+    counts = partials.groupBy(*keys).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in _count_columns(roles)], F.bit_or("_days").alias("_days")
     )
+    return _with_sessions(counts, partials, keys)
 
 
 def features_of(sessions: DataFrame, roles: LogRoles = DEFAULT_ROLES) -> DataFrame:
-    """Weekly features from merged session rows, in the column order of the batch build."""
+    """Weekly features from merged partials, in the column order of the batch build; they keep their bucket, if they have one."""
     counts = _count_columns(roles)
-    merged = sessions.groupBy(roles.entity, WEEK, "bucket").agg(
+    bucket = [c for c in sessions.columns if c == "bucket"]
+    merged = sessions.groupBy(roles.entity, WEEK, *bucket).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in counts],
         F.count("_session").alias("n_sessions"),
         F.bit_count(F.bit_or("_days")).cast("bigint").alias("active_days"),
     )
     names = [*[c for c in counts if c != "total_actions"], "n_sessions", "active_days", "total_actions"]
-    return merged.select(roles.entity, WEEK, *names, "bucket")
+    return merged.select(roles.entity, WEEK, *names, *bucket)
 
 
 def _current(spark: SparkSession, out_dir: str) -> dict[str, str]:

@@ -339,3 +339,10 @@ def test_weekly_counts_are_not_held_per_session(spark):
     aggregates = [line for line in physical_plan(weekly).split("\n") if "Aggregate(keys=" in line]
     per_session = [line for line in aggregates if "Session_ID" in line.split("functions=")[0]]
     assert per_session and all("functions=[]" in line for line in per_session)
+
+
+def test_streamed_counts_are_not_held_per_session(spark):
+    merged = sw.merge_partials(sw.batch_partials(events(spark, C1)))
+    aggregates = [line for line in physical_plan(merged).splitlines() if "HashAggregate(keys=" in line]
+    per_session = [line for line in aggregates if "_session" in line.split("functions=")[0]]
+    assert per_session and all("functions=[]" in line for line in per_session)
