@@ -346,3 +346,8 @@ def test_streamed_counts_are_not_held_per_session(spark):
     aggregates = [line for line in physical_plan(merged).splitlines() if "HashAggregate(keys=" in line]
     per_session = [line for line in aggregates if "_session" in line.split("functions=")[0]]
     assert per_session and all("functions=[]" in line for line in per_session)
+
+
+def test_weekly_counts_find_their_sessions_without_a_sort(spark):
+    plan = physical_plan(feat.weekly_features(events(spark, C1)))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
