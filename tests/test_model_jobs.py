@@ -176,3 +176,14 @@ def test_forest_is_grown_in_groups_from_rows_in_one_place(spark):
     assert len({tree.toDebugString.split("\n", 1)[1] for tree in model.trees}) > 1
     scored = pr.score(model, rows, ["x", "y"], ["passed"])
     assert scored.where("passed = prediction").count() > 380
+
+
+def test_every_row_is_learned_from_in_parts_of_bounded_size(spark):
+    rows = spark.range(400).selectExpr("string(id) Student_ID", "double(id) x", "double(id % 7) y", "int(id % 2) passed", "1.0 weight")
+    learned = []
+    fit = pr.RandomForestClassifier.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pr.RandomForestClassifier, "fit", lambda rf, data: learned.append([r.features[0] for r in data.collect()]) or fit(rf, data))
+        model = pr.fit_forest(rows, ["x", "y"], trees=12, max_rows=100)
+    assert model.getNumTrees == 12 and max(map(len, learned)) < 150
+    assert {x for part in learned for x in part} == set(range(400))
