@@ -187,3 +187,27 @@ def test_every_row_is_learned_from_in_parts_of_bounded_size(spark):
         model = pr.fit_forest(rows, ["x", "y"], trees=12, max_rows=100)
     assert model.getNumTrees == 12 and max(map(len, learned)) < 150
     assert {x for part in learned for x in part} == set(range(400))
+
+
+def test_shuffled_values_are_followed_only_where_a_tree_asks_for_them(spark, monkeypatch):
+    rows = spark.range(300).select(*[(F.xxhash64("id", F.lit(i)) % 50).cast("double").alias(f"x{i}") for i in range(6)])
+    rows = rows.withColumn("passed", (F.col("x0") + F.col("x1") > F.col("x2")).cast("int")).withColumn("weight", F.lit(1.0)).cache()
+    cols = [f"x{i}" for i in range(6)]
+    model = pr.fit_forest(rows, cols, trees=5, max_depth=3)
+    x = np.array(rows.select(*cols).collect())
+    given = np.random.default_rng(1).permuted(np.repeat(x[:, :, None], 2, axis=2), axis=0)
+    followed = []
+    monkeypatch.setattr(explain_operators, "_descend", lambda tree, at, value, f=explain_operators._descend: followed.append(len(at)) or f(tree, at, value))
+    forest = explain_operators.forest_trees(model).orderBy("tree").toArrow().to_pandas().to_dict("records")
+    before, after = explain_operators._predictions(forest, x, given)
+    assert sum(followed) <= 5 * len(x) * (1 + 3 * 2)  # a path of three steps meets three features at most
+
+    def expected(values):
+        scored = pr.score(model, spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(values)], ["id", *cols]), cols, ["id"])
+        return [int(r.score > 0.5) for r in scored.orderBy("id").collect()]
+
+    assert before.tolist() == expected(x)
+    for feature, repeat in ((0, 0), (2, 1), (5, 0)):
+        swapped = x.copy()
+        swapped[:, feature] = given[:, feature, repeat]
+        assert after[:, feature, repeat].tolist() == expected(swapped)
